@@ -10,10 +10,14 @@ The names are the job names used throughout the documentation.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from caseflow import schemas
+from caseflow.config import run_folder
 from caseflow.operators.latest import current_versions
-from caseflow.plans import resolution
-from caseflow.sources.snapshots import materialize
+from caseflow.plans import corpus, resolution, training_data
+from caseflow.sources.delimited import read_delimited, write_delimited
+from caseflow.sources.snapshots import materialize, row_counts
 from caseflow.sources.tables import Tables
 
 
@@ -71,3 +75,168 @@ def approx_resolution_hours_quantiles(spark: SparkSession, folder: str) -> DataF
     return resolution.approx_resolution_hours_quantiles(
         current_versions(t.service_requests), t.activities
     )
+
+
+# --- corpus ------------------------------------------------------------------------
+
+
+def _corpus(t: Tables) -> DataFrame:
+    return corpus.detail_text_corpus(current_versions(t.service_requests), t.request_answers)
+
+
+def detail_text_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The text corpus, stored as table ``detail_text``."""
+    return materialize(_corpus(Tables(spark, folder)), "detail_text")
+
+
+def question_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return corpus.question_coverage(current_versions(t.service_requests), t.request_answers)
+
+
+def category_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return corpus.category_date_range(current_versions(t.service_requests))
+
+
+def category_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return corpus.category_first_seen(current_versions(t.service_requests))
+
+
+def _export(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
+    target = run_folder(spark, job)
+    write_delimited(rows, target)
+    return rows
+
+
+def post_period_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Post-cutover corpus rows, written as a delimited file with a header."""
+    return _export(spark, corpus.post_period(_corpus(Tables(spark, folder))), "post_period_export")
+
+
+def pre_period_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Pre-cutover corpus rows, written as a delimited file with a header."""
+    return _export(spark, corpus.pre_period(_corpus(Tables(spark, folder))), "pre_period_export")
+
+
+def cutover_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Disjoint pre/post split; each side stored as table ``pre_cutover_requests`` / ``post_cutover_requests``."""
+    t = Tables(spark, folder)
+    split = corpus.cutover_split(current_versions(t.service_requests))
+    materialize(split.where("side = 'pre'"), "pre_cutover_requests")
+    materialize(split.where("side = 'post'"), "post_cutover_requests")
+    return spark.table("pre_cutover_requests").unionByName(spark.table("post_cutover_requests"))
+
+
+def cutover_split_counts(spark: SparkSession) -> DataFrame:
+    """Row count of each stored side of :func:`cutover_split`."""
+    return row_counts(
+        {"pre": spark.table("pre_cutover_requests"), "post": spark.table("post_cutover_requests")}
+    )
+
+
+def repeated_request_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return corpus.repeated_request_ids(_corpus(Tables(spark, folder)))
+
+
+def request_type_counts_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return corpus.request_type_counts_by_period(current_versions(t.service_requests))
+
+
+def csv_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as delimited text and read it back with the explicit schema."""
+    rows = _corpus(Tables(spark, folder))
+    target = run_folder(spark, "csv_text_roundtrip")
+    write_delimited(rows, target)
+    return read_delimited(spark, target, schemas.DETAIL_TEXT_CORPUS)
+
+
+# --- encoded corpus, splits, positions ---------------------------------------------
+
+
+class TrainingData:
+    """The encoded periods of one table folder, built lazily."""
+
+    def __init__(self, t: Tables):
+        self.t = t
+        self.corpus = _corpus(t)
+
+    @property
+    def post_rows(self) -> DataFrame:
+        return corpus.post_period(self.corpus)
+
+    @property
+    def pre_rows(self) -> DataFrame:
+        return corpus.pre_period(self.corpus)
+
+    @property
+    def unlabelled(self) -> DataFrame:
+        """Encoded pre-cutover rows: the rows to score."""
+        return training_data.encode_period(self.pre_rows, self.t.type_merges, self.t.category_codes)
+
+    @property
+    def post_split(self) -> DataFrame:
+        """Encoded post-cutover rows with their exact seeded train/test split."""
+        encoded = training_data.encode_period(self.post_rows, self.t.type_merges, self.t.category_codes)
+        return training_data.split_exact(encoded)
+
+    def split(self, name: str) -> DataFrame:
+        return self.post_split.where(F.col("split") == F.lit(name))
+
+    @property
+    def all_splits(self) -> DataFrame:
+        return self.post_split.unionByName(self.unlabelled.withColumn("split", F.lit("unlabelled")))
+
+
+def training_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact 80/20 split of the encoded post rows plus the encoded pre rows.
+
+    Stored as table ``training_splits`` partitioned by ``split``; each split is
+    also written as a delimited file with a header.
+    """
+    data = TrainingData(Tables(spark, folder))
+    data.all_splits.write.mode("overwrite").partitionBy("split").format("parquet").saveAsTable(
+        "training_splits"
+    )
+    stored = spark.table("training_splits")
+    target = run_folder(spark, "training_splits")
+    for name in ("train", "test", "unlabelled"):
+        write_delimited(stored.where(F.col("split") == F.lit(name)).drop("split"), f"{target}/{name}")
+    return stored.select("servreqid", "text", "origid", "id", "label", "split")
+
+
+def training_split_counts(spark: SparkSession) -> DataFrame:
+    """Row count of each split of the stored ``training_splits`` table."""
+    return spark.table("training_splits").groupBy("split").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def unencodable_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows the label encoding drops, counted by side and type."""
+    t = Tables(spark, folder)
+    data = TrainingData(t)
+    post = training_data.dropped_by_encoding(data.post_rows, t.type_merges, t.category_codes)
+    pre = training_data.dropped_by_encoding(data.pre_rows, t.type_merges, t.category_codes)
+    both = post.withColumn("side", F.lit("post")).unionByName(pre.withColumn("side", F.lit("pre")))
+    return both.groupBy("side", "request_type").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def shuffled_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return training_data.shuffled_positions(TrainingData(Tables(spark, folder)).unlabelled)
+
+
+def block_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return training_data.block_manifest(TrainingData(Tables(spark, folder)).unlabelled)
+
+
+def row_range_slice(spark: SparkSession, folder: str, start: int = 0, end: int = 5000) -> DataFrame:
+    return training_data.row_range_slice(TrainingData(Tables(spark, folder)).unlabelled, start, end)
+
+
+def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    return training_data.word_tokens(TrainingData(Tables(spark, folder)).all_splits)
+
+
+def padded_batches(spark: SparkSession, folder: str) -> DataFrame:
+    return training_data.padded_batches(TrainingData(Tables(spark, folder)).split("train"))
