@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow import schemas
-from caseflow.config import run_folder
+from caseflow.config import checkpoint_root, run_folder
+from caseflow.model.classifier import TextClassifier, train_classifier
+from caseflow.operators import labels
 from caseflow.operators.latest import current_versions
-from caseflow.plans import corpus, resolution, training_data
-from caseflow.sources.delimited import read_delimited, write_delimited
+from caseflow.plans import backfill, classification, corpus, resolution, scoring, training_data
+from caseflow.sources.delimited import read_delimited, write_delimited, write_text_lines
 from caseflow.sources.snapshots import materialize, row_counts
 from caseflow.sources.tables import Tables
 
@@ -240,3 +242,243 @@ def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def padded_batches(spark: SparkSession, folder: str) -> DataFrame:
     return training_data.padded_batches(TrainingData(Tables(spark, folder)).split("train"))
+
+
+# --- supplied scores and the back-fill ------------------------------------------------
+
+
+def predicted_types(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return backfill.predicted_types(t.model_scores, t.category_codes)
+
+
+def _backfilled(t: Tables) -> DataFrame:
+    """Encoded pre-cutover rows joined to their latest supplied score (lazy, nothing stored)."""
+    return backfill.backfill_from_scores(TrainingData(t).unlabelled, t.model_scores, t.category_codes)
+
+
+def backfill_from_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Back-fill with the supplied scores: blocks, run log, export, results table, final types."""
+    t = Tables(spark, folder)
+    run = scoring.ScoringRun(spark, run_folder(spark, "backfill_from_scores"))
+    return run.run(_backfilled(t))
+
+
+def rescore_blocks(
+    spark: SparkSession, folder: str, block_ids: list[int] | None = None, root: str | None = None
+) -> DataFrame:
+    """Rewrite the named blocks of a stored run (all blocks when None) and read the store back.
+
+    ``root`` names an existing run's folder; without it a new run is made.
+    Only the named blocks' folders are replaced, and each gets a run-log row.
+    """
+    t = Tables(spark, folder)
+    run = scoring.ScoringRun(spark, root or run_folder(spark, "rescore_blocks"))
+    scored = _backfilled(t)
+    ids = block_ids if block_ids is not None else scoring.block_ids_of(scored)
+    run.write_blocks(scored, ids)
+    return run.stored_rows()
+
+
+def resume_block_scoring(
+    spark: SparkSession, folder: str, root: str | None = None, max_blocks: int | None = None
+) -> DataFrame:
+    """Score unfinished blocks one at a time in block order; a later call resumes.
+
+    With ``max_blocks`` the run stops after that many blocks, as a time limit
+    would; calling again with the same ``root`` continues until every block
+    is stored.  Without ``root`` a new run is made and driven to the end.
+    """
+    t = Tables(spark, folder)
+    run = scoring.ScoringRun(spark, root or run_folder(spark, "resume_block_scoring"))
+    scored = _backfilled(t).select(*scoring.BACKFILL_COLS)
+    blocks = scoring.block_ids_of(scored)
+    run.store.resume(scored, blocks, max_blocks=max_blocks)
+    if max_blocks is None:
+        while run.store.resume(scored, blocks):
+            pass
+    return run.stored_rows()
+
+
+def consolidate_scored_blocks(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Concatenate every stored block (found by listing) into one pipe-delimited export."""
+    t = Tables(spark, folder)
+    run = scoring.ScoringRun(spark, root or run_folder(spark, "consolidate_scored_blocks"))
+    if root is None:
+        run.write_blocks(_backfilled(t))
+    return run.consolidate()
+
+
+def load_reclass_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the consolidated export by name into the typed table ``reclass_results``; rerunnable."""
+    t = Tables(spark, folder)
+    run = scoring.ScoringRun(spark, run_folder(spark, "load_reclass_results"))
+    run.write_blocks(_backfilled(t))
+    run.consolidate()
+    run.load_results()
+    return run.load_results()
+
+
+def consolidated_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """First ten consolidated rows, also written as a pipe-delimited file."""
+    t = Tables(spark, folder)
+    run = scoring.ScoringRun(spark, run_folder(spark, "consolidated_preview"))
+    run.write_blocks(_backfilled(t))
+    run.consolidate()
+    return backfill.consolidated_preview(run.stored_rows())
+
+
+def final_request_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The final view of back-filled history, stored as table ``reclass_final_types``."""
+    t = Tables(spark, folder)
+    run = scoring.ScoringRun(spark, run_folder(spark, "final_request_types"))
+    run.run(_backfilled(t))
+    return spark.table(run.final_table)
+
+
+def reclassified_with_created_date(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return backfill.reclassified_with_created_date(_backfilled(t), current_versions(t.service_requests))
+
+
+def reclassification_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return backfill.reclassification_estimate(_backfilled(t), TrainingData(t).unlabelled)
+
+
+def reclass_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return backfill.reclass_transition_counts(_backfilled(Tables(spark, folder)))
+
+
+def merge_reclassified_types(spark: SparkSession, folder: str, table: str = "current_requests") -> DataFrame:
+    """Upsert the back-filled type into the stored current-requests table; idempotent.
+
+    The table gains ``original_type`` and ``reclassified``; applying the
+    back-fill twice changes nothing.
+    """
+    t = Tables(spark, folder)
+    # Upserting the export's current versions and then the back-fill is
+    # idempotent: a rerun writes the same rows again.
+    stored = current_versions(t.service_requests)
+    merged = backfill.with_backfilled_type(stored, _backfilled(t))
+    # The stored table is both read and replaced: cut the lineage first.
+    checkpoint_root(spark)
+    materialize(merged.checkpoint(eager=True), table)
+    return spark.table(table).select("request_id", "request_type", "original_type", "reclassified")
+
+
+def resolution_time_by_final_type(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    typed = backfill.with_backfilled_type(current_versions(t.service_requests), _backfilled(t))
+    return resolution.resolution_time_by_type_column(typed, t.activities)
+
+
+def monthly_type_counts_reclassified(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    typed = backfill.with_backfilled_type(current_versions(t.service_requests), _backfilled(t))
+    return backfill.monthly_type_counts(typed)
+
+
+def hidden_category_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return backfill.hidden_category_share_by_month(_backfilled(t), current_versions(t.service_requests))
+
+
+def prediction_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One text line per back-filled prediction, also written as a UTF-8 text file."""
+    lines = backfill.prediction_report_lines(_backfilled(Tables(spark, folder)))
+    write_text_lines(lines, "line", run_folder(spark, "prediction_report_lines"))
+    return lines
+
+
+def block_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct requests and the running row total per supplied scoring block."""
+    from pyspark.sql import Window
+
+    t = Tables(spark, folder)
+    per_block = t.model_scores.groupBy("block_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("request_id").alias("n_requests")
+    )
+    # One row per block: the running window covers the block list only.
+    running = Window.orderBy("block_id").rowsBetween(Window.unboundedPreceding, 0)
+    return per_block.withColumn("cumulative_rows", F.sum("n_rows").over(running))
+
+
+def dictionary_code_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return labels.code_crosswalk(t.category_codes, t.type_merges)
+
+
+# --- the classifier -------------------------------------------------------------------
+
+
+def _dictionary(t: Tables) -> DataFrame:
+    return labels.dictionary(t.category_codes)
+
+
+def _trained(data: TrainingData) -> TextClassifier:
+    return train_classifier(data.split("train"), _dictionary(data.t))
+
+
+def train_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the 'train' split, save model and dictionary, reload, and predict the 'test' split."""
+    data = TrainingData(Tables(spark, folder))
+    path = run_folder(spark, "train_type_classifier") + "/model"
+    _trained(data).save(path)
+    reloaded = TextClassifier.load(spark, path)
+    return classification.predict_holdout(reloaded, data.split("test"))
+
+
+def epoch_model_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Loss and accuracy after each of four epochs; the lowest-loss model is saved."""
+    data = TrainingData(Tables(spark, folder))
+    table, chosen = classification.epoch_selection(data.split("train"), data.split("test"), _dictionary(data.t))
+    chosen.save(run_folder(spark, "epoch_model_selection") + "/model")
+    return table
+
+
+def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    data = TrainingData(Tables(spark, folder))
+    return classification.holdout_accuracy(classification.predict_holdout(_trained(data), data.split("test")))
+
+
+def holdout_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
+    data = TrainingData(Tables(spark, folder))
+    return classification.confusion_counts(classification.predict_holdout(_trained(data), data.split("test")))
+
+
+def classify_example_texts(spark: SparkSession, folder: str, texts: list[str] | None = None) -> DataFrame:
+    """Train on the 'train' split and classify a few literal sentences."""
+    data = TrainingData(Tables(spark, folder))
+    return classification.classify_texts(spark, _trained(data), texts)
+
+
+def learned_reclassification_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on later data, score every earlier row, and count predictions of the new category."""
+    data = TrainingData(Tables(spark, folder))
+    scored = scoring.score_rows(_trained(data), data.unlabelled)
+    return classification.learned_estimate(scored)
+
+
+def _learned_run(spark: SparkSession, folder: str, job: str) -> tuple[scoring.ScoringRun, DataFrame]:
+    data = TrainingData(Tables(spark, folder))
+    root = run_folder(spark, job)
+    model = _trained(data)
+    model.save(f"{root}/model")
+    placed, ranges = scoring.assign_blocks(data.unlabelled)
+    scored = scoring.score_rows(model, placed.drop("row_idx"))
+    run = scoring.ScoringRun(spark, root)
+    run.run(scored, ranges)
+    return run, scored
+
+
+def backfill_request_types(spark: SparkSession, folder: str) -> DataFrame:
+    """End to end: train, score every pre-cutover row in blocks of 5,000, override selectively."""
+    run, _ = _learned_run(spark, folder, "backfill_request_types")
+    return run.stored_rows().drop("block_id")
+
+
+def scoring_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The append-only run log of one end-to-end scoring run: one row per block."""
+    run, _ = _learned_run(spark, folder, "scoring_run_log")
+    return run.store.read_log()

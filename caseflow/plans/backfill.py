@@ -85,29 +85,29 @@ def reclassified_with_created_date(backfilled: DataFrame, current: DataFrame) ->
 def reclassification_estimate(sample: DataFrame, population: DataFrame) -> DataFrame:
     """Per (id, final type) in the scored sample: its rows, scaled to the population size."""
     counts = sample.groupBy("id", "final_type").agg(F.count(F.lit(1)).alias("n_sample"))
-    size = population.agg(F.count(F.lit(1)).alias("_N"))
+    size = population.agg(F.count(F.lit(1)).alias("_population"))
     # One marker row carries the population size next to the per-pair counts;
     # the unpartitioned windows run over this tiny union only.
     marker = size.select(
         F.lit(None).cast("string").alias("id"),
         F.lit(None).cast("string").alias("final_type"),
         F.lit(None).cast("bigint").alias("n_sample"),
-        "_N",
+        "_population",
     )
-    both = counts.withColumn("_N", F.lit(None).cast("bigint")).unionByName(marker)
+    both = counts.withColumn("_population", F.lit(None).cast("bigint")).unionByName(marker)
     everything = Window.partitionBy()
     spread = both.select(
         "id",
         "final_type",
         "n_sample",
-        F.max("_N").over(everything).alias("_N"),
-        F.sum("n_sample").over(everything).alias("_n"),
+        F.max("_population").over(everything).alias("_population"),
+        F.sum("n_sample").over(everything).alias("_sample_size"),
     ).where(F.col("n_sample").isNotNull())
     return spread.select(
         "id",
         "final_type",
         "n_sample",
-        (F.col("n_sample") * F.col("_N") / F.col("_n")).cast("double").alias("estimated_rows"),
+        (F.col("n_sample") * F.col("_population") / F.col("_sample_size")).cast("double").alias("estimated_rows"),
     )
 
 
