@@ -29,10 +29,10 @@ from caseflow.plans.training_data import WORD_PATTERN
 class TextModelParams:
     """Settings of the classifier; the defaults are the ones the jobs use."""
 
-    num_features: int = 1 << 18
+    num_features: int = 1 << 16
     max_words: int = MAX_TOKENS - 2
-    max_iter: int = 60
-    reg_param: float = 0.001
+    max_iter: int = 20
+    reg_param: float = 0.01
     elastic_net: float = 0.0
     min_doc_freq: int = 1
 
