@@ -17,7 +17,18 @@ from caseflow.config import checkpoint_root, run_folder
 from caseflow.model.classifier import TextClassifier, train_classifier
 from caseflow.operators import labels
 from caseflow.operators.latest import current_versions
-from caseflow.plans import backfill, classification, corpus, resolution, scoring, training_data
+from caseflow.plans import (
+    backfill,
+    classification,
+    corpus,
+    ingest,
+    profiling,
+    resolution,
+    run_logs,
+    scoring,
+    subwords,
+    training_data,
+)
 from caseflow.sources.delimited import read_delimited, write_delimited, write_text_lines
 from caseflow.sources.snapshots import materialize, row_counts
 from caseflow.sources.tables import Tables
@@ -482,3 +493,82 @@ def scoring_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """The append-only run log of one end-to-end scoring run: one row per block."""
     run, _ = _learned_run(spark, folder, "scoring_run_log")
     return run.store.read_log()
+
+
+def subword_token_ids(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Uncased subword ids with start and end markers for every encoded corpus row."""
+    path = vocabulary or subwords.default_vocabulary()
+    if path is None:
+        raise RuntimeError("no subword vocabulary given and none is installed")
+    return subwords.subword_token_ids(TrainingData(Tables(spark, folder)).all_splits, path)
+
+
+# --- run logs, profiles, stage counts ----------------------------------------------
+
+
+def run_log_entries(spark: SparkSession, folder: str) -> DataFrame:
+    return run_logs.run_log_entries(Tables(spark, folder).scoring_log)
+
+
+def scoring_runtime_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return run_logs.runtime_fit(run_logs.run_log_entries(Tables(spark, folder).scoring_log))
+
+
+def column_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.distinct_counts(Tables(spark, folder).service_requests)
+
+
+def approx_column_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.approx_distinct_counts(Tables(spark, folder).activities)
+
+
+def approx_distinct_requests_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    counted = profiling.approx_distinct_by_group(Tables(spark, folder).service_requests, "request_type", "request_id")
+    return counted.withColumnRenamed("approx_request_id", "approx_requests")
+
+
+def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of every stage from the raw export to the scored history, in one union."""
+    t = Tables(spark, folder)
+    data = TrainingData(t)
+    current = current_versions(t.service_requests)
+    stages = {
+        "service_requests": t.service_requests,
+        "current_requests": current,
+        "ordered_activities": resolution.join_activities(current, t.activities),
+        "request_elapsed_hours": resolution.request_elapsed_hours(current, t.activities),
+        "detail_text_corpus": data.corpus,
+        "post_period_export": data.post_rows,
+        "pre_period_export": data.pre_rows,
+        "train": data.split("train"),
+        "test": data.split("test"),
+        "unlabelled": data.unlabelled,
+        "backfill_from_scores": _backfilled(t),
+    }
+    return row_counts(stages)
+
+
+# --- ingest -------------------------------------------------------------------------
+
+
+def ingest_service_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the request export: usable rows to ``requests_valid``, others to ``requests_quarantine``."""
+    flagged = ingest.flag_requests(Tables(spark, folder).service_requests)
+    materialize(flagged.where(F.col("problem").isNull()).drop("problem"), "requests_valid")
+    materialize(flagged.where(F.col("problem").isNotNull()), "requests_quarantine")
+    return spark.table("requests_valid").select(
+        "request_id", "updated_at", "loaded_at", F.lit(None).cast("string").alias("problem")
+    ).unionByName(spark.table("requests_quarantine").select("request_id", "updated_at", "loaded_at", "problem"))
+
+
+def ingest_activities(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the activity log: usable rows to ``activities_valid``, others to ``activities_quarantine``."""
+    t = Tables(spark, folder)
+    flagged = ingest.flag_activities(t.activities, t.service_requests)
+    materialize(flagged.where(F.col("problem").isNull()).drop("problem"), "activities_valid")
+    materialize(flagged.where(F.col("problem").isNotNull()), "activities_quarantine")
+    return spark.table("activities_valid").select(
+        "request_id", "activity_id", "loaded_at", F.lit(None).cast("string").alias("problem")
+    ).unionByName(
+        spark.table("activities_quarantine").select("request_id", "activity_id", "loaded_at", "problem")
+    )

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.config import MAX_TOKENS
+from caseflow.operators.labels import bounded_broadcast
 from caseflow.plans.training_data import WORD_PATTERN
 
 
@@ -82,7 +83,7 @@ class TextClassifier:
         out = out.drop("_words", "_kept", "_tf", "features", "rawPrediction", "probability", "prediction")
         if text_col != "text":
             out = out.withColumnRenamed("text", text_col)
-        names = F.broadcast(
+        names = bounded_broadcast(
             self.dictionary.select(F.col("code").alias("_code"), F.col("category").alias("predicted_id"))
         )
         return out.join(names, out["predicted_label"] == names["_code"], "left").drop("_code")
