@@ -431,6 +431,11 @@ def _trained(data: TrainingData) -> TextClassifier:
     return train_classifier(data.split("train"), _dictionary(data.t))
 
 
+def trained_classifier(spark: SparkSession, folder: str) -> TextClassifier:
+    """The classifier trained on the 'train' split with the current dictionary."""
+    return _trained(TrainingData(Tables(spark, folder)))
+
+
 def train_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train on the 'train' split, save model and dictionary, reload, and predict the 'test' split."""
     data = TrainingData(Tables(spark, folder))

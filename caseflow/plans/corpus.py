@@ -30,9 +30,13 @@ def detail_text_corpus(
     ``alldetails`` is details, one space, answer, with a null side read as
     empty; nothing is trimmed.
     """
-    chosen = filter_answers(answers, question).select("request_id", "answer")
+    return attach_answers(current, filter_answers(answers, question).select("request_id", "answer"))
+
+
+def attach_answers(current: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Left-join already chosen ``(request_id, answer)`` rows to requests and build ``alldetails``."""
     joined = current.select("request_id", "created_at", "request_type", "details").join(
-        chosen, "request_id", "left"
+        chosen.select("request_id", "answer"), "request_id", "left"
     )
     return joined.select(
         "request_id",

@@ -1,0 +1,115 @@
+"""A Parquet table upserted by key, for streaming sinks without a transactional table format.
+
+Rows live in ``_bucket = pmod(xxhash64(key), buckets)`` partitions.  An upsert
+rewrites only the buckets its keys hash to, using dynamic partition
+overwrite; the merged buckets are checkpointed first so the job never reads
+files it is about to replace.  Deleting a key leaves a tombstone row
+(``_live = false``) so that a bucket whose last live row disappears is still
+rewritten.  Every operation is idempotent: applying the same change twice
+gives the same table, which is what makes a replayed micro-batch harmless.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+
+from caseflow.config import checkpoint_root
+
+
+class KeyedTable:
+    """Rows of ``schema`` keyed by ``key`` (one or more rows per key), stored at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int = 64):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+
+    def _bucket(self, c: str | None = None):
+        return F.pmod(F.xxhash64(F.col(c or self.key)), F.lit(self.buckets)).cast("int")
+
+    def _exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = p.getFileSystem(conf)
+        return fs.exists(p) and any(
+            s.getPath().getName().startswith("_bucket=") for s in fs.listStatus(p)
+        )
+
+    def _stored(self) -> DataFrame:
+        """All stored rows with ``_bucket`` and ``_live``."""
+        full = StructType(
+            [*self.schema.fields, StructField("_live", BooleanType()), StructField("_bucket", IntegerType())]
+        )
+        if not self._exists():
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """The live rows."""
+        return self._stored().where(F.col("_live")).select(*self.schema.fieldNames())
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """Live rows of the given keys, reading only their buckets."""
+        bucket_ids = self._bucket_ids(keys)
+        stored = self._stored().where(F.col("_bucket").isin(bucket_ids) & F.col("_live"))
+        return stored.join(keys.select(self.key).distinct(), self.key, "left_semi").select(
+            *self.schema.fieldNames()
+        )
+
+    def _bucket_ids(self, keys: DataFrame) -> list[int]:
+        # At most ``buckets`` values: a bounded list, not data.
+        return [r[0] for r in keys.select(self._bucket().alias("b")).distinct().collect()]
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the complete set of live rows for every key in ``keys``.
+
+        Keys in ``keys`` without rows are deleted.  ``rows`` must only hold
+        keys listed in ``keys``.
+        """
+        keys = keys.select(self.key).distinct()
+        bucket_ids = self._bucket_ids(keys)
+        if not bucket_ids:
+            return
+        cols = self.schema.fieldNames()
+        old = self._stored().where(F.col("_bucket").isin(bucket_ids))
+        kept = old.join(keys, self.key, "left_anti").select(*cols, "_live")
+        fresh = rows.select(*cols).withColumn("_live", F.lit(True))
+        gone = keys.join(fresh.select(self.key), self.key, "left_anti")
+        tombstones = gone.select(
+            *[
+                (F.col(f.name) if f.name == self.key else F.lit(None).cast(f.dataType)).alias(f.name)
+                for f in self.schema.fields
+            ],
+            F.lit(False).alias("_live"),
+        )
+        merged = kept.unionByName(fresh).unionByName(tombstones).withColumn("_bucket", self._bucket())
+        checkpoint_root(self.spark)
+        merged = merged.checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket")
+            .parquet(self.path)
+        )
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Upsert ``changes``: per changed key, ``combine`` the stored and new rows into the kept rows.
+
+        ``combine`` gets stored plus changed rows of the affected keys and
+        returns the rows to keep (for instance the latest version per key).
+        Returns the kept rows of the affected keys.
+        """
+        keys = changes.select(self.key).distinct()
+        current = self.read_keys(keys)
+        combined = combine(current.unionByName(changes.select(*self.schema.fieldNames())))
+        checkpoint_root(self.spark)
+        combined = combined.checkpoint(eager=True)
+        self.replace_keys(keys, combined)
+        return combined
