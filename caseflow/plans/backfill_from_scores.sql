@@ -1,7 +1,8 @@
 -- Encoded pre-cutover rows with their latest supplied score and the selective override.
 WITH current_requests AS (
     SELECT * FROM service_requests
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY updated_at DESC, loaded_at DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY updated_at DESC, loaded_at DESC, request_type DESC NULLS LAST, created_at DESC NULLS LAST,
+                 status DESC NULLS LAST, method_received DESC NULLS LAST, details DESC NULLS LAST) = 1
 ), inquiry_answers AS (
     SELECT request_id, answer FROM request_answers
     WHERE question = 'What is the nature of your inquiry?' AND answer IS NOT NULL
@@ -20,7 +21,7 @@ WITH current_requests AS (
     WHERE created_at < TIMESTAMP '2022-06-27 00:00:00'
 ), latest_scores AS (
     SELECT * FROM model_scores
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY scored_at DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY scored_at DESC, model_version DESC NULLS LAST, block_id DESC NULLS LAST, logits DESC NULLS LAST) = 1
 ), decoded AS (
     SELECT s.request_id, s.block_id, p.newlabel, k.category AS newid
     FROM latest_scores s,

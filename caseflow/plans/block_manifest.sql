@@ -1,7 +1,8 @@
 -- Blocks of 5,000 positions over the rows to score; the last may be short.
 WITH current_requests AS (
     SELECT * FROM service_requests
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY updated_at DESC, loaded_at DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY updated_at DESC, loaded_at DESC, request_type DESC NULLS LAST, created_at DESC NULLS LAST,
+                 status DESC NULLS LAST, method_received DESC NULLS LAST, details DESC NULLS LAST) = 1
 ), inquiry_answers AS (
     SELECT request_id, answer FROM request_answers
     WHERE question = 'What is the nature of your inquiry?' AND answer IS NOT NULL

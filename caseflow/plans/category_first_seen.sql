@@ -1,7 +1,8 @@
 -- Per type: current requests and their first and last creation dates.
 WITH current_requests AS (
     SELECT * FROM service_requests
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY updated_at DESC, loaded_at DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY updated_at DESC, loaded_at DESC, request_type DESC NULLS LAST, created_at DESC NULLS LAST,
+                 status DESC NULLS LAST, method_received DESC NULLS LAST, details DESC NULLS LAST) = 1
 )
 SELECT request_type, count(*) AS n_requests, min(created_at) AS first_created_at, max(created_at) AS last_created_at
 FROM current_requests GROUP BY request_type

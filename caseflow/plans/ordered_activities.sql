@@ -1,7 +1,8 @@
 -- Joined activity rows numbered per request by ascending id (nulls last), with the request's row count.
 WITH current_requests AS (
     SELECT * FROM service_requests
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY updated_at DESC, loaded_at DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY updated_at DESC, loaded_at DESC, request_type DESC NULLS LAST, created_at DESC NULLS LAST,
+                 status DESC NULLS LAST, method_received DESC NULLS LAST, details DESC NULLS LAST) = 1
 )
 SELECT c.request_id, c.request_type, c.created_at, c.status,
        a.activity_id, a.activity_type, a.outcome, a.activity_details,

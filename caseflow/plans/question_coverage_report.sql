@@ -1,7 +1,8 @@
 -- Per type: joined request-question rows, and rows asking the inquiry question (null when none or null type).
 WITH current_requests AS (
     SELECT * FROM service_requests
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY updated_at DESC, loaded_at DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY updated_at DESC, loaded_at DESC, request_type DESC NULLS LAST, created_at DESC NULLS LAST,
+                 status DESC NULLS LAST, method_received DESC NULLS LAST, details DESC NULLS LAST) = 1
 ), joined AS (
     SELECT c.request_type, a.question FROM current_requests c JOIN request_answers a USING (request_id)
 ), counted AS (

@@ -71,30 +71,37 @@ def ordered_activities(current: DataFrame, activities: DataFrame) -> DataFrame:
     )
 
 
-def last_activities(activities: DataFrame) -> DataFrame:
-    """One row per request id: its last activity.
+def last_activities(activities: DataFrame, carry: tuple[str, ...] = ("activity_type", "outcome")) -> DataFrame:
+    """One row per request id: its last activity's id, times and the ``carry`` columns.
 
-    Aggregated before the join to requests, so the join is one-to-one.
+    Aggregated before the join to requests, so the join is one-to-one.  Only
+    the columns the caller needs ride in the aggregate's struct, so the scan
+    never reads long notes it would throw away.
     """
-    return top_row_per_key(
-        activities.select("request_id", *ACTIVITY_COLS), ["request_id"], last_activity_priority()
-    )
+    cols = ["request_id", "activity_id", "completed_at", "activity_created_at", *carry]
+    return top_row_per_key(activities.select(*cols), ["request_id"], last_activity_priority())
 
 
-def request_elapsed_hours(current: DataFrame, activities: DataFrame) -> DataFrame:
+def request_elapsed_hours(
+    current: DataFrame, activities: DataFrame, carry: tuple[str, ...] = ("activity_type", "outcome")
+) -> DataFrame:
     """Per request with activities: its last activity and the rounded hours to its completion."""
-    last = last_activities(activities)
+    last = last_activities(activities, carry)
     joined = current.select(*REQUEST_COLS).join(last, "request_id", "inner")
     return joined.select(
         *REQUEST_COLS,
         "activity_id",
-        "activity_type",
-        "outcome",
+        *carry,
         "completed_at",
         duration_hours("created_at", "completed_at").alias("duration_hours"),
     )
 
 
+def _hours(current: DataFrame, activities: DataFrame) -> DataFrame:
+    """Elapsed hours with no activity columns beyond ids and times (for aggregate reports)."""
+    return request_elapsed_hours(current, activities, carry=())
+
+
 def avg_duration_by_type(elapsed: DataFrame) -> DataFrame:
     """Mean of the rounded hours per type (nulls skipped), types sorted ascending, null last."""
     return (
@@ -117,6 +124,8 @@ def resolution_time_report(
     times.
     """
     current = current_versions(requests)
+    if snapshot_prefix is None:
+        return avg_duration_by_type(_hours(current, activities))
     elapsed = request_elapsed_hours(current, activities)
     if snapshot_prefix is not None:
         materialize(ordered_activities(current, activities), f"{snapshot_prefix}activity_order")
@@ -134,7 +143,7 @@ def requests_without_activities(current: DataFrame, activities: DataFrame) -> Da
 
 def unfinished_requests_by_type(current: DataFrame, activities: DataFrame) -> DataFrame:
     """Per type: requests, those whose last activity is unfinished, and those with no creation date."""
-    elapsed = request_elapsed_hours(current, activities)
+    elapsed = _hours(current, activities)
     return elapsed.groupBy("request_type").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count_if(F.col("completed_at").isNull()).alias("n_unfinished"),
@@ -144,7 +153,7 @@ def unfinished_requests_by_type(current: DataFrame, activities: DataFrame) -> Da
 
 def negative_duration_audit(current: DataFrame, activities: DataFrame) -> DataFrame:
     """Requests whose last activity completed before the request was created (rounded hours below zero)."""
-    elapsed = request_elapsed_hours(current, activities)
+    elapsed = _hours(current, activities)
     return elapsed.where(F.col("duration_hours") < 0).select(
         "request_id", "request_type", "created_at", "activity_id", "completed_at", "duration_hours"
     )
@@ -154,7 +163,7 @@ def resolution_time_by_period(
     current: DataFrame, activities: DataFrame, cutover: dt.datetime = CUTOVER
 ) -> DataFrame:
     """The report split by creation before / on-or-after the cutover, with request counts."""
-    elapsed = request_elapsed_hours(current, activities)
+    elapsed = _hours(current, activities)
     return elapsed.groupBy(period_of("created_at", cutover).alias("period"), "request_type").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.avg("duration_hours").cast("double").alias("avg_duration_hours"),
@@ -170,7 +179,7 @@ def approx_resolution_hours_quantiles(
     sketches map-side; its accuracy parameter ``1/relative_error`` bounds the
     rank error well inside 1% of the group's size.
     """
-    elapsed = request_elapsed_hours(current, activities).where(F.col("duration_hours").isNotNull())
+    elapsed = _hours(current, activities).where(F.col("duration_hours").isNotNull())
     hours = F.col("duration_hours").cast("double")
     accuracy = int(round(1 / relative_error))
     return elapsed.groupBy("request_type").agg(
@@ -184,7 +193,7 @@ def resolution_time_by_type_column(
     typed_requests: DataFrame, activities: DataFrame
 ) -> DataFrame:
     """Request count and mean rounded hours per ``request_type`` of already-current requests."""
-    elapsed = request_elapsed_hours(typed_requests, activities)
+    elapsed = _hours(typed_requests, activities)
     return elapsed.groupBy("request_type").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.avg("duration_hours").cast("double").alias("avg_duration_hours"),

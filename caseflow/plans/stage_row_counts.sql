@@ -1,7 +1,8 @@
 -- Row count of every stage from the raw export to the scored history.
 WITH current_requests AS (
     SELECT * FROM service_requests
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY updated_at DESC, loaded_at DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY updated_at DESC, loaded_at DESC, request_type DESC NULLS LAST, created_at DESC NULLS LAST,
+                 status DESC NULLS LAST, method_received DESC NULLS LAST, details DESC NULLS LAST) = 1
 ), inquiry_answers AS (
     SELECT request_id, answer FROM request_answers
     WHERE question = 'What is the nature of your inquiry?' AND answer IS NOT NULL
@@ -31,10 +32,11 @@ WITH current_requests AS (
     SELECT * FROM activities
     QUALIFY row_number() OVER (
         PARTITION BY request_id
-        ORDER BY activity_id DESC NULLS FIRST, completed_at DESC NULLS FIRST, activity_created_at DESC) = 1
+        ORDER BY activity_id DESC NULLS FIRST, completed_at DESC NULLS FIRST, activity_created_at DESC,
+                 activity_type DESC NULLS LAST, outcome DESC NULLS LAST, activity_details DESC NULLS LAST) = 1
 ), latest_scores AS (
     SELECT * FROM model_scores
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY scored_at DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY scored_at DESC, model_version DESC NULLS LAST, block_id DESC NULLS LAST, logits DESC NULLS LAST) = 1
 )
 SELECT 'service_requests' AS stage, count(*) AS n_rows FROM service_requests
 UNION ALL SELECT 'current_requests', count(*) FROM current_requests

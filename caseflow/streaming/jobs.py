@@ -22,8 +22,13 @@ from caseflow.operators.latest import current_versions
 from caseflow.plans import corpus, resolution
 from caseflow.streaming.keyed_table import KeyedTable
 
+# What the last-activity table keeps per request: ids, times, and the
+# activity columns the elapsed-time table reports.
 ACTIVITY_LAST = StructType(
-    [f for f in schemas.ACTIVITIES.fields if f.name != "loaded_at"]
+    [
+        schemas.ACTIVITIES[c]
+        for c in ["request_id", "activity_id", "completed_at", "activity_created_at", "activity_type", "outcome"]
+    ]
 )
 ELAPSED = StructType(
     [
