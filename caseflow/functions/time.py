@@ -36,3 +36,14 @@ def month_start(ts: Column | str) -> Column:
     """First day of the calendar month of ``ts``, as a date."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.trunc(ts.cast("date"), "month")
+
+
+def mean_hours(hours: Column | str) -> Column:
+    """Mean of non-null decimal hours as a double; null when there are none.
+
+    The sum is exact in decimal and the one division happens in double, so
+    the mean is not first rounded to the decimal average's eight places.
+    """
+    hours = F.col(hours) if isinstance(hours, str) else hours
+    n = F.count(hours)
+    return F.when(n > 0, F.sum(hours).cast("double") / n)

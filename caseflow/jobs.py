@@ -46,14 +46,14 @@ def current_requests(spark: SparkSession, folder: str) -> DataFrame:
 def ordered_activities(spark: SparkSession, folder: str) -> DataFrame:
     """Numbered activities of current requests, stored as table ``activity_order``."""
     t = Tables(spark, folder)
-    ordered = resolution.ordered_activities(current_versions(t.service_requests), t.activities)
+    ordered = resolution.ordered_activities(current_versions(t.service_requests, resolution.REQUEST_COLS), t.activities)
     return materialize(ordered, "activity_order")
 
 
 def request_elapsed_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Hours to the last activity's completion per request, stored as table ``elapsed_time``."""
     t = Tables(spark, folder)
-    elapsed = resolution.request_elapsed_hours(current_versions(t.service_requests), t.activities)
+    elapsed = resolution.request_elapsed_hours(current_versions(t.service_requests, resolution.REQUEST_COLS), t.activities)
     return materialize(elapsed, "elapsed_time")
 
 
@@ -65,28 +65,28 @@ def resolution_time_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def requests_without_activities(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return resolution.requests_without_activities(current_versions(t.service_requests), t.activities)
+    return resolution.requests_without_activities(current_versions(t.service_requests, resolution.REQUEST_COLS), t.activities)
 
 
 def unfinished_requests_by_type(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return resolution.unfinished_requests_by_type(current_versions(t.service_requests), t.activities)
+    return resolution.unfinished_requests_by_type(current_versions(t.service_requests, resolution.REQUEST_COLS), t.activities)
 
 
 def negative_duration_audit(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return resolution.negative_duration_audit(current_versions(t.service_requests), t.activities)
+    return resolution.negative_duration_audit(current_versions(t.service_requests, resolution.REQUEST_COLS), t.activities)
 
 
 def resolution_time_by_period(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return resolution.resolution_time_by_period(current_versions(t.service_requests), t.activities)
+    return resolution.resolution_time_by_period(current_versions(t.service_requests, resolution.REQUEST_COLS), t.activities)
 
 
 def approx_resolution_hours_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return resolution.approx_resolution_hours_quantiles(
-        current_versions(t.service_requests), t.activities
+        current_versions(t.service_requests, resolution.REQUEST_COLS), t.activities
     )
 
 

@@ -43,9 +43,15 @@ def top_row_per_key(
     )
 
 
-def current_versions(requests: DataFrame) -> DataFrame:
+def current_versions(requests: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Current version of each request: latest ``updated_at``, then latest ``loaded_at``.
 
-    Values are kept as they are; exact re-exports count once.
+    Values are kept as they are; exact re-exports count once.  ``columns``
+    limits the carried columns (in the table's order) so that a report that
+    needs no free text never reads it; versions tied on both times are then
+    told apart by the carried columns only.
     """
+    if columns is not None:
+        keep = {"request_id", "updated_at", "loaded_at", *columns}
+        requests = requests.select(*[c for c in requests.columns if c in keep])
     return top_row_per_key(requests, ["request_id"], [F.col("updated_at"), F.col("loaded_at")])

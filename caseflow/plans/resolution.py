@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.config import CUTOVER
-from caseflow.functions.time import duration_hours, period_of
+from caseflow.functions.time import duration_hours, mean_hours, period_of
 from caseflow.operators.latest import current_versions, high_nulls, top_row_per_key
 from caseflow.operators.positions import number_within_groups
 from caseflow.sources.snapshots import materialize
@@ -106,7 +106,7 @@ def avg_duration_by_type(elapsed: DataFrame) -> DataFrame:
     """Mean of the rounded hours per type (nulls skipped), types sorted ascending, null last."""
     return (
         elapsed.groupBy("request_type")
-        .agg(F.avg("duration_hours").cast("double").alias("avg_duration_hours"))
+        .agg(mean_hours("duration_hours").alias("avg_duration_hours"))
         .orderBy(F.col("request_type").asc_nulls_last())
     )
 
@@ -123,7 +123,7 @@ def resolution_time_report(
     and ``<prefix>elapsed_time``, and the report reads the stored elapsed
     times.
     """
-    current = current_versions(requests)
+    current = current_versions(requests, REQUEST_COLS)
     if snapshot_prefix is None:
         return avg_duration_by_type(_hours(current, activities))
     elapsed = request_elapsed_hours(current, activities)
@@ -166,7 +166,7 @@ def resolution_time_by_period(
     elapsed = _hours(current, activities)
     return elapsed.groupBy(period_of("created_at", cutover).alias("period"), "request_type").agg(
         F.count(F.lit(1)).alias("n_requests"),
-        F.avg("duration_hours").cast("double").alias("avg_duration_hours"),
+        mean_hours("duration_hours").alias("avg_duration_hours"),
     )
 
 
@@ -196,5 +196,5 @@ def resolution_time_by_type_column(
     elapsed = _hours(typed_requests, activities)
     return elapsed.groupBy("request_type").agg(
         F.count(F.lit(1)).alias("n_requests"),
-        F.avg("duration_hours").cast("double").alias("avg_duration_hours"),
+        mean_hours("duration_hours").alias("avg_duration_hours"),
     )

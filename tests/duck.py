@@ -14,9 +14,9 @@ def normalize(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else float(f"{v:.9g}")
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(normalize(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -25,7 +25,20 @@ def normalize(v):
 
 
 def sort_key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def close(a, b) -> bool:
+    """Equal, with floats compared to a relative 1e-9."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got: list[tuple], want: list[tuple]) -> bool:
+    return len(got) == len(want) and all(close(g, w) for g, w in zip(got, want))
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

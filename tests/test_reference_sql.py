@@ -9,7 +9,7 @@ import pytest
 from caseflow import jobs
 from caseflow.plans import reference_sql, reference_sql_names
 
-from duck import duck_rows, spark_rows
+from duck import duck_rows, same_rows, spark_rows
 
 NAMES = [n for n in reference_sql_names() if hasattr(jobs, n)]
 
@@ -38,4 +38,4 @@ def test_job_matches_reference_sql(spark, data_root, folder_name, name):
         assert _project(got_cols, got, without_number) == _project(want_cols, want, without_number)
         assert _project(got_cols, got, shared) == _project(want_cols, want, shared)
     else:
-        assert got == want
+        assert same_rows(got, want), (got[:3], want[:3])
