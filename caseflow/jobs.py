@@ -9,6 +9,8 @@ The names are the job names used throughout the documentation.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,9 +191,9 @@ class TrainingData:
         """Encoded pre-cutover rows: the rows to score."""
         return training_data.encode_period(self.pre_rows, self.t.type_merges, self.t.category_codes)
 
-    @property
+    @cached_property
     def post_split(self) -> DataFrame:
-        """Encoded post-cutover rows with their exact seeded train/test split."""
+        """Encoded post-cutover rows with their exact seeded train/test split (computed once)."""
         encoded = training_data.encode_period(self.post_rows, self.t.type_merges, self.t.category_codes)
         return training_data.split_exact(encoded)
 

@@ -34,10 +34,20 @@ def detail_text_corpus(
 
 
 def attach_answers(current: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Left-join already chosen ``(request_id, answer)`` rows to requests and build ``alldetails``."""
-    joined = current.select("request_id", "created_at", "request_type", "details").join(
-        chosen.select("request_id", "answer"), "request_id", "left"
+    """Left-join already chosen ``(request_id, answer)`` rows to requests and build ``alldetails``.
+
+    Written as an inner join plus the requests without any answer, which is
+    the same rows as a left outer join; unlike the outer join, adaptive
+    execution may split a request with a huge number of answers across
+    tasks, and the anti join only sees distinct ids.
+    """
+    requests = current.select("request_id", "created_at", "request_type", "details")
+    answers = chosen.select("request_id", "answer")
+    matched = requests.join(answers, "request_id", "inner")
+    unmatched = requests.join(answers.select("request_id").distinct(), "request_id", "left_anti").withColumn(
+        "answer", F.lit(None).cast("string")
     )
+    joined = matched.unionByName(unmatched)
     return joined.select(
         "request_id",
         "created_at",

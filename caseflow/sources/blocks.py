@@ -62,8 +62,11 @@ class BlockStore:
         ids = None if block_ids is None else sorted({int(b) for b in block_ids})
         rows = scored if ids is None else scored.where(F.col("block_id").isin(ids))
         started = time.perf_counter()
+        # Each block is written by exactly one task, so a block is one file set
+        # rather than a fragment from every task.
         (
-            rows.write.mode("overwrite")
+            rows.repartition("block_id")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .options(**WRITE_OPTIONS)
             .option("sep", self.sep)

@@ -139,7 +139,6 @@ def start_corpus_append(
             "request_id", "answer", F.lit(batch_id).cast("bigint").alias("_batch")
         )
         keys = reqs.select("request_id").unionByName(ans.select("request_id")).distinct()
-        keys = keys.checkpoint(eager=True)
         earlier = tables.answers.read_keys(keys).where(F.col("_batch") != F.lit(batch_id))
         tables.answers.replace_keys(keys, earlier.unionByName(chosen))
         rows = corpus.attach_answers(tables.current.read_keys(keys), tables.answers.read_keys(keys))
@@ -197,7 +196,6 @@ def start_resolution_time(
         tables.current.merge(reqs, current_versions)
         tables.last_activity.merge(acts, resolution.last_activities)
         keys = reqs.select("request_id").unionByName(acts.select("request_id")).distinct()
-        keys = keys.checkpoint(eager=True)
         rows = resolution.request_elapsed_hours(
             tables.current.read_keys(keys), tables.last_activity.read_keys(keys)
         )
@@ -247,7 +245,7 @@ def start_score_new_requests(
     def handle(batch: DataFrame, batch_id: int) -> None:
         reqs = batch.select(*schemas.SERVICE_REQUESTS.fieldNames())
         current.merge(reqs, current_versions)
-        keys = reqs.select("request_id").distinct().checkpoint(eager=True)
+        keys = reqs.select("request_id").distinct()
         eligible = current.read_keys(keys).where(
             (F.col("created_at") >= boundary) & is_nonblank("details")
         )

@@ -23,7 +23,7 @@ from caseflow.config import checkpoint_root
 class KeyedTable:
     """Rows of ``schema`` keyed by ``key`` (one or more rows per key), stored at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int = 32):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -55,9 +55,10 @@ class KeyedTable:
         """The live rows."""
         return self._stored().where(F.col("_live")).select(*self.schema.fieldNames())
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
+    def read_keys(self, keys: DataFrame, bucket_ids: list[int] | None = None) -> DataFrame:
         """Live rows of the given keys, reading only their buckets."""
-        bucket_ids = self._bucket_ids(keys)
+        if bucket_ids is None:
+            bucket_ids = self._bucket_ids(keys)
         stored = self._stored().where(F.col("_bucket").isin(bucket_ids) & F.col("_live"))
         return stored.join(keys.select(self.key).distinct(), self.key, "left_semi").select(
             *self.schema.fieldNames()
@@ -67,14 +68,15 @@ class KeyedTable:
         # At most ``buckets`` values: a bounded list, not data.
         return [r[0] for r in keys.select(self._bucket().alias("b")).distinct().collect()]
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, bucket_ids: list[int] | None = None) -> None:
         """Make ``rows`` the complete set of live rows for every key in ``keys``.
 
         Keys in ``keys`` without rows are deleted.  ``rows`` must only hold
         keys listed in ``keys``.
         """
         keys = keys.select(self.key).distinct()
-        bucket_ids = self._bucket_ids(keys)
+        if bucket_ids is None:
+            bucket_ids = self._bucket_ids(keys)
         if not bucket_ids:
             return
         cols = self.schema.fieldNames()
@@ -92,24 +94,27 @@ class KeyedTable:
         merged = kept.unionByName(fresh).unionByName(tombstones).withColumn("_bucket", self._bucket())
         checkpoint_root(self.spark)
         merged = merged.checkpoint(eager=True)
+        # One writer per bucket: each rewritten bucket is one file.
         (
-            merged.write.mode("overwrite")
+            merged.repartition(len(bucket_ids), "_bucket")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_bucket")
             .parquet(self.path)
         )
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``changes``: per changed key, ``combine`` the stored and new rows into the kept rows.
 
         ``combine`` gets stored plus changed rows of the affected keys and
         returns the rows to keep (for instance the latest version per key).
-        Returns the kept rows of the affected keys.
+        The merged buckets are checkpointed inside :meth:`replace_keys`
+        before anything is overwritten.
         """
         keys = changes.select(self.key).distinct()
-        current = self.read_keys(keys)
+        bucket_ids = self._bucket_ids(keys)
+        if not bucket_ids:
+            return
+        current = self.read_keys(keys, bucket_ids)
         combined = combine(current.unionByName(changes.select(*self.schema.fieldNames())))
-        checkpoint_root(self.spark)
-        combined = combined.checkpoint(eager=True)
-        self.replace_keys(keys, combined)
-        return combined
+        self.replace_keys(keys, combined, bucket_ids)
