@@ -24,6 +24,7 @@ from caseflow.plans import (
     classification,
     corpus,
     ingest,
+    latency,
     profiling,
     resolution,
     run_logs,
@@ -579,3 +580,26 @@ def ingest_activities(spark: SparkSession, folder: str) -> DataFrame:
     ).unionByName(
         spark.table("activities_quarantine").select("request_id", "activity_id", "loaded_at", "problem")
     )
+
+
+# --- further operational reports --------------------------------------------------------
+
+
+def resolution_time_by_intake_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rounded hours to completion per intake channel."""
+    t = Tables(spark, folder)
+    current = current_versions(t.service_requests, ["method_received", "created_at"])
+    return resolution.resolution_time_by_intake_method(current, t.activities)
+
+
+def last_activity_outcomes_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """How each request's last activity ended, counted per request type."""
+    t = Tables(spark, folder)
+    current = current_versions(t.service_requests, resolution.REQUEST_COLS)
+    return resolution.last_activity_outcomes_by_type(current, t.activities)
+
+
+def late_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows loaded more than a week after their event, per table and month."""
+    t = Tables(spark, folder)
+    return latency.late_loaded_rows(t.service_requests, t.activities)

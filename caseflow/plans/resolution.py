@@ -198,3 +198,24 @@ def resolution_time_by_type_column(
         F.count(F.lit(1)).alias("n_requests"),
         mean_hours("duration_hours").alias("avg_duration_hours"),
     )
+
+
+def resolution_time_by_intake_method(current: DataFrame, activities: DataFrame) -> DataFrame:
+    """Requests with activities and mean rounded hours per intake channel (``method_received``)."""
+    last = last_activities(activities, carry=())
+    joined = current.select("request_id", "method_received", "created_at").join(last, "request_id", "inner")
+    return joined.groupBy("method_received").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        mean_hours(duration_hours("created_at", "completed_at")).alias("avg_duration_hours"),
+    )
+
+
+def last_activity_outcomes_by_type(current: DataFrame, activities: DataFrame) -> DataFrame:
+    """Requests per (type, outcome of the last activity); a null outcome is an open last step."""
+    elapsed = request_elapsed_hours(current, activities, carry=("outcome",))
+    counted = elapsed.groupBy("request_type", "outcome").agg(F.count(F.lit(1)).alias("n_requests"))
+    from pyspark.sql import Window
+
+    # One row per (type, outcome): the window runs over the small counts only.
+    per_type = F.sum("n_requests").over(Window.partitionBy("request_type"))
+    return counted.withColumn("share", F.col("n_requests") / per_type)
