@@ -9,6 +9,7 @@ The names are the job names used throughout the documentation.
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,15 @@ from caseflow.sources.delimited import read_delimited, write_delimited, write_te
 from caseflow.sources.snapshots import materialize, row_counts
 from caseflow.sources.tables import Tables
 
+log = logging.getLogger("caseflow")
+
+
+def report_counts(job: str, counts: DataFrame) -> DataFrame:
+    """Log a small ``(label, n_rows)`` count table of a job and return it."""
+    for label, n in counts.collect():
+        log.info("%s: %s = %d rows", job, label, n)
+    return counts
+
 
 # --- current requests and resolution time -----------------------------------------
 
@@ -142,6 +152,7 @@ def cutover_split(spark: SparkSession, folder: str) -> DataFrame:
     split = corpus.cutover_split(current_versions(t.service_requests))
     materialize(split.where("side = 'pre'"), "pre_cutover_requests")
     materialize(split.where("side = 'post'"), "post_cutover_requests")
+    report_counts("cutover_split", cutover_split_counts(spark))
     return spark.table("pre_cutover_requests").unionByName(spark.table("post_cutover_requests"))
 
 
@@ -217,6 +228,7 @@ def training_splits(spark: SparkSession, folder: str) -> DataFrame:
         "training_splits"
     )
     stored = spark.table("training_splits")
+    report_counts("training_splits", training_split_counts(spark))
     target = run_folder(spark, "training_splits")
     for name in ("train", "test", "unlabelled"):
         write_delimited(stored.where(F.col("split") == F.lit(name)).drop("split"), f"{target}/{name}")
@@ -330,7 +342,9 @@ def load_reclass_results(spark: SparkSession, folder: str) -> DataFrame:
     run.write_blocks(_backfilled(t))
     run.consolidate()
     run.load_results()
-    return run.load_results()
+    loaded = run.load_results()
+    report_counts("load_reclass_results", row_counts({run.results_table: loaded}))
+    return loaded
 
 
 def consolidated_preview(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,7 +361,9 @@ def final_request_types(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     run = scoring.ScoringRun(spark, run_folder(spark, "final_request_types"))
     run.run(_backfilled(t))
-    return spark.table(run.final_table)
+    final = spark.table(run.final_table)
+    report_counts("final_request_types", row_counts({run.final_table: final}))
+    return final
 
 
 def reclassified_with_created_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -563,7 +579,8 @@ def ingest_service_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the request export: usable rows to ``requests_valid``, others to ``requests_quarantine``."""
     flagged = ingest.flag_requests(Tables(spark, folder).service_requests)
     materialize(flagged.where(F.col("problem").isNull()).drop("problem"), "requests_valid")
-    materialize(flagged.where(F.col("problem").isNotNull()), "requests_quarantine")
+    quarantine = materialize(flagged.where(F.col("problem").isNotNull()), "requests_quarantine")
+    report_counts("ingest_service_requests", ingest.problem_counts(quarantine))
     return spark.table("requests_valid").select(
         "request_id", "updated_at", "loaded_at", F.lit(None).cast("string").alias("problem")
     ).unionByName(spark.table("requests_quarantine").select("request_id", "updated_at", "loaded_at", "problem"))
@@ -574,7 +591,8 @@ def ingest_activities(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     flagged = ingest.flag_activities(t.activities, t.service_requests)
     materialize(flagged.where(F.col("problem").isNull()).drop("problem"), "activities_valid")
-    materialize(flagged.where(F.col("problem").isNotNull()), "activities_quarantine")
+    quarantine = materialize(flagged.where(F.col("problem").isNotNull()), "activities_quarantine")
+    report_counts("ingest_activities", ingest.problem_counts(quarantine))
     return spark.table("activities_valid").select(
         "request_id", "activity_id", "loaded_at", F.lit(None).cast("string").alias("problem")
     ).unionByName(

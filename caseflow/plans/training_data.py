@@ -9,7 +9,7 @@ read, and no step collects rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.config import BLOCK_SIZE, CURRENT_MODEL_VERSION, MAX_TOKENS, SPLIT_SEED, TRAIN_FRACTION
@@ -128,7 +128,11 @@ def word_tokens(rows: DataFrame, max_words: int = MAX_TOKENS - 2) -> DataFrame:
     Two of the model's 512 places stay free for the start and end markers.
     ``n_words`` counts the words before truncation.
     """
-    words = F.regexp_extract_all(F.lower(F.col("text")), F.lit(WORD_PATTERN), 0)
+    # Words are cut from the original text and lower-cased one by one:
+    # lower-casing first can insert combining marks (e.g. a dotted capital I)
+    # that would split a word.
+    found = F.regexp_extract_all(F.col("text"), F.lit(WORD_PATTERN), 0)
+    words = F.transform(found, lambda w: F.lower(w))
     with_words = rows.select("servreqid", "split", words.alias("_w"))
     n_words = F.size("_w")
     return with_words.select(
@@ -153,8 +157,8 @@ def padded_batches(
     """Pad id arrays to the longest array in their batch and add attention masks.
 
     Batch ``k`` holds positions ``batch_size*k`` to ``batch_size*k + batch_size-1``
-    of the id-then-text order.  The batch maximum is an aggregate over the
-    batch joined back, so a batch is never gathered into one row.
+    of the id-then-text order.  The batch maximum is a window over the
+    batch's rows, never more than ``batch_size`` of them.
     """
     placed = with_positions(rows.select("servreqid", "text"), numeric_id_order(), position_col="_pos")
     ids = placed.select(
@@ -163,8 +167,8 @@ def padded_batches(
         "_pos",
         code_points(F.col("text"), max_chars).alias("_ids"),
     )
-    longest = ids.groupBy("batch_id").agg(F.max(F.size("_ids")).alias("_longest"))
-    joined = ids.join(longest, "batch_id")
+    # A batch holds at most ``batch_size`` rows, so this window is bounded.
+    joined = ids.withColumn("_longest", F.max(F.size("_ids")).over(Window.partitionBy("batch_id")))
     pad = F.col("_longest") - F.size("_ids")
     return joined.select(
         "batch_id",
