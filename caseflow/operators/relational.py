@@ -1,0 +1,68 @@
+"""Small relational operators the jobs compose: projection, casts, filters, joins, sorts.
+
+Each is one DataFrame expression, named for what it does in the request
+pipeline so job code reads as the pipeline's steps.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Keep the columns named in ``mapping`` (names with spaces allowed) and rename them."""
+    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast the named columns (e.g. ids to text); the others are unchanged."""
+    return df.withColumns({c: F.col(c).cast(t) for c, t in types.items()})
+
+
+def drop_null_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Drop rows with a null in any of ``cols``."""
+    return df.dropna(subset=list(cols))
+
+
+def filter_type_like(df: DataFrame, pattern: str, col: str = "request_type") -> DataFrame:
+    """Rows whose ``col`` matches a case-sensitive SQL ``LIKE`` pattern (``%`` skips a prefix)."""
+    return df.where(F.col(col).like(pattern))
+
+
+def join_attributes(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Inner join of requests to their answer rows: one row per request and answer."""
+    return requests.join(answers, "request_id", "inner")
+
+
+def attach_predictions(df: DataFrame, predictions: DataFrame, key: str) -> DataFrame:
+    """Inner join of predictions back to their rows by ``key``."""
+    return df.join(predictions, key, "inner")
+
+
+def count_by_type(df: DataFrame, col: str = "request_type") -> DataFrame:
+    """Rows per type (``t1cnt``)."""
+    return df.groupBy(col).agg(F.count(F.lit(1)).alias("t1cnt"))
+
+
+def count_question_by_type(df: DataFrame, question: str, col: str = "request_type") -> DataFrame:
+    """Rows asking exactly ``question`` per type (``t2cnt``); null answers count too."""
+    asked = df.where(F.col("question") == F.lit(question))
+    return asked.groupBy(col, "question").agg(F.count(F.lit(1)).alias("t2cnt"))
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ascending sort with nulls last (Spark's default puts them first)."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
+def head_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
+    """The first ``n`` rows in ``order``: a top-n, planned as one bounded sort per task."""
+    return df.orderBy(*order).limit(n)
+
+
+def holdout_complement(df: DataFrame, sample: DataFrame, row_key: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` not in ``sample``, by row identity (``row_key``), not by value."""
+    return df.join(sample.select(*row_key), list(row_key), "left_anti")

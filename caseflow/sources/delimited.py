@@ -73,37 +73,21 @@ def read_delimited(
     )
 
 
-def read_delimited_by_name(
-    spark: SparkSession, paths: list[str], schema: StructType, sep: str = ","
-) -> DataFrame:
-    """Read several file sets whose headers may order columns differently.
-
-    Each set is read with its own header (all columns as text), its columns
-    are picked by name and cast to ``schema``, and the sets are unioned.
-    Missing columns become null; extra columns are ignored.
-    """
-    parts = []
-    for p in paths:
-        raw = spark.read.options(**READ_OPTIONS).option("sep", sep).csv(p)
-        present = set(raw.columns)
-        parts.append(
-            raw.select(
-                *[
-                    (F.col(f"`{f.name}`") if f.name in present else F.lit(None))
-                    .cast(f.dataType)
-                    .alias(f.name)
-                    for f in schema.fields
-                ]
-            )
-        )
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
     """Write one column as a UTF-8 text file, one row per line."""
     df.select(F.col(column).alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
+
+
+def scan_csv(spark: SparkSession, paths: str | list[str], schema: StructType | None = None, sep: str = ",") -> DataFrame:
+    """Read delimited UTF-8 files with a header; with no schema, column types are inferred."""
+    reader = spark.read.options(**READ_OPTIONS).option("sep", sep)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+    return reader.csv(paths)
+
+
+def export_delimited(df: DataFrame, path: str, sep: str = "|", single_file: bool = False) -> None:
+    """A delimited export for database loading (pipe by default), header, no index column."""
+    write_delimited(df, path, sep=sep, single_file=single_file)
+
+
+write_csv = write_delimited

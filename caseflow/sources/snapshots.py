@@ -56,3 +56,16 @@ def row_counts(named: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def save_splits(splits: DataFrame, path: str, split_col: str = "split") -> None:
+    """Store named splits as one Parquet dataset partitioned by ``split_col``."""
+    splits.write.mode("overwrite").partitionBy(split_col).parquet(path)
+
+
+def load_splits(spark: SparkSession, path: str, split: str | None = None, split_col: str = "split") -> DataFrame:
+    """Reopen stored splits; naming one split reads only its partition."""
+    from pyspark.sql import functions as F
+
+    df = spark.read.parquet(path)
+    return df if split is None else df.where(F.col(split_col) == F.lit(split))

@@ -1,0 +1,51 @@
+"""Small relational operators and split storage."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import functions as F
+
+from caseflow.operators import relational as R
+from caseflow.sources.delimited import export_delimited, scan_csv
+from caseflow.sources.snapshots import load_splits, save_splits
+
+
+def test_rename_cast_filter_sort(spark):
+    df = spark.createDataFrame(
+        [(3, "SDOT-Pothole", None), (1, "HSG-Unauthorized Encampment", "x"), (2, None, "y")],
+        "`Service Request ID` int, `Service Request Type` string, Details string",
+    )
+    renamed = R.project_rename(df, {"Service Request ID": "request_id", "Service Request Type": "request_type", "Details": "details"})
+    typed = R.cast_columns(renamed, {"request_id": "string"})
+    assert dict(typed.dtypes)["request_id"] == "string"
+    assert R.drop_null_rows(typed, ["details"]).count() == 2
+    assert [r.request_id for r in R.filter_type_like(typed, "%Unauthorized Encampment").collect()] == ["1"]
+    assert [r.request_type for r in R.sort_rows(typed, ["request_type"]).collect()] == [
+        "HSG-Unauthorized Encampment", "SDOT-Pothole", None]
+    assert [r.request_id for r in R.head_rows(typed, 2, [F.col("request_id")]).collect()] == ["1", "2"]
+
+
+def test_holdout_complement_by_row_identity(spark):
+    # Two rows with equal values but different identities.
+    df = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "row_key int, text string")
+    sample = df.where("row_key = 1")
+    got = sorted(r.row_key for r in R.holdout_complement(df, sample, ["row_key"]).collect())
+    assert got == [2, 3]
+
+
+def test_save_and_load_splits(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/splits"
+    df = spark.createDataFrame([("1", "train"), ("2", "test"), ("3", "train")], "servreqid string, split string")
+    save_splits(df, path)
+    assert sorted(r.servreqid for r in load_splits(spark, path, "train").collect()) == ["1", "3"]
+    assert load_splits(spark, path).count() == 3
+
+
+def test_scan_csv_infers_types(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/export"
+    df = spark.createDataFrame([(1, "a|b"), (2, "c")], "n int, t string")
+    export_delimited(df, path)
+    back = scan_csv(spark, path, sep="|")
+    assert dict(back.dtypes)["n"] == "int"
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "a|b"), (2, "c")]
