@@ -224,8 +224,12 @@ def training_splits(spark: SparkSession, folder: str) -> DataFrame:
     also written as a delimited file with a header.
     """
     data = TrainingData(Tables(spark, folder))
-    data.all_splits.write.mode("overwrite").partitionBy("split").format("parquet").saveAsTable(
-        "training_splits"
+    (
+        data.all_splits.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("split")
+        .format("parquet")
+        .saveAsTable("training_splits")
     )
     stored = spark.table("training_splits")
     report_counts("training_splits", training_split_counts(spark))

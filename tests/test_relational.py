@@ -13,7 +13,7 @@ from caseflow.sources.snapshots import load_splits, save_splits
 
 def test_rename_cast_filter_sort(spark):
     df = spark.createDataFrame(
-        [(3, "SDOT-Pothole", None), (1, "HSG-Unauthorized Encampment", "x"), (2, None, "y")],
+        [(3, "TRN-Pothole", None), (1, "HSG-Unauthorized Encampment", "x"), (2, None, "y")],
         "`Service Request ID` int, `Service Request Type` string, Details string",
     )
     renamed = R.project_rename(df, {"Service Request ID": "request_id", "Service Request Type": "request_type", "Details": "details"})
@@ -22,7 +22,7 @@ def test_rename_cast_filter_sort(spark):
     assert R.drop_null_rows(typed, ["details"]).count() == 2
     assert [r.request_id for r in R.filter_type_like(typed, "%Unauthorized Encampment").collect()] == ["1"]
     assert [r.request_type for r in R.sort_rows(typed, ["request_type"]).collect()] == [
-        "HSG-Unauthorized Encampment", "SDOT-Pothole", None]
+        "HSG-Unauthorized Encampment", "TRN-Pothole", None]
     assert [r.request_id for r in R.head_rows(typed, 2, [F.col("request_id")]).collect()] == ["1", "2"]
 
 
