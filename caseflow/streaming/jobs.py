@@ -134,15 +134,18 @@ def start_corpus_append(
     def handle(batch: DataFrame, batch_id: int) -> None:
         reqs = _part(batch, "request", schemas.SERVICE_REQUESTS)
         ans = _part(batch, "answer", schemas.REQUEST_ANSWERS)
-        tables.current.merge(reqs, current_versions)
+        keys = reqs.select("request_id").unionByName(ans.select("request_id")).distinct()
+        buckets = tables.current.bucket_ids(keys)
+        tables.current.merge(reqs, current_versions, buckets)
         chosen = corpus.filter_answers(ans, question).select(
             "request_id", "answer", F.lit(batch_id).cast("bigint").alias("_batch")
         )
-        keys = reqs.select("request_id").unionByName(ans.select("request_id")).distinct()
-        earlier = tables.answers.read_keys(keys).where(F.col("_batch") != F.lit(batch_id))
-        tables.answers.replace_keys(keys, earlier.unionByName(chosen))
-        rows = corpus.attach_answers(tables.current.read_keys(keys), tables.answers.read_keys(keys))
-        tables.corpus.replace_keys(keys, rows)
+        earlier = tables.answers.read_keys(keys, buckets).where(F.col("_batch") != F.lit(batch_id))
+        tables.answers.replace_keys(keys, earlier.unionByName(chosen), buckets)
+        rows = corpus.attach_answers(
+            tables.current.read_keys(keys, buckets), tables.answers.read_keys(keys, buckets)
+        )
+        tables.corpus.replace_keys(keys, rows, buckets)
 
     return _start(stream, handle, checkpoint, trigger, name)
 
@@ -193,13 +196,15 @@ def start_resolution_time(
     def handle(batch: DataFrame, batch_id: int) -> None:
         reqs = _part(batch, "request", schemas.SERVICE_REQUESTS)
         acts = _part(batch, "activity", ACTIVITY_LAST)
-        tables.current.merge(reqs, current_versions)
-        tables.last_activity.merge(acts, resolution.last_activities)
         keys = reqs.select("request_id").unionByName(acts.select("request_id")).distinct()
+        # All three tables bucket request ids alike: find the touched buckets once.
+        buckets = tables.current.bucket_ids(keys)
+        tables.current.merge(reqs, current_versions, buckets)
+        tables.last_activity.merge(acts, resolution.last_activities, buckets)
         rows = resolution.request_elapsed_hours(
-            tables.current.read_keys(keys), tables.last_activity.read_keys(keys)
+            tables.current.read_keys(keys, buckets), tables.last_activity.read_keys(keys, buckets)
         )
-        tables.elapsed.replace_keys(keys, rows)
+        tables.elapsed.replace_keys(keys, rows, buckets)
         report = resolution.avg_duration_by_type(tables.elapsed.read())
         report.write.mode("overwrite").parquet(tables.report_path)
 
@@ -244,12 +249,13 @@ def start_score_new_requests(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         reqs = batch.select(*schemas.SERVICE_REQUESTS.fieldNames())
-        current.merge(reqs, current_versions)
         keys = reqs.select("request_id").distinct()
-        eligible = current.read_keys(keys).where(
+        buckets = current.bucket_ids(keys)
+        current.merge(reqs, current_versions, buckets)
+        eligible = current.read_keys(keys, buckets).where(
             (F.col("created_at") >= boundary) & is_nonblank("details")
         )
         scored = model.score(eligible.select("request_id", "request_type", F.col("details").alias("text")))
-        predictions.replace_keys(keys, scored.select(*PREDICTIONS.fieldNames()))
+        predictions.replace_keys(keys, scored.select(*PREDICTIONS.fieldNames()), buckets)
 
     return _start(requests, handle, checkpoint, trigger, name)

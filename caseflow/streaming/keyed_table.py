@@ -58,14 +58,18 @@ class KeyedTable:
     def read_keys(self, keys: DataFrame, bucket_ids: list[int] | None = None) -> DataFrame:
         """Live rows of the given keys, reading only their buckets."""
         if bucket_ids is None:
-            bucket_ids = self._bucket_ids(keys)
+            bucket_ids = self.bucket_ids(keys)
         stored = self._stored().where(F.col("_bucket").isin(bucket_ids) & F.col("_live"))
         return stored.join(keys.select(self.key).distinct(), self.key, "left_semi").select(
             *self.schema.fieldNames()
         )
 
-    def _bucket_ids(self, keys: DataFrame) -> list[int]:
-        # At most ``buckets`` values: a bounded list, not data.
+    def bucket_ids(self, keys: DataFrame) -> list[int]:
+        """Buckets holding ``keys``: at most ``buckets`` values, a bounded list, not data.
+
+        Tables with the same key type and bucket count share these ids, so a
+        caller touching several such tables computes them once.
+        """
         return [r[0] for r in keys.select(self._bucket().alias("b")).distinct().collect()]
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame, bucket_ids: list[int] | None = None) -> None:
@@ -76,7 +80,7 @@ class KeyedTable:
         """
         keys = keys.select(self.key).distinct()
         if bucket_ids is None:
-            bucket_ids = self._bucket_ids(keys)
+            bucket_ids = self.bucket_ids(keys)
         if not bucket_ids:
             return
         cols = self.schema.fieldNames()
@@ -103,7 +107,12 @@ class KeyedTable:
             .parquet(self.path)
         )
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        bucket_ids: list[int] | None = None,
+    ) -> None:
         """Upsert ``changes``: per changed key, ``combine`` the stored and new rows into the kept rows.
 
         ``combine`` gets stored plus changed rows of the affected keys and
@@ -112,7 +121,8 @@ class KeyedTable:
         before anything is overwritten.
         """
         keys = changes.select(self.key).distinct()
-        bucket_ids = self._bucket_ids(keys)
+        if bucket_ids is None:
+            bucket_ids = self.bucket_ids(keys)
         if not bucket_ids:
             return
         current = self.read_keys(keys, bucket_ids)
