@@ -581,7 +581,9 @@ def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_service_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the request export: usable rows to ``requests_valid``, others to ``requests_quarantine``."""
-    flagged = ingest.flag_requests(Tables(spark, folder).service_requests)
+    checkpoint_root(spark)
+    # Flagged once, then split into two tables: checkpoint so both writes read it.
+    flagged = ingest.flag_requests(Tables(spark, folder).service_requests).checkpoint(eager=True)
     materialize(flagged.where(F.col("problem").isNull()).drop("problem"), "requests_valid")
     quarantine = materialize(flagged.where(F.col("problem").isNotNull()), "requests_quarantine")
     report_counts("ingest_service_requests", ingest.problem_counts(quarantine))
@@ -593,7 +595,8 @@ def ingest_service_requests(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_activities(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the activity log: usable rows to ``activities_valid``, others to ``activities_quarantine``."""
     t = Tables(spark, folder)
-    flagged = ingest.flag_activities(t.activities, t.service_requests)
+    checkpoint_root(spark)
+    flagged = ingest.flag_activities(t.activities, t.service_requests).checkpoint(eager=True)
     materialize(flagged.where(F.col("problem").isNull()).drop("problem"), "activities_valid")
     quarantine = materialize(flagged.where(F.col("problem").isNotNull()), "activities_quarantine")
     report_counts("ingest_activities", ingest.problem_counts(quarantine))

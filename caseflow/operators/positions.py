@@ -16,6 +16,10 @@ These operators number rows in parallel instead:
 4. Join the offsets back.  For global positions the offset table has one
    row per partition, so its broadcast is bounded by the partition count.
 
+Numbering within groups first counts each group (combined map-side); only
+groups above a size threshold take the range path, the rest use a plain
+window, which is one shuffle and no checkpoint.
+
 The sort key always ends with a hash of the whole row, so positions are a
 pure function of the data: a recomputed task after an executor loss gives
 the same numbering, and only exact copies can trade places.
@@ -96,20 +100,34 @@ def with_positions(
     return joined.select(*out_cols)
 
 
-def number_within_groups(
+# Groups larger than this are numbered by several tasks; smaller ones by a
+# plain window, one task per group.
+HOT_GROUP_ROWS = 1_000_000
+# Most hot-group keys shipped to every task as a broadcast.
+MAX_HOT_KEYS_BROADCAST = 100_000
+
+
+def _window_numbering(
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column], number_col: str, size_col: str | None
+) -> DataFrame:
+    """``row_number`` per group; ties end on a row hash so a retried task numbers alike."""
+    spec = Window.partitionBy(*groups)
+    ordered = spec.orderBy(*order, _row_hash(df))
+    out = df.withColumn(number_col, F.row_number().over(ordered).cast("bigint"))
+    if size_col:
+        out = out.withColumn(size_col, F.count(F.lit(1)).over(spec))
+    return out
+
+
+def _range_numbering(
     df: DataFrame,
     groups: Sequence[str],
     order: Sequence[Column],
-    number_col: str = "row_number",
-    size_col: str | None = None,
-    num_partitions: int | None = None,
+    number_col: str,
+    size_col: str | None,
+    num_partitions: int | None,
 ) -> DataFrame:
-    """Number the rows of each group from 1 in ``order``; optionally add the group size.
-
-    Same result as ``row_number()`` over ``partitionBy(groups).orderBy(order)``
-    (rows tied on ``order`` take their numbers in hash order), but a group
-    larger than a partition is numbered by several tasks.
-    """
+    """Numbering of groups of any size, each split over several range partitions."""
     placed = _sorted_with_place(df, [*[F.col(g) for g in groups], *order], num_partitions)
     keys = ["_part", *groups]
     # At most one row per (partition, group): per group, no more rows than partitions.
@@ -134,7 +152,51 @@ def number_within_groups(
     cond += [placed[g].eqNullSafe(chunks[f"_c{i + 1}"]) for i, g in enumerate(groups)]
     joined = placed.join(chunks, cond, "inner")
     number = F.col("_place") - F.col("_first") + F.col("_carry") + F.lit(1)
-    out_cols = [*[F.col(c) for c in df.columns], number.alias(number_col)]
+    out_cols = [*[F.col(c) for c in df.columns], number.cast("bigint").alias(number_col)]
     if size_col:
         out_cols.append(F.col("_size").alias(size_col))
     return joined.select(*out_cols)
+
+
+def number_within_groups(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column],
+    number_col: str = "row_number",
+    size_col: str | None = None,
+    num_partitions: int | None = None,
+    hot_rows: int = HOT_GROUP_ROWS,
+    size_key: Sequence[str] | None = None,
+) -> DataFrame:
+    """Number the rows of each group from 1 in ``order``; optionally add the group size.
+
+    Same result as ``row_number()`` over ``partitionBy(groups).orderBy(order)``
+    (rows tied on ``order`` take their numbers in hash order).  Group sizes
+    come first from a map-side combined count.  Groups of at most
+    ``hot_rows`` rows use that plain window; larger ("hot") groups are
+    numbered by the range method, so one group holding a third of all rows
+    is spread over many tasks instead of one.
+
+    ``size_key`` may name cheaper columns that determine a coarser grouping
+    (for instance a hash of wide group columns); groups are then judged hot
+    by the size of their coarse group, which can only overestimate.
+    """
+    key = list(size_key or groups)
+    sizes = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_size"))
+    hot = sizes.where(F.col("_size") > F.lit(hot_rows)).select(
+        *[F.col(g).alias(f"_k{i}") for i, g in enumerate(key)]
+    )
+    n_hot = hot.count()
+    if n_hot == 0:
+        return _window_numbering(df, groups, order, number_col, size_col)
+    # At most total_rows / hot_rows keys; broadcast only under a fixed bound.
+    hot = hot.withColumn("_hot", F.lit(True))
+    if n_hot <= MAX_HOT_KEYS_BROADCAST:
+        hot = F.broadcast(hot)
+    cond = [df[g].eqNullSafe(hot[f"_k{i}"]) for i, g in enumerate(key)]
+    tagged = df.join(hot, cond, "left").select(*df.columns, "_hot")
+    cold_rows = tagged.where(F.col("_hot").isNull()).drop("_hot")
+    hot_rows_df = tagged.where(F.col("_hot").isNotNull()).drop("_hot")
+    cold = _window_numbering(cold_rows, groups, order, number_col, size_col)
+    warm = _range_numbering(hot_rows_df, groups, order, number_col, size_col, num_partitions)
+    return cold.unionByName(warm)

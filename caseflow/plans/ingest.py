@@ -18,7 +18,8 @@ def copy_number(df: DataFrame, column: str = "_copy") -> DataFrame:
     """Add the 1-based number of each row among its exact copies (all columns equal)."""
     cols = df.columns
     hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
-    numbered = number_within_groups(hashed, ["_h", *cols], [], number_col=column)
+    # Hot copy sets are found by the row hash alone: one narrow column to count.
+    numbered = number_within_groups(hashed, ["_h", *cols], [], number_col=column, size_key=["_h"])
     return numbered.drop("_h")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from caseflow.config import CUTOVER
 from caseflow.functions.time import duration_hours, mean_hours, period_of
 from caseflow.operators.latest import current_versions, high_nulls, top_row_per_key
-from caseflow.operators.positions import number_within_groups
+from caseflow.operators.positions import HOT_GROUP_ROWS, number_within_groups
 from caseflow.sources.snapshots import materialize
 
 REQUEST_COLS = ["request_id", "request_type", "created_at", "status"]
@@ -53,8 +53,14 @@ def join_activities(requests: DataFrame, activities: DataFrame) -> DataFrame:
     )
 
 
-def ordered_activities(current: DataFrame, activities: DataFrame) -> DataFrame:
-    """Each joined activity row with its 1-based ``activity_order`` and the request's ``max_activity_number``."""
+def ordered_activities(
+    current: DataFrame, activities: DataFrame, hot_rows: int = HOT_GROUP_ROWS
+) -> DataFrame:
+    """Each joined activity row with its 1-based ``activity_order`` and the request's ``max_activity_number``.
+
+    Requests with more than ``hot_rows`` activities are numbered by several
+    tasks (see :func:`caseflow.operators.positions.number_within_groups`).
+    """
     joined = join_activities(current, activities)
     numbered = number_within_groups(
         joined,
@@ -62,6 +68,7 @@ def ordered_activities(current: DataFrame, activities: DataFrame) -> DataFrame:
         activity_ascending_order(),
         number_col="activity_order",
         size_col="max_activity_number",
+        hot_rows=hot_rows,
     )
     return numbered.select(
         *REQUEST_COLS,

@@ -16,10 +16,12 @@ rows_strategy = st.lists(
 
 
 @settings(max_examples=12, deadline=None)
-@given(rows_strategy, st.integers(1, 7))
-def test_numbering_matches_brute_force(spark, rows, parts):
+@given(rows_strategy, st.integers(1, 7), st.sampled_from([0, 5, 10**6]))
+def test_numbering_matches_brute_force(spark, rows, parts, hot_rows):
     df = spark.createDataFrame(rows, "g int, v int, t string").repartition(parts)
-    got = number_within_groups(df, ["g"], [F.col("v").asc_nulls_last()], "n", "size", num_partitions=parts)
+    got = number_within_groups(
+        df, ["g"], [F.col("v").asc_nulls_last()], "n", "size", num_partitions=parts, hot_rows=hot_rows
+    )
     out = got.collect()
     groups = {}
     for r in out:

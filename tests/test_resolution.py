@@ -107,7 +107,7 @@ def test_ordered_activities_hot_request_numbers_densely(spark):
     hot = [(1, i, "2022-06-02 00:00:00") for i in range(3000)]
     hot += [(1, None, "2022-06-02 00:00:00")] * 5  # repeated rows with a null id count too
     acts = activities(spark, hot + [(2, 7, None), (2, 3, None)])
-    out = resolution.ordered_activities(current_versions(reqs), acts).collect()
+    out = resolution.ordered_activities(current_versions(reqs), acts, hot_rows=1000).collect()
     by_req = {}
     for r in out:
         by_req.setdefault(r.request_id, []).append(r)
