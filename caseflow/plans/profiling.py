@@ -32,11 +32,13 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return _unpivot(wide, cols, ["n_rows", "n_non_null", "n_distinct"])
 
 
-def approx_distinct_counts(df: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, relative_sd: float = 0.015) -> DataFrame:
     """Per column: exact row count and a HyperLogLog++ estimate of distinct non-null values.
 
     The sketches merge map-side, so the cost is one pass with constant
-    memory per column, whatever the table size.
+    memory per column, whatever the table size.  A relative standard
+    deviation of 1.5% keeps a 5% error bound above three standard
+    deviations while the sketch stays at 2^13 registers.
     """
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("n_rows")]
@@ -47,7 +49,7 @@ def approx_distinct_counts(df: DataFrame, relative_sd: float = 0.01) -> DataFram
     return _unpivot(wide, cols, ["n_rows", "approx_distinct"])
 
 
-def approx_distinct_by_group(df: DataFrame, group: str, column: str, relative_sd: float = 0.01) -> DataFrame:
+def approx_distinct_by_group(df: DataFrame, group: str, column: str, relative_sd: float = 0.015) -> DataFrame:
     """Per group: exact rows and an estimate of distinct ``column`` values."""
     return df.groupBy(group).agg(
         F.count(F.lit(1)).alias("n_rows"),
