@@ -77,13 +77,18 @@ class BlockStore:
         return self._append_log(ids, elapsed, ranges)
 
     def _append_log(self, ids: list[int] | None, elapsed: float, ranges: DataFrame | None) -> DataFrame:
-        written = self.read_blocks_raw()
-        if ids is not None:
-            written = written.where(F.col("block_id").isin(ids))
-        counts = written.groupBy("block_id").agg(F.count(F.lit(1)).alias("n_rows"))
         if ranges is not None:
-            counts = counts.join(ranges.select("block_id", "start_row", "end_row"), "block_id", "left")
+            # Position ranges give each block's row count without rereading it.
+            counts = ranges.select(
+                "block_id", "start_row", "end_row", (F.col("end_row") - F.col("start_row")).alias("n_rows")
+            )
+            if ids is not None:
+                counts = counts.where(F.col("block_id").isin(ids))
         else:
+            written = self.read_blocks_raw()
+            if ids is not None:
+                written = written.where(F.col("block_id").isin(ids))
+            counts = written.groupBy("block_id").agg(F.count(F.lit(1)).alias("n_rows"))
             counts = counts.withColumn("start_row", F.lit(None)).withColumn("end_row", F.lit(None))
         log_rows = counts.select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RUN_LOG.fields if f.name != "elapsed_s"],
