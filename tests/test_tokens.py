@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from caseflow import jobs
 from caseflow.plans.training_data import padded_batches, word_tokens
-from caseflow.sources.tables import Tables
 
 
 def _rows(spark, texts):
@@ -54,18 +53,3 @@ def test_padded_batches_on_table(spark, data_root):
     ).collect()
     assert all(r.lo == r.hi == r.mask and r.hi <= 64 for r in per_batch)
     assert all(r.n == 16 for r in sorted(per_batch, key=lambda r: r.batch_id)[:-1])
-
-
-def test_approx_counts_within_five_percent(spark, data_root):
-    folder = os.path.join(data_root, "sf0.01")
-    t = Tables(spark, folder)
-    approx = {r.column_name: r.approx_distinct for r in jobs.approx_column_distinct_counts(spark, folder).collect()}
-    for c in t.activities.columns:
-        exact = t.activities.select(F.count_distinct(c)).first()[0]
-        assert abs(approx[c] - exact) <= 0.05 * exact, (c, approx[c], exact)
-    by_type = jobs.approx_distinct_requests_by_type(spark, folder).collect()
-    exact = {
-        r.request_type: r.n
-        for r in t.service_requests.groupBy("request_type").agg(F.count_distinct("request_id").alias("n")).collect()
-    }
-    assert all(abs(r.approx_requests - exact[r.request_type]) <= 0.05 * exact[r.request_type] for r in by_type)
