@@ -89,9 +89,9 @@ class TextClassifier:
         return out.join(names, out["predicted_label"] == names["_code"], "left").drop("_code")
 
     def save(self, path: str) -> None:
-        """Store pipeline and dictionary under ``path``, replacing an earlier model there."""
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        self.dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
+        """Store pipeline and dictionary under a new folder ``path``."""
+        self.pipeline.write().save(f"{path}/pipeline")
+        self.dictionary.write.mode("errorifexists").parquet(f"{path}/dictionary")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> TextClassifier:

@@ -9,6 +9,7 @@ Reruns of single blocks and block-by-block resumption use the same store.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,17 +67,21 @@ class ScoringRun:
     results_table: str = "reclass_results"
     final_table: str = "reclass_final_types"
 
+    def __post_init__(self) -> None:
+        # Each consolidation writes new folders; earlier exports stay as they are.
+        self._token = uuid.uuid4().hex[:12]
+
     @property
     def store(self) -> BlockStore:
         return BlockStore(self.spark, self.root)
 
     @property
     def export_path(self) -> str:
-        return f"{self.root}/consolidated"
+        return f"{self.root}/consolidated/{self._token}"
 
     @property
     def preview_path(self) -> str:
-        return f"{self.root}/consolidated_preview"
+        return f"{self.root}/consolidated_preview/{self._token}"
 
     def write_blocks(self, scored: DataFrame, block_ids=None, ranges: DataFrame | None = None) -> DataFrame:
         """Store the given blocks (all when None); returns their run-log rows."""

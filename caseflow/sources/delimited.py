@@ -40,13 +40,14 @@ def write_delimited(
     path: str,
     sep: str = ",",
     single_file: bool = False,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: list[str] | None = None,
 ) -> None:
     """Write ``df`` with a header and no index column.
 
     ``single_file`` funnels the rows through one task; use it only for small
-    exports such as previews.
+    exports such as previews.  By default the target must not exist yet, so
+    nothing already stored at ``path`` is removed.
     """
     out = df.coalesce(1) if single_file else df
     writer = out.write.mode(mode).options(**WRITE_OPTIONS).option("sep", sep)
@@ -74,8 +75,8 @@ def read_delimited(
 
 
 def write_text_lines(df: DataFrame, column: str, path: str) -> None:
-    """Write one column as a UTF-8 text file, one row per line."""
-    df.select(F.col(column).alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
+    """Write one column as a UTF-8 text file, one row per line, to a new ``path``."""
+    df.select(F.col(column).alias("value")).write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def scan_csv(spark: SparkSession, paths: str | list[str], schema: StructType | None = None, sep: str = ",") -> DataFrame:

@@ -59,8 +59,8 @@ def row_counts(named: dict[str, DataFrame]) -> DataFrame:
 
 
 def save_splits(splits: DataFrame, path: str, split_col: str = "split") -> None:
-    """Store named splits as one Parquet dataset partitioned by ``split_col``."""
-    splits.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(split_col).parquet(path)
+    """Store named splits as one new Parquet dataset at ``path``, partitioned by ``split_col``."""
+    splits.write.mode("errorifexists").partitionBy(split_col).parquet(path)
 
 
 def load_splits(spark: SparkSession, path: str, split: str | None = None, split_col: str = "split") -> DataFrame:

@@ -170,8 +170,15 @@ class ResolutionTables:
         )
 
     def report(self) -> DataFrame:
+        """The report written by the latest micro-batch."""
         spark = self.current.spark
-        return spark.read.schema("request_type string, avg_duration_hours double").parquet(self.report_path)
+        stored = spark.read.schema("request_type string, avg_duration_hours double, batch_id long").parquet(
+            self.report_path
+        )
+        latest = stored.agg(F.max("batch_id").alias("batch_id"))
+        return stored.join(F.broadcast(latest), "batch_id", "left_semi").select(
+            "request_type", "avg_duration_hours"
+        )
 
 
 def start_resolution_time(
@@ -206,7 +213,8 @@ def start_resolution_time(
         )
         tables.elapsed.replace_keys(keys, rows, buckets)
         report = resolution.avg_duration_by_type(tables.elapsed.read())
-        report.write.mode("overwrite").parquet(tables.report_path)
+        # One small report per micro-batch; readers take the latest batch.
+        report.write.mode("overwrite").parquet(f"{tables.report_path}/batch_id={batch_id}")
 
     return _start(stream, handle, checkpoint, trigger, name)
 
