@@ -127,4 +127,4 @@ def evaluate(scored: DataFrame, label_col: str = "label") -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("predicted_label") == F.col(label_col)).alias("n_correct"),
         F.avg(loss).alias("eval_loss"),
-    ).withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
+    ).withColumn("accuracy", F.try_divide(F.col("n_correct"), F.col("n_rows")))

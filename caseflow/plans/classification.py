@@ -32,7 +32,7 @@ def holdout_accuracy(predictions: DataFrame) -> DataFrame:
     return predictions.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("predicted_label") == F.col("label")).alias("n_correct"),
-    ).withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
+    ).withColumn("accuracy", F.try_divide(F.col("n_correct"), F.col("n_rows")))
 
 
 def confusion_counts(predictions: DataFrame) -> DataFrame:
@@ -85,4 +85,4 @@ def learned_estimate(scored: DataFrame, target: str = TARGET_CATEGORY) -> DataFr
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(is_target).alias("n_target"),
         F.count_if(is_target & ~F.col("id").eqNullSafe(F.lit(target))).alias("n_reclassified"),
-    ).withColumn("share", F.col("n_target") / F.col("n_rows"))
+    ).withColumn("share", F.try_divide(F.col("n_target"), F.col("n_rows")))
