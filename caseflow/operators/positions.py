@@ -167,6 +167,7 @@ def number_within_groups(
     num_partitions: int | None = None,
     hot_rows: int = HOT_GROUP_ROWS,
     size_key: Sequence[str] | None = None,
+    size_source: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1 in ``order``; optionally add the group size.
 
@@ -180,9 +181,13 @@ def number_within_groups(
     ``size_key`` may name cheaper columns that determine a coarser grouping
     (for instance a hash of wide group columns); groups are then judged hot
     by the size of their coarse group, which can only overestimate.
+    ``size_source`` may give a cheaper frame to count group sizes from, with
+    at least as many rows per group as ``df`` (for instance the table a join
+    narrows), so the sizes need not wait for ``df`` itself.
     """
     key = list(size_key or groups)
-    sizes = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_size"))
+    counted = size_source if size_source is not None else df
+    sizes = counted.groupBy(*key).agg(F.count(F.lit(1)).alias("_size"))
     hot = sizes.where(F.col("_size") > F.lit(hot_rows)).select(
         *[F.col(g).alias(f"_k{i}") for i, g in enumerate(key)]
     )

@@ -69,6 +69,8 @@ def ordered_activities(
         number_col="activity_order",
         size_col="max_activity_number",
         hot_rows=hot_rows,
+        # Counting activities per request needs no join and reads one column.
+        size_source=activities.select("request_id"),
     )
     return numbered.select(
         *REQUEST_COLS,
