@@ -77,26 +77,31 @@ def resolution_time_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def requests_without_activities(spark: SparkSession, folder: str) -> DataFrame:
+    """Current requests that no activity references: the rows the resolution report loses."""
     t = Tables(spark, folder)
     return resolution.requests_without_activities(current_versions(t.service_requests, resolution.REQUEST_COLS), t.activities)
 
 
 def unfinished_requests_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Per type: requests with activities, those whose last activity is unfinished, those without a creation date."""
     t = Tables(spark, folder)
     return resolution.unfinished_requests_by_type(current_versions(t.service_requests, resolution.REQUEST_COLS), t.activities)
 
 
 def negative_duration_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests whose last activity completed before the request was created."""
     t = Tables(spark, folder)
     return resolution.negative_duration_audit(current_versions(t.service_requests, resolution.REQUEST_COLS), t.activities)
 
 
 def resolution_time_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """The resolution report split into requests created before and on or after the cutover."""
     t = Tables(spark, folder)
     return resolution.resolution_time_by_period(current_versions(t.service_requests, resolution.REQUEST_COLS), t.activities)
 
 
 def approx_resolution_hours_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th-percentile rounded hours per type."""
     t = Tables(spark, folder)
     return resolution.approx_resolution_hours_quantiles(
         current_versions(t.service_requests, resolution.REQUEST_COLS), t.activities
@@ -116,16 +121,19 @@ def detail_text_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def question_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per type: request-question rows and those asking the inquiry question."""
     t = Tables(spark, folder)
     return corpus.question_coverage(current_versions(t.service_requests), t.request_answers)
 
 
 def category_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last creation date of the encampment category under any department prefix."""
     t = Tables(spark, folder)
     return corpus.category_date_range(current_versions(t.service_requests))
 
 
 def category_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Per type: current requests and first and last creation dates."""
     t = Tables(spark, folder)
     return corpus.category_first_seen(current_versions(t.service_requests))
 
@@ -164,10 +172,12 @@ def cutover_split_counts(spark: SparkSession) -> DataFrame:
 
 
 def repeated_request_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests on several corpus rows (repeated inquiry answers) and their distinct texts."""
     return corpus.repeated_request_ids(_corpus(Tables(spark, folder)))
 
 
 def request_type_counts_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Current requests per (period, type) and their share of the period."""
     t = Tables(spark, folder)
     return corpus.request_type_counts_by_period(current_versions(t.service_requests))
 
@@ -255,22 +265,27 @@ def unencodable_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows to score with seeded random dense positions 0..n-1."""
     return training_data.shuffled_positions(TrainingData(Tables(spark, folder)).unlabelled)
 
 
 def block_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Blocks of 5,000 positions over the rows to score; the last may be short."""
     return training_data.block_manifest(TrainingData(Tables(spark, folder)).unlabelled)
 
 
 def row_range_slice(spark: SparkSession, folder: str, start: int = 0, end: int = 5000) -> DataFrame:
+    """Rows at positions [start, end) of the rows to score ordered by numeric id, then text."""
     return training_data.row_range_slice(TrainingData(Tables(spark, folder)).unlabelled, start, end)
 
 
 def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Lower-cased word tokens of every encoded corpus row, truncated to 510."""
     return training_data.word_tokens(TrainingData(Tables(spark, folder)).all_splits)
 
 
 def padded_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Code-point ids of training rows padded per batch of 16, with attention masks."""
     return training_data.padded_batches(TrainingData(Tables(spark, folder)).split("train"))
 
 
@@ -278,6 +293,7 @@ def padded_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predicted_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Argmax code and its name in the row's own dictionary version, per supplied score row."""
     t = Tables(spark, folder)
     return backfill.predicted_types(t.model_scores, t.category_codes)
 
@@ -371,16 +387,19 @@ def final_request_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reclassified_with_created_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Back-filled rows with their request's creation date."""
     t = Tables(spark, folder)
     return backfill.reclassified_with_created_date(_backfilled(t), current_versions(t.service_requests))
 
 
 def reclassification_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored-sample counts per (id, final type) projected onto all pre-cutover rows."""
     t = Tables(spark, folder)
     return backfill.reclassification_estimate(_backfilled(t), TrainingData(t).unlabelled)
 
 
 def reclass_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored rows per (original id, predicted name) and their share of the id."""
     return backfill.reclass_transition_counts(_backfilled(Tables(spark, folder)))
 
 
@@ -402,18 +421,21 @@ def merge_reclassified_types(spark: SparkSession, folder: str, table: str = "cur
 
 
 def resolution_time_by_final_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolution-time mean per type after the encampment back-fill."""
     t = Tables(spark, folder)
     typed = backfill.with_backfilled_type(current_versions(t.service_requests), _backfilled(t))
     return resolution.resolution_time_by_type_column(typed, t.activities)
 
 
 def monthly_type_counts_reclassified(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per (month of creation, back-filled type)."""
     t = Tables(spark, folder)
     typed = backfill.with_backfilled_type(current_versions(t.service_requests), _backfilled(t))
     return backfill.monthly_type_counts(typed)
 
 
 def hidden_category_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month before the cutover: scored requests and the share given the new category."""
     t = Tables(spark, folder)
     return backfill.hidden_category_share_by_month(_backfilled(t), current_versions(t.service_requests))
 
@@ -439,6 +461,7 @@ def block_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dictionary_code_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of each class name in the older and current dictionaries, after merges."""
     t = Tables(spark, folder)
     return labels.code_crosswalk(t.category_codes, t.type_merges)
 
@@ -477,11 +500,13 @@ def epoch_model_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of the classifier trained on 'train' over the 'test' rows."""
     data = TrainingData(Tables(spark, folder))
     return classification.holdout_accuracy(classification.predict_holdout(_trained(data), data.split("test")))
 
 
 def holdout_confusion_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out rows per (true code, predicted code)."""
     data = TrainingData(Tables(spark, folder))
     return classification.confusion_counts(classification.predict_holdout(_trained(data), data.split("test")))
 
@@ -535,22 +560,27 @@ def subword_token_ids(spark: SparkSession, folder: str, vocabulary: str | None =
 
 
 def run_log_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rows of the scoring run-log lines that report texts and seconds."""
     return run_logs.run_log_entries(Tables(spark, folder).scoring_log)
 
 
 def scoring_runtime_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of elapsed seconds on texts classified, with R squared."""
     return run_logs.runtime_fit(run_logs.run_log_entries(Tables(spark, folder).scoring_log))
 
 
 def column_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct non-null values per column of the request export."""
     return profiling.distinct_counts(Tables(spark, folder).service_requests)
 
 
 def approx_column_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct values per column of the activity log."""
     return profiling.approx_distinct_counts(Tables(spark, folder).activities)
 
 
 def approx_distinct_requests_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact rows and approximate distinct requests per type across all versions."""
     counted = profiling.approx_distinct_by_group(Tables(spark, folder).service_requests, "request_type", "request_id")
     return counted.withColumnRenamed("approx_request_id", "approx_requests")
 
