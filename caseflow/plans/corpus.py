@@ -43,7 +43,8 @@ def attach_answers(current: DataFrame, chosen: DataFrame) -> DataFrame:
     """
     requests = current.select("request_id", "created_at", "request_type", "details")
     answers = chosen.select("request_id", "answer")
-    matched = requests.join(answers, "request_id", "inner")
+    # Answers stream and the one request row per key is buffered.
+    matched = answers.join(requests, "request_id", "inner").select(*requests.columns, "answer")
     unmatched = requests.join(answers.select("request_id").distinct(), "request_id", "left_anti").withColumn(
         "answer", F.lit(None).cast("string")
     )

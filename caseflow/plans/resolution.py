@@ -47,10 +47,16 @@ def last_activity_priority() -> list[Column]:
 
 
 def join_activities(requests: DataFrame, activities: DataFrame) -> DataFrame:
-    """Inner join of requests to their activities; requests without activities drop out."""
-    return requests.select(*REQUEST_COLS).join(
-        activities.select("request_id", *ACTIVITY_COLS), "request_id", "inner"
+    """Inner join of requests to their activities; requests without activities drop out.
+
+    The activities are the streamed side of a sort-merge join and the single
+    request row per key is the buffered one, so a request with very many
+    activities never has them all held in memory at once.
+    """
+    joined = activities.select("request_id", *ACTIVITY_COLS).join(
+        requests.select(*REQUEST_COLS), "request_id", "inner"
     )
+    return joined.select(*REQUEST_COLS, *ACTIVITY_COLS)
 
 
 def ordered_activities(
