@@ -1,10 +1,11 @@
 """Encoded corpus, exact seeded splits, scoring order, blocks and token arrays.
 
 Sampling is exact and reproducible: rows are ranked by a seeded 64-bit hash
-of their content (ties by a hash of the whole row), given dense positions in
-parallel, and the first ``round_half_even(fraction * n)`` positions form the
-training split.  Nothing depends on partitioning or on the order rows are
-read, and no step collects rows to the driver.
+of their content, and the ``round_half_even(fraction * n)`` smallest form the
+training split, found from a bounded histogram of the hash plus positions
+inside one bucket.  Dense positions (for shuffles, slices and blocks) are
+assigned in parallel.  Nothing depends on partitioning or on the order rows
+are read, and no step collects rows to the driver.
 """
 
 from __future__ import annotations
@@ -51,16 +52,46 @@ def seeded_order(cols: list[str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
 
 
+# Buckets of the seeded hash used to find the exact cut without a global sort.
+_CUT_BUCKET_BITS = 16
+
+
 def split_exact(
     encoded: DataFrame, fraction: float = TRAIN_FRACTION, seed: int = SPLIT_SEED
 ) -> DataFrame:
-    """Label ``round_half_even(fraction * n)`` uniformly drawn rows 'train', the rest 'test'."""
-    placed = with_positions(
-        encoded, [seeded_order(ENCODED_COLS, seed)], position_col="_pos", total_col="_n"
+    """Label ``round_half_even(fraction * n)`` uniformly drawn rows 'train', the rest 'test'.
+
+    The training rows are those with the smallest seeded hashes.  Instead of
+    sorting every row, the rows are counted per bucket of the hash's top 16
+    bits (at most 65,536 counts, a bounded list), which locates the one
+    bucket holding the cut; only that bucket's rows (about n / 65,536) are
+    given positions.  Rows are therefore the same as a full sort would pick,
+    exact copies being interchangeable.
+    """
+    keyed = encoded.select(*ENCODED_COLS, seeded_order(ENCODED_COLS, seed).alias("_key"))
+    keyed = keyed.withColumn("_b", F.shiftright(F.col("_key"), 64 - _CUT_BUCKET_BITS))
+    counts = sorted(tuple(r) for r in keyed.groupBy("_b").agg(F.count(F.lit(1))).collect())
+    n = sum(c for _, c in counts)
+    k = round(fraction * n)  # Python rounds halves to even, like ``bround``
+    before, cut_bucket = 0, None
+    for bucket, count in counts:
+        if before + count >= k:
+            cut_bucket = bucket
+            break
+        before += count
+    if k == 0 or cut_bucket is None:
+        label = F.lit("train" if k > 0 else "test")
+        return keyed.select(*ENCODED_COLS, label.alias("split"))
+    below = keyed.where(F.col("_b") < cut_bucket).select(*ENCODED_COLS, F.lit("train").alias("split"))
+    above = keyed.where(F.col("_b") > cut_bucket).select(*ENCODED_COLS, F.lit("test").alias("split"))
+    boundary = with_positions(
+        keyed.where(F.col("_b") == cut_bucket).drop("_b"), [F.col("_key")], position_col="_pos"
+    )
+    inside = boundary.select(
+        *ENCODED_COLS,
+        F.when(F.col("_pos") < k - before, F.lit("train")).otherwise(F.lit("test")).alias("split"),
     )
-    cut = F.bround(F.lit(fraction) * F.col("_n"), 0)
-    split = F.when(F.col("_pos") < cut, F.lit("train")).otherwise(F.lit("test"))
-    return placed.select(*ENCODED_COLS, split.alias("split"))
+    return below.unionByName(inside).unionByName(above)
 
 
 def training_splits(

@@ -76,3 +76,18 @@ def test_block_manifest_for_the_large_run(spark):
     assert (blocks[-1].start_row, blocks[-1].end_row, blocks[-1].n_rows) == (305_000, 305_971, 971)
     assert all(b.n_rows == 5000 for b in blocks[:-1])
     assert block_manifest(spark.range(0)).count() == 0
+
+
+def test_split_picks_the_smallest_seeded_hashes(spark):
+    from caseflow.plans.training_data import ENCODED_COLS, seeded_order
+
+    rows = [(str(i % 50), f"text {i % 70}", "o", "x", i % 3) for i in range(400)]
+    df = spark.createDataFrame(rows, "servreqid string, text string, origid string, id string, label int")
+    split = split_exact(df, 0.8, 42)
+    keyed = df.select(*ENCODED_COLS, seeded_order(ENCODED_COLS, 42).alias("k")).collect()
+    keyed.sort(key=lambda r: r.k)
+    k = round(0.8 * len(rows))
+    want = sorted(tuple(r)[:5] for r in keyed[:k])
+    got = sorted(tuple(r)[:5] for r in split.where("split = 'train'").collect())
+    assert got == want
+    assert split.count() == len(rows)
