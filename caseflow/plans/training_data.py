@@ -82,8 +82,10 @@ def split_exact(
     if k == 0 or cut_bucket is None:
         label = F.lit("train" if k > 0 else "test")
         return keyed.select(*ENCODED_COLS, label.alias("split"))
-    below = keyed.where(F.col("_b") < cut_bucket).select(*ENCODED_COLS, F.lit("train").alias("split"))
-    above = keyed.where(F.col("_b") > cut_bucket).select(*ENCODED_COLS, F.lit("test").alias("split"))
+    outside = keyed.where(F.col("_b") != cut_bucket).select(
+        *ENCODED_COLS,
+        F.when(F.col("_b") < cut_bucket, F.lit("train")).otherwise(F.lit("test")).alias("split"),
+    )
     boundary = with_positions(
         keyed.where(F.col("_b") == cut_bucket).drop("_b"), [F.col("_key")], position_col="_pos"
     )
@@ -91,7 +93,7 @@ def split_exact(
         *ENCODED_COLS,
         F.when(F.col("_pos") < k - before, F.lit("train")).otherwise(F.lit("test")).alias("split"),
     )
-    return below.unionByName(inside).unionByName(above)
+    return outside.unionByName(inside)
 
 
 def training_splits(
