@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import contamination, licences, line_dedup, mixing, quality, simhash, token_counts
+from caseflow.llm import contamination, language_model, licences, line_dedup, mixing, passages, quality, simhash, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def line_deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that occurred in earlier ones."""
     return line_dedup.dedup_lines(_table(spark, folder, "documents"))
+
+
+def shared_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Fuzzy passages that documents share with earlier ones."""
+    return passages.shared_passages(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them."""
+    return language_model.score_documents(_table(spark, folder, "documents"), language_model.every_tenth())

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.components import connected_components
-from caseflow.llm.text import small_side, stored
+from caseflow.llm.text import stored, without
 
 HASH_SEED = 42
 # Distinct fingerprints that one task should compare, and those compared at once.
@@ -192,5 +192,4 @@ def fingerprint_hex(signed: str = "print"):
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, reach: int = 2) -> DataFrame:
     """``docs`` with only the document of smallest id from each group of near duplicates."""
     groups = near_duplicate_groups(docs, shingle, reach)
-    others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(small_side(others), "doc_id", "left_anti")
+    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))

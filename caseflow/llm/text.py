@@ -39,3 +39,9 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/stored-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is not among ``doc_ids`` (doc_id); null equals null."""
+    gone = small_side(stored(doc_ids.select(F.col("doc_id").alias("_gone_id")).distinct()))
+    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_gone_id")), "left_anti")
