@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from caseflow.llm.elias_fano import EliasFano
 from caseflow.llm.text import stored
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 # Training and scored tokens for each shard of words and pairs.
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 # A context's followers are dealt over so many shards.
 SPREAD = 16
 # A context seen n times also counts STRENGTH * n ** GROWTH pseudo-occurrences that
