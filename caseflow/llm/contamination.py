@@ -64,11 +64,10 @@ def phrase_hits(postings: DataFrame, words: DataFrame, window: int) -> DataFrame
     ``shift`` is the position in the document at which the item's text would start.
     """
     frequency = stored(postings.groupBy("term").agg(F.count(F.lit(1)).alias("frequency")))
-    anchors = window_anchors(words, frequency, window)
-    rare = postings.join(anchors.select(F.col("term1").alias("term")).distinct(), "term", "left_semi")
-    next_rare = postings.join(anchors.select(F.col("term2").alias("term")).distinct(), "term", "left_semi")
+    anchors = stored(window_anchors(words, frequency, window))
+    next_rare = postings.join(small_side(anchors.select(F.col("term2").alias("term")).distinct()), "term", "left_semi")
     aligned = (
-        rare.join(anchors, rare["term"] == anchors["term1"])
+        postings.join(small_side(anchors), postings["term"] == anchors["term1"])
         .select("doc_id", "text_id", (F.col("pos") - F.col("i1")).alias("shift"), F.col("term2").alias("term"), F.col("i2"))
         .withColumn("pos", F.col("shift") + F.col("i2"))
         .join(next_rare, ["doc_id", "pos", "term"], "left_semi")
@@ -77,7 +76,7 @@ def phrase_hits(postings: DataFrame, words: DataFrame, window: int) -> DataFrame
     )
     aligned = stored(aligned)
     found_in = small_side(aligned.select("doc_id").distinct())
-    expected = aligned.join(words, "text_id").withColumn("pos", F.col("shift") + F.col("i"))
+    expected = aligned.join(small_side(words), "text_id").withColumn("pos", F.col("shift") + F.col("i"))
     matched = expected.join(postings.join(found_in, "doc_id", "left_semi").distinct(), ["doc_id", "pos", "term"], "left_semi")
     # Neighbouring words that match share i minus their rank.
     ranked = Window.partitionBy("doc_id", "text_id", "shift").orderBy("i")
