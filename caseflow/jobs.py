@@ -234,14 +234,7 @@ def training_splits(spark: SparkSession, folder: str) -> DataFrame:
     also written as a delimited file with a header.
     """
     data = TrainingData(Tables(spark, folder))
-    (
-        data.all_splits.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("split")
-        .format("parquet")
-        .saveAsTable("training_splits")
-    )
-    stored = spark.table("training_splits")
+    stored = materialize(data.all_splits, "training_splits", partition_by=["split"])
     report_counts("training_splits", training_split_counts(spark))
     target = run_folder(spark, "training_splits")
     for name in ("train", "test", "unlabelled"):
@@ -313,16 +306,21 @@ def backfill_from_scores(spark: SparkSession, folder: str) -> DataFrame:
 def rescore_blocks(
     spark: SparkSession, folder: str, block_ids: list[int] | None = None, root: str | None = None
 ) -> DataFrame:
-    """Rewrite the named blocks of a stored run (all blocks when None) and read the store back.
+    """Rerun the named blocks of a stored run (its last block when None) and read the store back.
 
-    ``root`` names an existing run's folder; without it a new run is made.
+    ``root`` names an existing run's folder; without it a full run is stored first.
     Only the named blocks' folders are replaced, and each gets a run-log row.
     """
     t = Tables(spark, folder)
     run = scoring.ScoringRun(spark, root or run_folder(spark, "rescore_blocks"))
     scored = _backfilled(t)
-    ids = block_ids if block_ids is not None else scoring.block_ids_of(scored)
-    run.write_blocks(scored, ids)
+    if root is None:
+        run.write_blocks(scored)
+    if block_ids is None:
+        last = scored.agg(F.max("block_id")).first()[0]
+        block_ids = [] if last is None else [last]
+    if block_ids:
+        run.write_blocks(scored, block_ids)
     return run.stored_rows()
 
 
@@ -361,7 +359,6 @@ def load_reclass_results(spark: SparkSession, folder: str) -> DataFrame:
     run = scoring.ScoringRun(spark, run_folder(spark, "load_reclass_results"))
     run.write_blocks(_backfilled(t))
     run.consolidate()
-    run.load_results()
     loaded = run.load_results()
     report_counts("load_reclass_results", row_counts({run.results_table: loaded}))
     return loaded
@@ -410,9 +407,9 @@ def merge_reclassified_types(spark: SparkSession, folder: str, table: str = "cur
     back-fill twice changes nothing.
     """
     t = Tables(spark, folder)
-    # Upserting the export's current versions and then the back-fill is
-    # idempotent: a rerun writes the same rows again.
-    stored = current_versions(t.service_requests)
+    # The stored table is brought up to date, read back and then takes the
+    # back-filled types, so a rerun stores the same rows again.
+    stored = materialize(current_versions(t.service_requests), table)
     merged = backfill.with_backfilled_type(stored, _backfilled(t))
     # The stored table is both read and replaced: cut the lineage first.
     checkpoint_root(spark)
@@ -531,7 +528,8 @@ def _learned_run(spark: SparkSession, folder: str, job: str) -> tuple[scoring.Sc
     model.save(f"{root}/model")
     placed, ranges = scoring.assign_blocks(data.unlabelled)
     scored = scoring.score_rows(model, placed.drop("row_idx"))
-    run = scoring.ScoringRun(spark, root)
+    # Tables of their own: the supplied scores' results stay as they are.
+    run = scoring.ScoringRun(spark, root, "learned_results", "learned_final_types")
     run.run(scored, ranges)
     return run, scored
 

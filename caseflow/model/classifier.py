@@ -16,12 +16,11 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, SQLTransformer
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.config import MAX_TOKENS
 from caseflow.operators.labels import bounded_broadcast
 from caseflow.plans.training_data import WORD_PATTERN
 
@@ -31,7 +30,6 @@ class TextModelParams:
     """Settings of the classifier; the defaults are the ones the jobs use."""
 
     num_features: int = 1 << 16
-    max_words: int = MAX_TOKENS - 2
     max_iter: int = 20
     reg_param: float = 0.01
     elastic_net: float = 0.0
@@ -45,14 +43,11 @@ def with_label_metadata(df: DataFrame, num_classes: int, label: str = "label") -
 
 
 def build_pipeline(params: TextModelParams, text_col: str = "text", label_col: str = "label") -> Pipeline:
-    """Unfitted pipeline: tokenize, keep the first ``max_words`` words, hash, weight, classify."""
+    """Unfitted pipeline: tokenize, hash, weight, classify.  Every word of a text counts."""
     tokenizer = RegexTokenizer(
         inputCol=text_col, outputCol="_words", pattern=WORD_PATTERN, gaps=False, toLowercase=True
     )
-    truncate = SQLTransformer(
-        statement=f"SELECT *, slice(_words, 1, {params.max_words}) AS _kept FROM __THIS__"
-    )
-    tf = HashingTF(inputCol="_kept", outputCol="_tf", numFeatures=params.num_features)
+    tf = HashingTF(inputCol="_words", outputCol="_tf", numFeatures=params.num_features)
     idf = IDF(inputCol="_tf", outputCol="features", minDocFreq=params.min_doc_freq)
     lr = LogisticRegression(
         featuresCol="features",
@@ -63,7 +58,7 @@ def build_pipeline(params: TextModelParams, text_col: str = "text", label_col: s
         elasticNetParam=params.elastic_net,
         standardization=False,
     )
-    return Pipeline(stages=[tokenizer, truncate, tf, idf, lr])
+    return Pipeline(stages=[tokenizer, tf, idf, lr])
 
 
 @dataclass
@@ -80,7 +75,7 @@ class TextClassifier:
         out = out.withColumn("predicted_label", F.col("prediction").cast("int")).withColumn(
             "probabilities", vector_to_array(F.col("probability"))
         )
-        out = out.drop("_words", "_kept", "_tf", "features", "rawPrediction", "probability", "prediction")
+        out = out.drop("_words", "_tf", "features", "rawPrediction", "probability", "prediction")
         if text_col != "text":
             out = out.withColumnRenamed("text", text_col)
         names = bounded_broadcast(

@@ -1,9 +1,7 @@
 """Ingest checks: flag rows later jobs cannot use and route them to a quarantine.
 
-Exact re-exports are found by numbering the copies of each distinct row;
-the numbering is the parallel one of :mod:`caseflow.operators.positions`, so a
-row repeated very many times is still spread over many tasks.  The first
-copy is the original and keeps its other checks.
+Exact re-exports are found by numbering the copies of each distinct row.  The
+first copy is the original and keeps its other checks.
 """
 
 from __future__ import annotations
@@ -11,16 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.operators.positions import number_within_groups
-
-
-def copy_number(df: DataFrame, column: str = "_copy") -> DataFrame:
-    """Add the 1-based number of each row among its exact copies (all columns equal)."""
-    cols = df.columns
-    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in cols]))
-    # Hot copy sets are found by the row hash alone: one narrow column to count.
-    numbered = number_within_groups(hashed, ["_h", *cols], [], number_col=column, size_key=["_h"])
-    return numbered.drop("_h")
+from caseflow.operators.copies import number_copies
 
 
 def first_problem(checks: list[tuple[str, Column]]) -> Column:
@@ -33,7 +22,7 @@ def first_problem(checks: list[tuple[str, Column]]) -> Column:
 
 def flag_requests(requests: DataFrame) -> DataFrame:
     """Every export row with ``problem``: exact_duplicate, null_created_at or null_request_type."""
-    numbered = copy_number(requests)
+    numbered = number_copies(requests)
     problem = first_problem(
         [
             ("exact_duplicate", F.col("_copy") > 1),
@@ -46,7 +35,7 @@ def flag_requests(requests: DataFrame) -> DataFrame:
 
 def flag_activities(activities: DataFrame, requests: DataFrame) -> DataFrame:
     """Every activity row with ``problem``: exact_duplicate, orphan_request or null_activity_id."""
-    numbered = copy_number(activities)
+    numbered = number_copies(activities)
     known = requests.select("request_id").distinct().withColumn("_known", F.lit(True))
     joined = numbered.join(known, "request_id", "left")
     problem = first_problem(

@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from caseflow.config import BLOCK_SIZE, SPLIT_SEED, TARGET_CATEGORY
 from caseflow.model.classifier import TextClassifier
+from caseflow.operators.copies import number_copies
 from caseflow.operators.positions import with_positions
 from caseflow.plans import backfill, training_data
 from caseflow.schemas import RECLASS_RESULTS, SCORED_EXPORT
@@ -39,8 +40,8 @@ def assign_blocks(rows: DataFrame, size: int = BLOCK_SIZE, seed: int = SPLIT_SEE
     Returns ``(rows with row_idx and block_id, ranges)`` where ranges has
     ``block_id, start_row, end_row`` derived from the data.
     """
-    order = training_data.seeded_order(["servreqid", "text", "id", "label"], seed)
-    placed = with_positions(rows, [order], position_col="row_idx")
+    order = training_data.seeded_order(["servreqid", "text", "id", "label", "_copy"], seed)
+    placed = with_positions(number_copies(rows), [order], position_col="row_idx").drop("_copy")
     placed = placed.withColumn("block_id", (F.col("row_idx") / F.lit(size)).cast("int"))
     ranges = placed.groupBy("block_id").agg(
         F.min("row_idx").alias("start_row"), (F.max("row_idx") + 1).alias("end_row")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from caseflow.config import BLOCK_SIZE, CURRENT_MODEL_VERSION, MAX_TOKENS, SPLIT_SEED, TRAIN_FRACTION
 from caseflow.operators.labels import encode_labels, merge_categories, unencodable
+from caseflow.operators.copies import number_copies
 from caseflow.operators.positions import with_positions
 
 ENCODED_COLS = ["servreqid", "text", "origid", "id", "label"]
@@ -48,7 +49,10 @@ def dropped_by_encoding(
 
 
 def seeded_order(cols: list[str], seed: int) -> Column:
-    """A pseudo-random rank fixed by ``seed`` and the row's content."""
+    """A pseudo-random rank fixed by ``seed`` and the values of ``cols``.
+
+    With the number of each copy among ``cols``, equal rows get ranks of their own.
+    """
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
 
 
@@ -65,10 +69,11 @@ def split_exact(
     sorting every row, the rows are counted per bucket of the hash's top 16
     bits (at most 65,536 counts, a bounded list), which locates the one
     bucket holding the cut; only that bucket's rows (about n / 65,536) are
-    given positions.  Rows are therefore the same as a full sort would pick,
-    exact copies being interchangeable.
+    given positions.  Rows are therefore the same as a full sort would pick.
+    Repeated rows are drawn independently of each other.
     """
-    keyed = encoded.select(*ENCODED_COLS, seeded_order(ENCODED_COLS, seed).alias("_key"))
+    numbered = number_copies(encoded.select(*ENCODED_COLS))
+    keyed = numbered.select(*ENCODED_COLS, seeded_order([*ENCODED_COLS, "_copy"], seed).alias("_key"))
     keyed = keyed.withColumn("_b", F.shiftright(F.col("_key"), 64 - _CUT_BUCKET_BITS))
     counts = sorted(tuple(r) for r in keyed.groupBy("_b").agg(F.count(F.lit(1))).collect())
     n = sum(c for _, c in counts)
@@ -114,7 +119,8 @@ def training_splits(
 def shuffled_positions(rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """Rows with ``row_idx``: a seeded uniformly random permutation of 0..n-1."""
     cols = ["servreqid", "text", "id", "label"]
-    placed = with_positions(rows.select(*cols), [seeded_order(cols, seed)], position_col="row_idx")
+    numbered = number_copies(rows.select(*cols))
+    placed = with_positions(numbered, [seeded_order([*cols, "_copy"], seed)], position_col="row_idx")
     return placed.select(*cols, F.col("row_idx").cast("bigint").alias("row_idx"))
 
 

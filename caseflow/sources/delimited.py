@@ -19,6 +19,9 @@ WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Six decimals: timestamps keep their microseconds.
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
     "encoding": "UTF-8",
     "lineSep": "\n",
 }
@@ -30,6 +33,9 @@ READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Six decimals: timestamps keep their microseconds.
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
     "encoding": "UTF-8",
     "mode": "FAILFAST",
 }
@@ -89,6 +95,3 @@ def scan_csv(spark: SparkSession, paths: str | list[str], schema: StructType | N
 def export_delimited(df: DataFrame, path: str, sep: str = "|", single_file: bool = False) -> None:
     """A delimited export for database loading (pipe by default), header, no index column."""
     write_delimited(df, path, sep=sep, single_file=single_file)
-
-
-write_csv = write_delimited

@@ -1,8 +1,9 @@
 """Named snapshots in the session catalog.
 
-A snapshot is a managed Parquet table that a job overwrites on every run, so
-reruns replace rather than fail or append.  The returned DataFrame reads the
-stored table, which also cuts the lineage of what came before.
+A snapshot is a Parquet table that a job replaces on every run.  Each run writes
+a folder of its own and points the table at it, so a folder left by a session
+whose catalog is gone does no harm.  The returned DataFrame reads the stored table,
+which also cuts the lineage of what came before.
 """
 
 from __future__ import annotations
@@ -12,10 +13,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from caseflow.config import run_folder
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+
+def materialize(df: DataFrame, name: str, partition_by: Iterable[str] = ()) -> DataFrame:
     """Store ``df`` as table ``name``, replacing an earlier version."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    path = run_folder(df.sparkSession, f"tables/{name}")
+    df.write.mode("overwrite").format("parquet").option("path", path).partitionBy(*partition_by).saveAsTable(name)
     return df.sparkSession.table(name)
 
 
@@ -37,7 +41,8 @@ def load_typed_table(df: DataFrame, name: str, schema: StructType) -> DataFrame:
     copy of the rows.
     """
     spark = df.sparkSession
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet")
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{run_folder(spark, f'tables/{name}')}'")
     table_schema = spark.table(name).schema
     projected = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in table_schema.fields])
     projected.write.mode("overwrite").insertInto(name)

@@ -56,8 +56,3 @@ class Tables:
     @property
     def scoring_log(self) -> DataFrame:
         return self.read("scoring_log")
-
-
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    """A stored table or view of the session catalog."""
-    return spark.table(name)

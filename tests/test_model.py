@@ -48,3 +48,12 @@ def test_codes_absent_from_training_stay_in_output_space(spark):
     assert [r.predicted_label for r in got] == [9, 2]
     assert [r.predicted_id for r in got] == ["class 9", "class 2"]
     assert {r.width for r in got} == {16}
+
+
+def test_every_word_of_a_long_text_counts(spark):
+    filler = "street corner " * 400
+    rows = [(filler + "raccoon", 0)] * 10 + [(filler + "tent", 1)] * 10
+    codes = spark.createDataFrame([(0, "animal"), (1, "camp")], "code int, category string")
+    model = train_classifier(spark.createDataFrame(rows, "text string, label int"), codes)
+    scored = model.score(spark.createDataFrame([(filler + "raccoon",), (filler + "tent",)], "text string"))
+    assert [r.predicted_id for r in scored.select("predicted_id").collect()] == ["animal", "camp"]

@@ -79,12 +79,14 @@ def test_block_manifest_for_the_large_run(spark):
 
 
 def test_split_picks_the_smallest_seeded_hashes(spark):
+    from caseflow.operators.copies import number_copies
     from caseflow.plans.training_data import ENCODED_COLS, seeded_order
 
     rows = [(str(i % 50), f"text {i % 70}", "o", "x", i % 3) for i in range(400)]
     df = spark.createDataFrame(rows, "servreqid string, text string, origid string, id string, label int")
     split = split_exact(df, 0.8, 42)
-    keyed = df.select(*ENCODED_COLS, seeded_order(ENCODED_COLS, 42).alias("k")).collect()
+    numbered = number_copies(df.select(*ENCODED_COLS))
+    keyed = numbered.select(*ENCODED_COLS, seeded_order([*ENCODED_COLS, "_copy"], 42).alias("k")).collect()
     keyed.sort(key=lambda r: r.k)
     k = round(0.8 * len(rows))
     want = sorted(tuple(r)[:5] for r in keyed[:k])

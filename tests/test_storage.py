@@ -11,7 +11,7 @@ from caseflow import schemas
 from caseflow.plans.scoring import STORED_BLOCK, ScoringRun
 from caseflow.sources.blocks import BlockStore
 from caseflow.sources.delimited import read_delimited, write_delimited
-from caseflow.sources.snapshots import load_typed_table
+from caseflow.sources.snapshots import load_typed_table, materialize
 
 AWKWARD = [
     "  edge spaces  ",
@@ -104,3 +104,21 @@ def test_typed_load_binds_by_name_and_replaces(spark):
     rows = table.collect()
     assert table.columns == schemas.RECLASS_RESULTS.fieldNames()
     assert [tuple(r) for r in rows] == [("1", "x", "a", 3, 4, "n")]
+
+
+def test_table_is_stored_over_a_folder_left_by_another_session(spark):
+    first = materialize(spark.range(3).toDF("n"), "left_over_test")
+    assert first.count() == 3
+    # A session that has lost its catalog finds the old folder but no table.
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    spark.range(1).write.parquet(f"{warehouse}/left_over_test")
+    spark.sql("DROP TABLE left_over_test")
+    assert materialize(spark.range(5).toDF("n"), "left_over_test").count() == 5
+    assert materialize(spark.range(6).toDF("n"), "left_over_test").count() == 6
+
+
+def test_delimited_files_keep_microseconds(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/times"
+    df = spark.sql("SELECT timestamp_ntz'2022-01-01 10:00:00.123456' AS at UNION ALL SELECT timestamp_ntz'2022-01-01 10:00:00'")
+    write_delimited(df, path)
+    assert sorted(map(tuple, read_delimited(spark, path, df.schema).collect())) == sorted(map(tuple, df.collect()))
