@@ -26,7 +26,8 @@ def line_chunks(text: str, window: int = WINDOW, mean: int = MEAN_LINES) -> Iter
 
     A chunk ends after a line if the hash over the ``window`` lines up to it
     falls into one of ``mean`` classes.  So boundaries depend on nearby
-    lines only.
+    lines only.  No line is left alone, unless it is the whole text, so
+    that a copy of a text is repeated as a whole.
     """
     lines = text.split("\n")
     hashes = [xxhash.xxh64_intdigest(line) for line in lines]
@@ -36,7 +37,8 @@ def line_chunks(text: str, window: int = WINDOW, mean: int = MEAN_LINES) -> Iter
         rolling = rolling * 3 + h
         if i >= window:
             rolling -= hashes[i - window] * 3**window
-        if (rolling * 0x9E3779B97F4A7C15 >> 40) % mean == 0 or i == len(lines) - 1:
+        whole = i > start and len(lines) - i != 2
+        if i == len(lines) - 1 or (whole and (rolling * 0x9E3779B97F4A7C15 >> 40) % mean == 0):
             yield start, lines[start : i + 1]
             start = i + 1
 
