@@ -74,9 +74,9 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
     repeated = stored(digests.select("digest"))
     found = stored(chunk_table(docs, with_text=True).join(small_side(repeated), "digest", "left_semi"))
     place = F.struct("doc_id", "first_line")
-    first = found.groupBy("digest", "chunk").agg(F.min(place).alias("first")).withColumnsRenamed({"digest": "d", "chunk": "c"})
+    first = found.groupBy(F.col("digest").alias("d"), F.col("chunk").alias("c")).agg(F.min(place).alias("first"))
     same = (F.col("digest") == F.col("d")) & (F.col("chunk") == F.col("c"))
-    return found.join(first, same).where(place > F.col("first")).select("doc_id", "first_line", "n_lines")
+    return found.join(stored(first), same).where(place > F.col("first")).select("doc_id", "first_line", "n_lines")
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
