@@ -32,6 +32,7 @@ from caseflow.plans import (
     scoring,
     subwords,
     training_data,
+    workload,
 )
 from caseflow.sources.delimited import read_delimited, write_delimited, write_text_lines
 from caseflow.sources.snapshots import materialize, row_counts
@@ -656,3 +657,13 @@ def late_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows loaded more than a week after their event, per table and month."""
     t = Tables(spark, folder)
     return latency.late_loaded_rows(t.service_requests, t.activities)
+
+
+def reopened_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests reopened after being closed, per month and type."""
+    return workload.reopened_requests(Tables(spark, folder).service_requests)
+
+
+def weekly_activity_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Activities started per week and type, with the share still unfinished."""
+    return workload.weekly_activity_load(Tables(spark, folder).activities)
