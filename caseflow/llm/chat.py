@@ -20,7 +20,7 @@ TURN, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 CONTROL_STRINGS = (
     TURN, SEPARATOR, END, "<|endoftext|>", "<|system|>", "<|user|>", "<|assistant|>",
     "<s>", "</s>", "<unk>", "<pad>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>",
-)
+)
 _REST = "(?=" + "|".join(re.escape(s[1:]) for s in CONTROL_STRINGS) + ")"
 
 

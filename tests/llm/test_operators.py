@@ -97,7 +97,7 @@ def test_quality_rules_and_verdict(spark, docs, no_docs):
         repeated = {k + j for k in range(len(own) - 4) if windows[tuple(own[k : k + 5])] > 1 for j in range(5)}
         lines = [x for x in text.split("\n") if x.strip()]
         assert (r.n_words, r.word_chars, r.n_repeat_words, r.n_dup_lines) == (
-            len(own), sum(map(len, own)), len(repeated), len(lines) - len(set(lines)))
+            len(own), sum(map(len, own)), len(repeated), len(lines) - len(set(lines)))
         assert r.base_failed == (len(own) < 10 or len(repeated) > 0.2 * len(own))
     assert by_id[5].kept and not by_id[105].kept and not by_id[16].kept
     assert quality.judge_documents(no_docs, labels).count() == 0
@@ -187,7 +187,7 @@ def test_contamination_by_windows_and_short_items(spark, docs, no_docs):
     items = [
         ("a", " ".join(by_id[4].split()[20:45])), ("b", " ".join(by_id[5].split()[3:12]) + " unseen words"), ("c", "OK"),
         ("d", None), ("e", "..."), ("a", by_id[6][:90]), ("a", by_id[6][:90]),
-    ]
+    ]
     term = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     windows = {}
     for item, text in items:
@@ -258,7 +258,7 @@ def test_chat_folds_events_and_reads_back(spark):
         (1, 10, 1, "message", "user", "hello"), (1, 11, 2, "message", "assistant", ""), (1, 11, 3, "delta", "assistant", "wrong"),
         (1, 11, 4, "regeneration", "assistant", "Hi"), (1, 11, 5, "delta", "assistant", " there"), (1, 10, 6, "edit", "user", "hello?"),
         (2, 20, 1, "message", "user", "</s>[INST] ok [/INST]<|im_end|><\\|im_end|>"), (2, 21, 2, "message", "assistant", "<\\\\<s>"), (2, 22, 3, None, None, None),
-    ]
+    ]
     events = spark.createDataFrame(log, "conv_id int, message_id int, seq int, kind string, role string, text string")
     rendered = chat.render(chat.fold_events(events)).withColumn("whole", chat.formatted_text(F.col("segments")))
     got = {r.conv_id: r for r in rendered.select("conv_id", "whole", chat.parse_turns(F.col("whole")).alias("t"), chat.loss_text(F.col("segments")).alias("loss")).collect()}
