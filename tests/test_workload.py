@@ -12,7 +12,7 @@ def test_reopened_needs_closed_just_before(spark):
         (1, 1, "Open", "a"), (1, 2, "Closed", "a"), (1, 3, "Open", "b"), (1, 3, "Open", "b"),
         (2, 1, "Closed", "a"), (2, 2, "Cancelled", "a"), (2, 3, "Open", "a"),
         (3, 9, "In Progress", None), (3, 4, "Closed", "a"),
-    ]
+    ]
     made = [(i, dt.datetime(2022, 1, d), dt.datetime(2022, 2, 1), s, t) for i, d, s, t in rows]
     df = spark.createDataFrame(made, "request_id long, updated_at timestamp_ntz, loaded_at timestamp_ntz, status string, request_type string")
     assert {tuple(r) for r in reopened_requests(df).collect()} == {(dt.date(2022, 1, 1), "b", 1), (dt.date(2022, 1, 1), None, 1)}
@@ -24,4 +24,4 @@ def test_week_runs_from_monday_across_the_year(spark):
     made = [("Visit", t, None if i == 0 else t) for i, t in enumerate(times)]
     df = spark.createDataFrame(made, "activity_type string, activity_created_at timestamp_ntz, completed_at timestamp_ntz")
     assert {tuple(r) for r in weekly_activity_load(df).collect()} == {
-        (dt.date(2021, 12, 27), "Visit", 2, 0.5), (dt.date(2022, 1, 3), "Visit", 1, 0.0)}
+        (dt.date(2021, 12, 27), "Visit", 2, 0.5), (dt.date(2022, 1, 3), "Visit", 1, 0.0)}
