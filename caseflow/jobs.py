@@ -31,11 +31,12 @@ from caseflow.plans import (
     run_logs,
     scoring,
     subwords,
+    topics,
     training_data,
     workload,
 )
 from caseflow.sources.delimited import read_delimited, write_delimited, write_text_lines
-from caseflow.sources.snapshots import materialize, row_counts
+from caseflow.sources.snapshots import drop_tables, materialize, row_counts, working_table
 from caseflow.sources.tables import Tables
 
 log = logging.getLogger("caseflow")
@@ -145,6 +146,26 @@ def _export(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
     return rows
 
 
+def rebuild_text_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop the text tables, rebuild them from the current exports, and drop the working tables again.
+
+    Returns each table built with its rows and whether it was kept.
+    """
+    t = Tables(spark, folder)
+    working = ["flex_analysis", "flex_question_count"]
+    kept = ["alldetail_text", "post_encamp_value_reqs", "pre_encamp_value_reqs"]
+    drop_tables(spark, [*working, *kept])
+    current = current_versions(t.service_requests)
+    with working_table(corpus.request_questions(current, t.request_answers), working[0]) as questions:
+        with working_table(corpus.question_count_by_type(questions), working[1]) as counts:
+            text = materialize(_corpus(t), kept[0])
+            post = materialize(corpus.post_period(text), kept[1])
+            pre = materialize(corpus.pre_period(text), kept[2])
+            built = dict(zip([*working, *kept], [questions, counts, text, post, pre]))
+            rows = [(name, n, name in kept) for name, n in row_counts(built).collect()]
+    return spark.createDataFrame(rows, "table_name string, n_rows bigint, kept boolean")
+
+
 def post_period_export(spark: SparkSession, folder: str) -> DataFrame:
     """Post-cutover corpus rows, written as a delimited file with a header."""
     return _export(spark, corpus.post_period(_corpus(Tables(spark, folder))), "post_period_export")
@@ -667,3 +688,28 @@ def reopened_requests(spark: SparkSession, folder: str) -> DataFrame:
 def weekly_activity_load(spark: SparkSession, folder: str) -> DataFrame:
     """Activities started per week and type, with the share still unfinished."""
     return workload.weekly_activity_load(Tables(spark, folder).activities)
+
+
+def activity_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which activity types follow each other, how often and after how many hours."""
+    t = Tables(spark, folder)
+    return workload.activity_transitions(t.service_requests, t.activities)
+
+
+def monthly_request_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests opened, resolved and still open per type and month."""
+    t = Tables(spark, folder)
+    return workload.monthly_request_backlog(current_versions(t.service_requests, resolution.REQUEST_COLS), t.activities)
+
+
+def request_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request version with its validity period, stored as table ``request_history``."""
+    return materialize(workload.request_version_history(Tables(spark, folder).service_requests), "request_history")
+
+
+def discover_report_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """Earlier requests sorted into topics by wording; each topic's words and types go to table ``report_topics``."""
+    current = current_versions(Tables(spark, folder).service_requests)
+    sorted_requests, summary = topics.discover_topics(current)
+    materialize(summary, "report_topics")
+    return sorted_requests

@@ -102,6 +102,19 @@ def question_coverage(
     )
 
 
+def request_questions(current: DataFrame, answers: DataFrame) -> DataFrame:
+    """One row per current request and form question it answered."""
+    return answers.join(current.select("request_id", "request_type"), "request_id").select(
+        "request_id", "request_type", "question", "answer"
+    )
+
+
+def question_count_by_type(questions: DataFrame, question: str = INQUIRY_QUESTION) -> DataFrame:
+    """Per type with answers to ``question``: how many."""
+    asked = questions.where(F.col("question") == F.lit(question))
+    return asked.groupBy("request_type").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def category_date_range(current: DataFrame, suffix: str = TARGET_SUFFIX) -> DataFrame:
     """Earliest and latest creation of types ending in ``suffix``; one row, nulls if none match."""
     matching = current.where(F.col("request_type").endswith(F.lit(suffix)))

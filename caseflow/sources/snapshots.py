@@ -8,7 +8,8 @@ which also cuts the lineage of what came before.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,13 +17,29 @@ from pyspark.sql.types import StructType
 from caseflow.config import run_folder
 
 
-def materialize(df: DataFrame, name: str, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Store ``df`` as table ``name``, replacing an earlier version."""
-    path = run_folder(df.sparkSession, f"tables/{name}")
+def materialize(df: DataFrame, name: str, partition_by: Iterable[str] = (), path: str | None = None) -> DataFrame:
+    """Store ``df`` as table ``name``, replacing an earlier version.
+
+    ``path`` may name the new folder to hold it.
+    """
+    path = path or run_folder(df.sparkSession, f"tables/{name}")
     df.write.mode("overwrite").format("parquet").option("path", path).partitionBy(*partition_by).saveAsTable(name)
     return df.sparkSession.table(name)
 
 
+@contextmanager
+def working_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Store ``df`` as table ``name`` while the block runs; then drop the table and its files."""
+    spark = df.sparkSession
+    path = run_folder(spark, f"tables/{name}")
+    try:
+        yield materialize(df, name, path=path)
+    finally:
+        drop_tables(spark, [name])
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def drop_tables(spark: SparkSession, names: Iterable[str]) -> None:
     """Drop the named tables if they exist."""
     for name in names:
