@@ -331,18 +331,19 @@ def rescore_blocks(
     """Rerun the named blocks of a stored run (its last block when None) and read the store back.
 
     ``root`` names an existing run's folder; without it a full run is stored first.
+    The joined rows are set aside by block once, so a rerun reads its blocks only.
     Only the named blocks' folders are replaced, and each gets a run-log row.
     """
     t = Tables(spark, folder)
     run = scoring.ScoringRun(spark, root or run_folder(spark, "rescore_blocks"))
-    scored = _backfilled(t)
+    scored = run.store.set_aside(_backfilled(t).select(*scoring.BACKFILL_COLS))
     if root is None:
-        run.write_blocks(scored)
+        run.write_blocks(scored, by_block=True)
     if block_ids is None:
         last = scored.agg(F.max("block_id")).first()[0]
         block_ids = [] if last is None else [last]
     if block_ids:
-        run.write_blocks(scored, block_ids)
+        run.write_blocks(scored, block_ids, by_block=True)
     return run.stored_rows()
 
 
@@ -357,12 +358,8 @@ def resume_block_scoring(
     """
     t = Tables(spark, folder)
     run = scoring.ScoringRun(spark, root or run_folder(spark, "resume_block_scoring"))
-    scored = _backfilled(t).select(*scoring.BACKFILL_COLS)
-    blocks = scoring.block_ids_of(scored)
-    run.store.resume(scored, blocks, max_blocks=max_blocks)
-    if max_blocks is None:
-        while run.store.resume(scored, blocks):
-            pass
+    scored = run.store.set_aside(_backfilled(t).select(*scoring.BACKFILL_COLS))
+    run.store.resume(scored, scoring.block_ids_of(scored), max_blocks=max_blocks, by_block=True)
     return run.stored_rows()
 
 
@@ -549,10 +546,10 @@ def _learned_run(spark: SparkSession, folder: str, job: str) -> tuple[scoring.Sc
     model = _trained(data)
     model.save(f"{root}/model")
     placed, ranges = scoring.assign_blocks(data.unlabelled)
-    scored = scoring.score_rows(model, placed.drop("row_idx"))
     # Tables of their own: the supplied scores' results stay as they are.
     run = scoring.ScoringRun(spark, root, "learned_results", "learned_final_types")
-    run.run(scored, ranges)
+    scored = scoring.score_rows(model, run.store.set_aside(placed.drop("row_idx")))
+    run.run(scored, ranges, by_block=True)
     return run, scored
 
 

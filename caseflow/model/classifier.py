@@ -12,6 +12,7 @@ includes the text settings) and its code dictionary (``dictionary/``).
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.config import checkpoint_root
 from caseflow.operators.labels import bounded_broadcast
 from caseflow.plans.training_data import WORD_PATTERN
 
@@ -108,10 +110,27 @@ def train_classifier(
     label_col: str = "label",
 ) -> TextClassifier:
     """Fit the pipeline on ``train`` (text and integer code) for every code of ``dictionary``."""
+    return next(train_classifiers(train, dictionary, [params.max_iter], params, text_col, label_col))
+
+
+def train_classifiers(
+    train: DataFrame,
+    dictionary: DataFrame,
+    iterations: Sequence[int],
+    params: TextModelParams = TextModelParams(),
+    text_col: str = "text",
+    label_col: str = "label",
+) -> Iterator[TextClassifier]:
+    """One classifier per number of optimizer ``iterations``; all share features computed once."""
     width = dictionary_width(dictionary)
     data = with_label_metadata(train.select(F.col(text_col).alias("text"), F.col(label_col)), width, label_col)
-    model = build_pipeline(params, "text", label_col).fit(data)
-    return TextClassifier(model, dictionary.select("code", "category"))
+    *text_stages, regression = build_pipeline(params, "text", label_col).getStages()
+    features = Pipeline(stages=text_stages).fit(data)
+    checkpoint_root(train.sparkSession)
+    vectors = features.transform(data).select("features", label_col).checkpoint(eager=True)
+    for steps in iterations:
+        fitted = regression.copy({regression.maxIter: steps}).fit(vectors)
+        yield TextClassifier(PipelineModel([*features.stages, fitted]), dictionary.select("code", "category"))
 
 
 def evaluate(scored: DataFrame, label_col: str = "label") -> DataFrame:

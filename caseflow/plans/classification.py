@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.config import TARGET_CATEGORY
-from caseflow.model.classifier import TextClassifier, TextModelParams, evaluate, train_classifier
+from caseflow.model.classifier import TextClassifier, TextModelParams, evaluate, train_classifiers
 
 # Sentences for a quick look at a trained model, one per well-known category.
 EXAMPLE_TEXTS = [
@@ -57,8 +55,8 @@ def epoch_selection(
     spark = train.sparkSession
     rows = []
     models = []
-    for epoch in range(1, epochs + 1):
-        model = train_classifier(train, dictionary, replace(params, max_iter=epoch * iterations_per_epoch))
+    steps = [epoch * iterations_per_epoch for epoch in range(1, epochs + 1)]
+    for epoch, model in enumerate(train_classifiers(train, dictionary, steps, params), start=1):
         metrics = evaluate(model.score(test.select("text", "label"))).first()
         rows.append((epoch, float(metrics["eval_loss"]), float(metrics["accuracy"])))
         models.append(model)

@@ -66,10 +66,11 @@ def ordered_activities(
 
     Requests with more than ``hot_rows`` activities are numbered by several
     tasks (see :func:`caseflow.operators.positions.number_within_groups`).
+    Numbers come before the join, which then needs no shuffle of its own for
+    ordinary requests and may be split for very large ones.
     """
-    joined = join_activities(current, activities)
     numbered = number_within_groups(
-        joined,
+        activities.select("request_id", *ACTIVITY_COLS),
         ["request_id"],
         activity_ascending_order(),
         number_col="activity_order",
@@ -78,7 +79,7 @@ def ordered_activities(
         # Counting activities per request needs no join and reads one column.
         size_source=activities.select("request_id"),
     )
-    return numbered.select(
+    return numbered.join(current.select(*REQUEST_COLS), "request_id").select(
         *REQUEST_COLS,
         *ACTIVITY_COLS,
         F.col("activity_order").cast("bigint").alias("activity_order"),
@@ -141,11 +142,17 @@ def resolution_time_report(
     current = current_versions(requests, REQUEST_COLS)
     if snapshot_prefix is None:
         return avg_duration_by_type(_hours(current, activities))
-    elapsed = request_elapsed_hours(current, activities)
-    if snapshot_prefix is not None:
-        materialize(ordered_activities(current, activities), f"{snapshot_prefix}activity_order")
-        elapsed = materialize(elapsed, f"{snapshot_prefix}elapsed_time")
-    return avg_duration_by_type(elapsed)
+    ordered = materialize(ordered_activities(current, activities), f"{snapshot_prefix}activity_order")
+    last = ordered.where(F.col("activity_order") == F.col("max_activity_number"))
+    elapsed = last.select(
+        *REQUEST_COLS,
+        "activity_id",
+        "activity_type",
+        "outcome",
+        "completed_at",
+        duration_hours("created_at", "completed_at").alias("duration_hours"),
+    )
+    return avg_duration_by_type(materialize(elapsed, f"{snapshot_prefix}elapsed_time"))
 
 
 def requests_without_activities(current: DataFrame, activities: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ Reruns of single blocks and block-by-block resumption use the same store.
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from caseflow.config import BLOCK_SIZE, SPLIT_SEED, TARGET_CATEGORY
+from caseflow.config import BLOCK_SIZE, SPLIT_SEED, TARGET_CATEGORY, output_root
 from caseflow.model.classifier import TextClassifier
 from caseflow.operators.copies import number_copies
 from caseflow.operators.positions import with_positions
@@ -59,6 +60,11 @@ def score_rows(model: TextClassifier, rows: DataFrame, target: str = TARGET_CATE
     ).withColumn("final_type", backfill.override_category(target))
 
 
+def run_log_path(spark: SparkSession) -> str:
+    """Parquet folder with the log rows of all runs, partitioned by ``run``."""
+    return f"{output_root(spark)}/run_log"
+
+
 @dataclass
 class ScoringRun:
     """Where one scoring run keeps its blocks, export and tables."""
@@ -74,7 +80,9 @@ class ScoringRun:
 
     @property
     def store(self) -> BlockStore:
-        return BlockStore(self.spark, self.root)
+        # Every run has its own part of one lasting log.
+        run = re.sub(r"[^A-Za-z0-9.-]+", "_", self.root)
+        return BlockStore(self.spark, self.root, log_path=f"{run_log_path(self.spark)}/run={run}")
 
     @property
     def export_path(self) -> str:
@@ -84,9 +92,11 @@ class ScoringRun:
     def preview_path(self) -> str:
         return f"{self.root}/consolidated_preview/{self._token}"
 
-    def write_blocks(self, scored: DataFrame, block_ids=None, ranges: DataFrame | None = None) -> DataFrame:
+    def write_blocks(
+        self, scored: DataFrame, block_ids=None, ranges: DataFrame | None = None, by_block: bool = False
+    ) -> DataFrame:
         """Store the given blocks (all when None); returns their run-log rows."""
-        return self.store.write(scored.select(*BACKFILL_COLS), block_ids, ranges)
+        return self.store.write(scored.select(*BACKFILL_COLS), block_ids, ranges, by_block)
 
     def stored_rows(self) -> DataFrame:
         """Every stored block row, read back by column name."""
@@ -110,9 +120,9 @@ class ScoringRun:
         final = backfill.final_request_types(self.spark.table(self.results_table), target)
         return materialize(final, self.final_table)
 
-    def run(self, scored: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+    def run(self, scored: DataFrame, ranges: DataFrame | None = None, by_block: bool = False) -> DataFrame:
         """Every step: blocks, run log, export, preview, results table, final types."""
-        self.write_blocks(scored, None, ranges)
+        self.write_blocks(scored, None, ranges, by_block)
         self.consolidate()
         self.load_results()
         self.finalize()

@@ -3,7 +3,8 @@
 Layout under the store's root:
 
 * ``blocks/block_id=<b>/`` - the block's rows as delimited files with a header
-* ``run_log/`` - Parquet, one row appended per block written
+* ``rows/block_id=<b>/`` - rows set aside by block, for runs that work block by block
+* ``run_log/`` - Parquet, one row appended per block written (or any other folder given)
 
 Writing a set of blocks is one Spark job with dynamic partition overwrite,
 so only those blocks' folders are replaced and the others are untouched.
@@ -11,92 +12,105 @@ The run log is appended only after the data commit, which makes it the
 progress journal: a block counts as finished when it has a log row and a
 folder.  A block interrupted mid-write has no log row and is redone, and
 the overwrite means it is never doubled.
+
+Each stored row carries the clock reading at which it was ready, so every
+block's own seconds are known although one job writes many blocks.
 """
 
 from __future__ import annotations
 
-import time
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from caseflow.schemas import RUN_LOG
 from caseflow.sources.delimited import READ_OPTIONS, WRITE_OPTIONS
 
+# Nanoseconds on the clock of the task that made a row.
+READY_NS = "ready_ns"
+
 
 class BlockStore:
     """Per-block delimited output plus its run log, rooted at ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, sep: str = ","):
+    def __init__(self, spark: SparkSession, root: str, sep: str = ",", log_path: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.sep = sep
+        self.log_path = log_path or f"{self.root}/run_log"
 
     @property
     def blocks_path(self) -> str:
         return f"{self.root}/blocks"
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/run_log"
-
     def block_path(self, block_id: int) -> str:
         return f"{self.blocks_path}/block_id={int(block_id)}"
 
     # -- writing ---------------------------------------------------------------------
 
+    def set_aside(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` by block, one file a block, and read them back; a restart finds them there.
+
+        Filtering the result on ``block_id`` reads that block alone.
+        """
+        path = f"{self.root}/rows"
+        if not self._exists(f"{path}/_SUCCESS"):
+            rows.repartition("block_id").write.mode("overwrite").partitionBy("block_id").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def write(
         self,
         scored: DataFrame,
         block_ids: Iterable[int] | None = None,
         ranges: DataFrame | None = None,
+        by_block: bool = False,
     ) -> DataFrame:
         """Write the named blocks (all blocks if None) and append one log row per block.
 
         ``scored`` carries a ``block_id`` column.  ``ranges`` may give each
         block's ``start_row`` and ``end_row``; without it they are logged as
-        null.  Blocks written by one job share its wall-clock seconds.
-        Returns the appended log rows.
+        null.  ``by_block`` says that each task of ``scored`` makes whole blocks
+        one after another, as after :meth:`set_aside`; other rows are brought
+        together by block first.  A block's seconds run from its first row to its
+        last.  Returns the appended log rows.
         """
         ids = None if block_ids is None else sorted({int(b) for b in block_ids})
         rows = scored if ids is None else scored.where(F.col("block_id").isin(ids))
-        started = time.perf_counter()
-        # Each block is written by exactly one task, so a block is one file set
-        # rather than a fragment from every task.
+        if not by_block:
+            # One task per block: a block is one file, not a fragment from every task.
+            rows = rows.repartition("block_id").sortWithinPartitions("block_id")
+        clock = F.reflect(F.lit("java.lang.System"), F.lit("nanoTime")).cast("bigint")
+        rows = rows.withColumn(READY_NS, clock)
         (
-            rows.repartition("block_id")
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .options(**WRITE_OPTIONS)
             .option("sep", self.sep)
             .partitionBy("block_id")
             .csv(self.blocks_path)
         )
-        elapsed = max(time.perf_counter() - started, 1e-6)
-        return self._append_log(ids, elapsed, ranges)
-
-    def _append_log(self, ids: list[int] | None, elapsed: float, ranges: DataFrame | None) -> DataFrame:
+        return self._append_log([c for c in rows.columns if c != "block_id"], ids, ranges)
+
+    def _append_log(self, columns: list[str], ids: list[int] | None, ranges: DataFrame | None) -> DataFrame:
+        ready = StructType([StructField(READY_NS, LongType())])
+        written = self._read_folders(ready, ids, columns)
+        seconds = (F.max(READY_NS) - F.min(READY_NS)) / F.lit(1e9)
+        counts = written.groupBy("block_id").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.greatest(seconds, F.lit(1e-6)).alias("elapsed_s")
+        )
         if ranges is not None:
-            # Position ranges give each block's row count without rereading it.
-            counts = ranges.select(
-                "block_id", "start_row", "end_row", (F.col("end_row") - F.col("start_row")).alias("n_rows")
-            )
-            if ids is not None:
-                counts = counts.where(F.col("block_id").isin(ids))
+            counts = counts.join(ranges.select("block_id", "start_row", "end_row"), "block_id", "left")
         else:
-            written = self.read_blocks_raw()
-            if ids is not None:
-                written = written.where(F.col("block_id").isin(ids))
-            counts = written.groupBy("block_id").agg(F.count(F.lit(1)).alias("n_rows"))
             counts = counts.withColumn("start_row", F.lit(None)).withColumn("end_row", F.lit(None))
         log_rows = counts.select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RUN_LOG.fields if f.name != "elapsed_s"],
-            F.lit(float(elapsed)).alias("elapsed_s"),
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RUN_LOG.fields],
+            F.lit(self.sep.join(columns)).alias("header"),
         )
         log_rows = log_rows.checkpoint(eager=True)
         log_rows.write.mode("append").parquet(self.log_path)
-        return log_rows
+        return log_rows.drop("header")
 
     # -- reading ---------------------------------------------------------------------
 
@@ -138,19 +152,31 @@ class BlockStore:
                 return tuple(c.strip('"') for c in line.lstrip("\ufeff").split(self.sep))
         return None
 
-    def _read_folders(self, schema) -> DataFrame:
-        """Every block folder, columns matched by name and cast to ``schema``, plus ``block_id``.
+    def _logged_headers(self) -> dict[int, tuple[str, ...]]:
+        """Column order of each block in the run log, but for blocks logged with several."""
+        if not self._exists(self.log_path):
+            return {}
+        log = self.spark.read.schema("block_id int, header string").parquet(self.log_path)
+        per_block = log.groupBy("block_id").agg(F.min("header").alias("header"), F.max("header").alias("other"))
+        return {r.block_id: tuple(r.header.split(self.sep)) for r in per_block.where("header = other").collect()}
 
-        Folders are grouped by their header line (read from one file each,
-        which is metadata work), and each group is one scan with the header's
-        own column order, so the plan has one scan per distinct header rather
-        than one per block.
-        """
-        from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+    def _read_folders(
+        self, schema: StructType, ids: list[int] | None = None, columns: list[str] | None = None
+    ) -> DataFrame:
+        """Block folders (all if ``ids`` is None), columns matched by name and cast to ``schema``, plus ``block_id``.
 
+        Folders are grouped by their column order, and each group is one scan, so
+        the plan has one scan per distinct order rather than one per block.  The
+        order is that of ``columns`` or the run log's; only blocks that neither
+        knows, such as those of another tool, have a file opened for its header.
+        """
+        known = {} if columns else self._logged_headers()
+        wanted = None if ids is None else set(ids)
         groups: dict[tuple[str, ...], list[str]] = {}
-        for _, folder in self.block_folders():
-            header = self._header_of(folder)
+        for block_id, folder in self.block_folders():
+            if wanted is not None and block_id not in wanted:
+                continue
+            header = tuple(columns) if columns else known.get(block_id) or self._header_of(folder)
             if header is not None:
                 groups.setdefault(header, []).append(folder)
         if not groups:
@@ -181,12 +207,6 @@ class BlockStore:
             out = out.unionByName(part)
         return out
 
-    def read_blocks_raw(self) -> DataFrame:
-        """All stored rows as ``block_id`` only (for counting)."""
-        from pyspark.sql.types import StringType, StructField, StructType
-
-        return self._read_folders(StructType([StructField("servreqid", StringType())])).select("block_id")
-
     def read_blocks(self, schema) -> DataFrame:
         """All stored rows, columns matched by name and cast to ``schema``, with ``block_id``."""
         return self._read_folders(schema)
@@ -210,17 +230,19 @@ class BlockStore:
         all_blocks: Iterable[int],
         ranges: DataFrame | None = None,
         max_blocks: int | None = None,
+        by_block: bool = False,
     ) -> list[int]:
         """Write unfinished blocks one at a time in block order; return the blocks written.
 
         ``max_blocks`` stops after that many blocks, as a scheduler's time
         limit would; calling again continues from the first unfinished block.
+        Give the result of :meth:`set_aside`, so that a step reads its own block only.
         """
         done = self.finished_blocks()
         written = []
         for b in sorted(set(all_blocks) - done):
             if max_blocks is not None and len(written) >= max_blocks:
                 break
-            self.write(scored, [b], ranges)
+            self.write(scored, [b], ranges, by_block)
             written.append(b)
         return written

@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from caseflow import schemas
-from caseflow.plans.scoring import STORED_BLOCK, ScoringRun
+from caseflow.plans.scoring import STORED_BLOCK, ScoringRun, run_log_path
 from caseflow.sources.blocks import BlockStore
 from caseflow.sources.delimited import read_delimited, write_delimited
 from caseflow.sources.snapshots import load_typed_table, materialize
@@ -66,6 +66,23 @@ def test_rerun_replaces_only_named_blocks(spark):
     assert all(r.n_rows == 4 and r.elapsed_s > 0 for r in log)
 
 
+def test_each_block_has_its_own_seconds_in_one_lasting_log(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run = ScoringRun(spark, root)
+    rows = run.store.set_aside(_scored(spark, n_blocks=4, per_block=50))
+    run.write_blocks(rows, by_block=True)
+    first = {tuple(r) for r in run.store.read_log().collect()}
+    assert len({r[-1] for r in first}) == len(first) == 4
+    run.write_blocks(rows, [2], by_block=True)
+    log = {tuple(r) for r in run.store.read_log().collect()}
+    assert first < log and [r[0] for r in log - first] == [2]
+    # Another run adds to the log of all runs and leaves this one's rows alone.
+    ScoringRun(spark, f"{root}/other").write_blocks(rows, [0], by_block=True)
+    everything = spark.read.parquet(run_log_path(spark)).where(F.col("run").contains(os.path.basename(root)))
+    assert everything.groupBy("run").count().count() == 2
+    assert {tuple(r) for r in run.store.read_log().collect()} == log
+
+
 def test_resume_after_stop_and_interrupted_block(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     run = ScoringRun(spark, root)
