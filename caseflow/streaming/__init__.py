@@ -1,8 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as rows arrive.
 
-Each job is a ``foreachBatch`` sink over file streams: every micro-batch is
-merged into key-bucketed Parquet tables (:mod:`caseflow.streaming.keyed_table`)
-with idempotent upserts, and the stream's checkpoint records which input
-files are done.  A restart resumes from the checkpoint; a micro-batch that
-was interrupted is replayed, and replaying it changes nothing twice.
+Every micro-batch appends its changes to Parquet tables
+(:mod:`caseflow.streaming.change_table`), and the stream's checkpoint records
+which input files are done.  A restart resumes from the checkpoint; a
+micro-batch that was interrupted is replayed, and replaying it changes nothing.
 """

@@ -1,115 +1,92 @@
-"""Streaming upserts: current requests, the text corpus, resolution time and new-request scoring.
+"""Streaming jobs: current requests, the text corpus, resolution time and new-request scoring.
 
 Late rows are never dropped: there is no watermark, because the result must
 equal the batch job on the whole tables, and a later request version wins by
 ``(updated_at, loaded_at)`` whenever it arrives.
+
+Each ``start_*`` function starts the stream and returns its query; the
+function named after the result reads what has been stored so far.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import BooleanType, DecimalType, IntegerType, StringType, StructField, StructType
 
 from caseflow import schemas
-from caseflow.config import CUTOVER, INQUIRY_QUESTION, checkpoint_root
+from caseflow.config import CUTOVER, INQUIRY_QUESTION
 from caseflow.functions.text import is_nonblank
+from caseflow.functions.time import duration_hours
 from caseflow.model.classifier import TextClassifier
 from caseflow.operators.latest import current_versions
 from caseflow.plans import corpus, resolution
-from caseflow.streaming.keyed_table import KeyedTable
+from caseflow.streaming.change_table import ChangeTable
 
-# What the last-activity table keeps per request: ids, times, and the
-# activity columns the elapsed-time table reports.
-ACTIVITY_LAST = StructType(
-    [
-        schemas.ACTIVITIES[c]
-        for c in ["request_id", "activity_id", "completed_at", "activity_created_at", "activity_type", "outcome"]
-    ]
-)
+VERSION = ["updated_at", "loaded_at"]
+REQUEST_STATE = [*VERSION, "request_type", "created_at", "status"]
+ACTIVITY_STATE = ["activity_id", "completed_at", "activity_created_at", "activity_type", "outcome"]
 ELAPSED = StructType(
     [
-        StructField("request_id", LongType()),
-        StructField("request_type", StringType()),
-        StructField("created_at", schemas.SERVICE_REQUESTS["created_at"].dataType),
-        StructField("status", StringType()),
-        StructField("activity_id", LongType()),
-        StructField("activity_type", StringType()),
-        StructField("outcome", StringType()),
-        StructField("completed_at", schemas.SERVICE_REQUESTS["created_at"].dataType),
+        schemas.SERVICE_REQUESTS["request_id"],
+        *[schemas.SERVICE_REQUESTS[c] for c in REQUEST_STATE],
+        *[schemas.ACTIVITIES[c] for c in ACTIVITY_STATE],
         StructField("duration_hours", DecimalType(18, 4)),
     ]
 )
-STORED_ANSWERS = StructType(
+INQUIRY_ANSWERS = StructType([schemas.REQUEST_ANSWERS["request_id"], schemas.REQUEST_ANSWERS["answer"]])
+PREDICTIONS = StructType(
     [
-        StructField("request_id", LongType()),
-        StructField("answer", StringType()),
-        StructField("_batch", LongType()),
+        *[schemas.SERVICE_REQUESTS[c] for c in ("request_id", "request_type", *VERSION)],
+        StructField("qualifies", BooleanType()),
+        StructField("predicted_label", IntegerType()),
+        StructField("predicted_id", StringType()),
     ]
 )
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
-    checkpoint_root(stream.sparkSession)
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
+def _version() -> list[Column]:
+    return [F.col(c) for c in VERSION]
 
 
-def tagged_union(**streams: DataFrame) -> DataFrame:
-    """Union several streams into one, tagging each row with its stream's name in ``_kind``."""
-    tagged = [df.withColumn("_kind", F.lit(kind)) for kind, df in streams.items()]
-    out = tagged[0]
-    for df in tagged[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
+def _start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def _part(batch: DataFrame, kind: str, schema: StructType) -> DataFrame:
-    return batch.where(F.col("_kind") == F.lit(kind)).select(*schema.fieldNames())
+# --- current requests ---------------------------------------------------------------
 
 
-# --- current requests ---------------------------------------------------------------
+def _current_table(spark: SparkSession, root: str) -> ChangeTable:
+    return ChangeTable(spark, f"{root}/current_requests", schemas.SERVICE_REQUESTS, _version)
 
 
-def current_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, f"{root}/current_requests", schemas.SERVICE_REQUESTS, "request_id")
+def current_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of each request that has arrived."""
+    return _current_table(spark, root).read()
 
 
-def start_request_upsert(
-    requests: DataFrame, root: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
-) -> StreamingQuery:
-    """Upsert each micro-batch of request versions into ``<root>/current_requests``; newer versions win."""
-    table = current_table(requests.sparkSession, root)
+def start_request_upsert(requests: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Upsert arriving request versions into ``<root>/current_requests``; newer versions win."""
+    table = _current_table(requests.sparkSession, root)
+    table.create()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select(*schemas.SERVICE_REQUESTS.fieldNames()), current_versions)
+        table.append(current_versions(batch))
 
-    return _start(requests, handle, checkpoint, trigger, name)
+    return _start(requests.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
 # --- text corpus --------------------------------------------------------------------
 
 
-@dataclass
-class CorpusTables:
-    current: KeyedTable
-    answers: KeyedTable
-    corpus: KeyedTable
-
-    @staticmethod
-    def at(spark: SparkSession, root: str) -> CorpusTables:
-        return CorpusTables(
-            current_table(spark, root),
-            KeyedTable(spark, f"{root}/inquiry_answers", STORED_ANSWERS, "request_id"),
-            KeyedTable(spark, f"{root}/detail_text", schemas.DETAIL_TEXT_CORPUS, "request_id"),
-        )
+def detail_text(spark: SparkSession, root: str) -> DataFrame:
+    """The text corpus of everything that has arrived: a row per current request and answer."""
+    answers = spark.read.schema(INQUIRY_ANSWERS).parquet(f"{root}/inquiry_answers")
+    return corpus.attach_answers(current_requests(spark, root), answers)
 
 
 def start_corpus_append(
@@ -119,121 +96,82 @@ def start_corpus_append(
     checkpoint: str,
     question: str = INQUIRY_QUESTION,
     trigger: dict | None = None,
-    name: str | None = None,
-) -> StreamingQuery:
-    """Keep ``<root>/detail_text`` equal to the corpus of everything that has arrived.
+) -> list[StreamingQuery]:
+    """Keep the corpus of :func:`detail_text` current with one query per stream.
 
-    Answers to the inquiry question are stored tagged with their micro-batch,
-    so a replayed batch replaces its own answers instead of adding copies;
-    then the corpus rows of every request touched by the batch are rebuilt.
+    Request versions are upserted.  Answers have no key and repeated ones count, so
+    they go through Spark's file sink, which stores each exactly once.
     """
-    spark = requests.sparkSession
-    tables = CorpusTables.at(spark, root)
-    stream = tagged_union(request=requests, answer=answers)
+    chosen = corpus.filter_answers(answers, question).select(*INQUIRY_ANSWERS.fieldNames())
+    sink = chosen.writeStream.format("parquet").option("path", f"{root}/inquiry_answers")
+    return [
+        start_request_upsert(requests, root, f"{checkpoint}/requests", trigger),
+        _start(sink, f"{checkpoint}/answers", trigger),
+    ]
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        reqs = _part(batch, "request", schemas.SERVICE_REQUESTS)
-        ans = _part(batch, "answer", schemas.REQUEST_ANSWERS)
-        keys = reqs.select("request_id").unionByName(ans.select("request_id")).distinct()
-        buckets = tables.current.bucket_ids(keys)
-        tables.current.merge(reqs, current_versions, buckets)
-        chosen = corpus.filter_answers(ans, question).select(
-            "request_id", "answer", F.lit(batch_id).cast("bigint").alias("_batch")
-        )
-        earlier = tables.answers.read_keys(keys, buckets).where(F.col("_batch") != F.lit(batch_id))
-        tables.answers.replace_keys(keys, earlier.unionByName(chosen), buckets)
-        rows = corpus.attach_answers(
-            tables.current.read_keys(keys, buckets), tables.answers.read_keys(keys, buckets)
-        )
-        tables.corpus.replace_keys(keys, rows, buckets)
 
-    return _start(stream, handle, checkpoint, trigger, name)
+# --- resolution time ----------------------------------------------------------------
 
 
-# --- resolution time ----------------------------------------------------------------
+def _elapsed_priority() -> list[Column]:
+    # Both parts only ever rise, so the latest state of a request is the greatest.
+    return [*[F.col(c) for c in REQUEST_STATE], *resolution.last_activity_priority()]
 
 
-@dataclass
-class ResolutionTables:
-    current: KeyedTable
-    last_activity: KeyedTable
-    elapsed: KeyedTable
-    report_path: str
-
-    @staticmethod
-    def at(spark: SparkSession, root: str) -> ResolutionTables:
-        return ResolutionTables(
-            current_table(spark, root),
-            KeyedTable(spark, f"{root}/last_activity", ACTIVITY_LAST, "request_id"),
-            KeyedTable(spark, f"{root}/elapsed_time", ELAPSED, "request_id"),
-            f"{root}/resolution_time_report",
-        )
+def _elapsed_table(spark: SparkSession, root: str) -> ChangeTable:
+    return ChangeTable(spark, f"{root}/elapsed_time", ELAPSED, _elapsed_priority)
+
+
+def resolution_time_report(spark: SparkSession, root: str) -> DataFrame:
+    """Mean hours to resolution per type over everything that has arrived."""
+    return resolution.avg_duration_by_type(_elapsed_table(spark, root).read())
 
-    def report(self) -> DataFrame:
-        """The report written by the latest micro-batch."""
-        spark = self.current.spark
-        stored = spark.read.schema("request_type string, avg_duration_hours double, batch_id long").parquet(
-            self.report_path
-        )
-        latest = stored.agg(F.max("batch_id").alias("batch_id"))
-        return stored.join(F.broadcast(latest), "batch_id", "left_semi").select(
-            "request_type", "avg_duration_hours"
-        )
+
+def latest_states(requests: DataFrame, activities: DataFrame) -> DataFrame:
+    """Per request_id, its current version (``request``) and last activity (``activity``); null if none came yet.
+
+    One aggregate over both streams keeps the two, without any free text, as its state.
+    """
+    priority = [c.alias(f"p{i}") for i, c in enumerate(resolution.last_activity_priority())]
+    versions = requests.select("request_id", F.struct(*REQUEST_STATE).alias("request"))
+    steps = activities.select("request_id", F.struct(*priority, *ACTIVITY_STATE).alias("activity"))
+    both = versions.unionByName(steps, allowMissingColumns=True)
+    return both.groupBy("request_id").agg(F.max("request").alias("request"), F.max("activity").alias("activity"))
 
 
 def start_resolution_time(
-    requests: DataFrame,
-    activities: DataFrame,
-    root: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    name: str | None = None,
+    requests: DataFrame, activities: DataFrame, root: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep the resolution-time report current as requests and activities arrive.
+    """Keep the elapsed time of every request current as requests and activities arrive.
 
-    Per micro-batch: the latest request version and the last activity per
-    request are merged (both are maxima, so replays are harmless), the
-    elapsed hours of every touched request are rebuilt, and the per-type
-    report is recomputed from the elapsed table, one narrow aggregate.
+    Each micro-batch appends the new elapsed times of the requests it touches to
+    ``<root>/elapsed_time``.  :func:`resolution_time_report` averages the newest.
     """
-    spark = requests.sparkSession
-    tables = ResolutionTables.at(spark, root)
-    stream = tagged_union(request=requests, activity=activities)
+    table = _elapsed_table(requests.sparkSession, root)
+    table.create()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        reqs = _part(batch, "request", schemas.SERVICE_REQUESTS)
-        acts = _part(batch, "activity", ACTIVITY_LAST)
-        keys = reqs.select("request_id").unionByName(acts.select("request_id")).distinct()
-        # All three tables bucket request ids alike: find the touched buckets once.
-        buckets = tables.current.bucket_ids(keys)
-        tables.current.merge(reqs, current_versions, buckets)
-        tables.last_activity.merge(acts, resolution.last_activities, buckets)
-        rows = resolution.request_elapsed_hours(
-            tables.current.read_keys(keys, buckets), tables.last_activity.read_keys(keys, buckets)
+        known = batch.where("request_id is not null and request is not null and activity is not null")
+        states = known.select(
+            "request_id", *[f"request.{c}" for c in REQUEST_STATE], *[f"activity.{c}" for c in ACTIVITY_STATE]
         )
-        tables.elapsed.replace_keys(keys, rows, buckets)
-        report = resolution.avg_duration_by_type(tables.elapsed.read())
-        # One small report per micro-batch; readers take the latest batch.
-        report.write.mode("overwrite").parquet(f"{tables.report_path}/batch_id={batch_id}")
+        table.append(states.withColumn("duration_hours", duration_hours("created_at", "completed_at")))
 
-    return _start(stream, handle, checkpoint, trigger, name)
+    states = latest_states(requests, activities)
+    return _start(states.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger)
 
 
 # --- scoring new requests -----------------------------------------------------------
 
 
-PREDICTIONS = StructType(
-    [
-        StructField("request_id", LongType()),
-        StructField("request_type", StringType()),
-        StructField("predicted_label", IntegerType()),
-        StructField("predicted_id", StringType()),
-    ]
-)
+def _predictions_table(spark: SparkSession, root: str) -> ChangeTable:
+    return ChangeTable(spark, f"{root}/new_request_predictions", PREDICTIONS, _version)
 
 
-def predictions_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, f"{root}/new_request_predictions", PREDICTIONS, "request_id")
+def new_request_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted type of each current request that qualifies for one."""
+    newest = _predictions_table(spark, root).read()
+    return newest.where("qualifies").select("request_id", "request_type", "predicted_label", "predicted_id")
 
 
 def start_score_new_requests(
@@ -241,29 +179,21 @@ def start_score_new_requests(
     model: TextClassifier,
     root: str,
     checkpoint: str,
-    cutover=CUTOVER,
+    cutover: dt.datetime = CUTOVER,
     trigger: dict | None = None,
-    name: str | None = None,
 ) -> StreamingQuery:
     """Predict a type for every current request created on or after ``cutover`` with details.
 
     A newer version of a request replaces its prediction, or removes it when
     the request no longer qualifies.
     """
-    spark = requests.sparkSession
-    current = current_table(spark, root)
-    predictions = predictions_table(spark, root)
-    boundary = F.lit(cutover).cast("timestamp_ntz")
+    table = _predictions_table(requests.sparkSession, root)
+    table.create()
+    qualifies = (F.col("created_at") >= F.lit(cutover).cast("timestamp_ntz")) & is_nonblank("details")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        reqs = batch.select(*schemas.SERVICE_REQUESTS.fieldNames())
-        keys = reqs.select("request_id").distinct()
-        buckets = current.bucket_ids(keys)
-        current.merge(reqs, current_versions, buckets)
-        eligible = current.read_keys(keys, buckets).where(
-            (F.col("created_at") >= boundary) & is_nonblank("details")
-        )
-        scored = model.score(eligible.select("request_id", "request_type", F.col("details").alias("text")))
-        predictions.replace_keys(keys, scored.select(*PREDICTIONS.fieldNames()), buckets)
+        versions = current_versions(batch).withColumn("qualifies", F.coalesce(qualifies, F.lit(False)))
+        scored = model.score(versions.where("qualifies"), "details")
+        table.append(scored.unionByName(versions.where("not qualifies"), allowMissingColumns=True))
 
-    return _start(requests, handle, checkpoint, trigger, name)
+    return _start(requests.writeStream.foreachBatch(handle), checkpoint, trigger)
