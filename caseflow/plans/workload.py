@@ -59,16 +59,17 @@ def activity_transitions(requests: DataFrame, activities: DataFrame) -> DataFram
         ["activity_id", "completed_at", "activity_type"],
         ["activity_type", "activity_created_at"],
     ).where(F.col("next").isNotNull())
-    hours = F.timestamp_diff("MICROSECOND", "activity_created_at", "next.activity_created_at") / F.lit(MICROS_PER_HOUR)
+    # Whole microseconds, so that the sum is exact in any order.
+    micros = F.timestamp_diff("MICROSECOND", "activity_created_at", "next.activity_created_at").cast("decimal(20,0)")
     # Summed per request first, so a request with very many activities meets the join as a few rows.
     per_request = steps.groupBy(
         "request_id", F.col("activity_type").alias("from_type"), F.col("next.activity_type").alias("to_type")
-    ).agg(F.count(F.lit(1)).alias("_n"), F.sum(hours).alias("_hours"))
+    ).agg(F.count(F.lit(1)).alias("_n"), F.sum(micros).alias("_micros"))
     known = requests.select("request_id").distinct()
     return (
         per_request.join(known, "request_id", "left_semi")
         .groupBy("from_type", "to_type")
-        .agg(F.sum("_n").alias("n_transitions"), (F.sum("_hours") / F.sum("_n")).alias("avg_hours"))
+        .agg(F.sum("_n").alias("n_transitions"), (F.sum("_micros").cast("double") / MICROS_PER_HOUR / F.sum("_n")).alias("avg_hours"))
     )
 
 
