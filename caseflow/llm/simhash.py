@@ -190,6 +190,10 @@ def fingerprint_hex(signed: str = "print"):
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, reach: int = 2) -> DataFrame:
-    """``docs`` with only the document of smallest id from each group of near duplicates."""
+    """``docs`` with only the document of smallest id from each group of near duplicates.
+
+    Rows that share a doc_id are one document and stay or go together.  Rows
+    without a doc_id stay.
+    """
     groups = near_duplicate_groups(docs, shingle, reach)
     return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
