@@ -57,21 +57,23 @@ def mix_sources(
     share: float = 1.5,
     max_repeat: int = 2,
     seed: int = 42,
+    key: str = "doc_id",
 ) -> DataFrame:
     """How often the mix takes each document: doc_id, size, source_size, target, copies, taken.
 
     Sizes are words, and ``taken`` is copies times size.  A null text has size
     0, a null source is a source of its own, and repeated rows are separate
-    documents.  An empty table gives an empty result.
+    documents.  An empty table gives an empty result.  ``key`` names the column that
+    stands in the result in place of doc_id; it may hold a whole row.
     """
     size = word_count(F.col("text"))
     sized = docs.select(
-        "doc_id",
+        key,
         # Null-safe key, so that plain equality joins work.
         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("source_key"),
         size.alias("size"),
         F.floor(F.log2(size + F.lit(1.0)) * 8).cast("int").alias("band"),
-        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(SLOTS)).cast("int").alias("slot"),
+        F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(SLOTS)).cast("int").alias("slot"),
     )
     # Documents run in the order of source, size band and slot. One row per
     # such group carries the sum before it, so no task sees a whole source.
@@ -92,21 +94,21 @@ def mix_sources(
         .withColumn("start", F.coalesce(F.sum(F.col("n") * F.col("expected")).over(before), F.lit(0)) + offset)
         .drop("n", "words")
     )
-    within = Window.partitionBy(*group).orderBy("size", F.xxhash64("doc_id")).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(*group).orderBy("size", F.xxhash64(key)).rowsBetween(Window.unboundedPreceding, 0)
     end = F.col("start") + F.sum("expected").over(within)
     crossed = F.floor(end / SCALE) - F.floor((end - F.col("expected")) / SCALE)
     return (
         sized.join(starts, group)
         .withColumn("copies", crossed.cast("int"))
-        .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select(key, "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
 
 
-def emit_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """Rows of ``docs`` repeated as often as ``mixed`` takes them; doc_id must be unique."""
-    copies = mixed.where("copies > 0").select(F.col("doc_id").alias("_taken_id"), F.col("copies").alias("_copies"))
-    return (
-        docs.join(copies, docs["doc_id"] == F.col("_taken_id"))
-        .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .drop("_taken_id", "_copies")
-    )
+def emit_mix(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs`` repeated as often as the mix takes them.
+
+    Each row carries its own number of copies, so doc_id may be null or repeat.
+    """
+    whole = docs.select(F.struct("*").alias("_row"), "text", "source")
+    taken = mix_sources(whole, key="_row").where("copies > 0")
+    return taken.select("_row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_row.*")

@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKETS = 1 << 16
 SYMBOLS = "#*$%&|<>"
@@ -96,7 +97,9 @@ def log_ratios(counts: DataFrame) -> np.ndarray:
     return np.log((target + PRIOR) / (expected + PRIOR))
 
 
-def judge_documents(docs: DataFrame, labels: DataFrame, threshold: float = -0.15, trusted_documents: int = 20_000) -> DataFrame:
+def judge_documents(
+    docs: DataFrame, labels: DataFrame, threshold: float = -0.15, trusted_documents: int = 20_000, key: str = "doc_id"
+) -> DataFrame:
     """Counts, rules and verdict for every document.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
@@ -106,7 +109,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, threshold: float = -0.15
     target model learns from at most ``trusted_documents`` documents with
     quality 1, chosen by a hash of their id; the raw model learns from all documents.
     Without any trusted document the ratio is 0 and only the rules decide.  Null and
-    empty texts have no words and fail.
+    empty texts have no words and fail.  ``key`` names the column that stands in the
+    result in place of doc_id; it may hold a whole row.
     """
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     trusted = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_documents)
@@ -140,14 +144,12 @@ def judge_documents(docs: DataFrame, labels: DataFrame, threshold: float = -0.15
                     )
                 )
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), _TYPES, strict=True)] if rows else [pa.array([], t) for t in _TYPES]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=["doc_id", *_NAMES])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        judge,
-        f"doc_id {id_type}, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-        "n_repeat_words long, base_failed boolean, kept boolean, llr double",
-    )
+            yield pa.RecordBatch.from_arrays([batch.column(key), *columns], names=[key, *_NAMES])
+
+    judged = StructType([docs.schema[key]])
+    for name, kind in zip(_NAMES, ["long"] * 5 + ["boolean"] * 2 + ["double"], strict=True):
+        judged = judged.add(name, kind)
+    return docs.select(key, "text").mapInArrow(judge, judged)
 
 
 _NAMES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "llr"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm import contamination, line_dedup, mixing, quality, simhash
-from caseflow.llm.text import stored, without, word_count
+from caseflow.llm.text import small_side, stored, word_count
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,8 +19,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return without(docs, quality.judge_documents(docs, _table(spark, folder, "labels")).where("not kept"))
+    """Drop documents that the quality rules reject; each row is judged by its own text."""
+    whole = docs.select(F.struct("*").alias("_row"), "doc_id", "text")
+    return quality.judge_documents(whole, _table(spark, folder, "labels"), key="_row").where("kept").select("_row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,13 +41,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    return without(docs, contamination.contaminated_documents(docs, _table(spark, folder, "benchmark")))
+    """Drop documents that hold a passage of a benchmark item.
+
+    Rows are told apart by id and text, so those with a null or repeated doc_id are judged on their own.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = contamination.contaminated_documents(docs.select(key.alias("doc_id"), "text"), _table(spark, folder, "benchmark"))
+    gone = small_side(stored(found.select(F.col("doc_id").alias("_gone"))))
+    return docs.join(gone, key == F.col("_gone"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    return mixing.emit_mix(docs, mixing.mix_sources(docs))
+    return mixing.emit_mix(docs)
 
 
 STAGES = [

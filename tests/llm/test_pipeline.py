@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import corpus_pipeline
+from conftest import words
 
 
 def test_stages_on_odd_rows(spark, docs, tmp_path):
@@ -20,6 +22,25 @@ def test_stages_on_odd_rows(spark, docs, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} <= ids
 
 
+def test_rows_with_null_and_repeated_ids(spark, tmp_path):
+    # Made-up documents: ids are null or repeat, and one row of each kind is bad.
+    made = [(None, words(500 + i, 60), "s") for i in range(6)] + [(7, words(600 + i, 60), "s") for i in range(5)]
+    made += [(None, "too short", "s"), (7, "short", "s"), (None, words(700, 60), "s"), (7, words(701, 60), "s")]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    items = [("x", made[-2][1]), ("y", made[-1][1])]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    stages = dict(corpus_pipeline.STAGES)
+    kept = stages["quality"](spark, docs, str(tmp_path))
+    assert sorted(r.text for r in kept.collect()) == sorted(t for _, t, _ in made if "short" not in t)
+    kept = stages["decontamination"](spark, kept, str(tmp_path))
+    assert sorted(r.text for r in kept.collect()) == sorted(t for _, t, _ in made[:11])
+    # One source is taken one and a half times: every row once or twice.
+    copies = Counter(r.text for r in stages["mix"](spark, kept, str(tmp_path)).collect())
+    assert set(copies) == {t for _, t, _ in made[:11]} and set(copies.values()) == {1, 2}
+    assert 16 <= sum(copies.values()) <= 17
+
+
 def test_whole_pipeline(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     assert corpus_pipeline.run(spark, folder).count() > 100
