@@ -67,25 +67,43 @@ RULES = (
 # A licence that another one contains is not reported beside it.
 INCLUDED = {"BSD-2-Clause": "BSD-3-Clause"}
 
-# Sentences end at these marks before white space, or at an empty line.
-_SENTENCE_END = r"[.;:!?](?=\s|$)|\n\s*\n"
+# Sentences end at these marks before white space, but not after "v." for version, or
+# at a line that is empty but for comment signs.
+_SENTENCE_END = r"(?<!\b[vV])[.;:!?](?=\s|$)|\n[\s/#*;%!<>-]*\n"
 
 
-def _plain(sentence: str) -> list[str]:
+def _plain(sentence: str, end: str) -> list[str]:
     """Normalised pieces of a known sentence, cut as texts are cut."""
-    pieces = re.split(_SENTENCE_END, sentence)
+    pieces = re.split(end, sentence)
     return [p for p in (re.sub("[^a-z0-9]+", " ", piece.lower()).strip() for piece in pieces) if p]
 
 
 def sentence_ids(text: Column, end: str, sentences: dict[str, str]) -> Column:
-    """Identifiers of the known sentences in ``text`` cut at ``end``, in text order."""
+    """Identifiers of the known sentences in ``text`` cut at ``end``, in text order.
+
+    A known sentence that is cut itself needs all its pieces, one after the other.
+    """
     marked = F.regexp_replace(text, end, "\u0001")
     normal = F.regexp_replace(F.lower(marked), "[^a-z0-9\u0001]+", " ")
-    pieces = F.split(normal, " ?\u0001 ?")
-    # The last piece of a known sentence stands for it where it is cut itself.
-    known = {_plain(s)[-1]: name for name, s in sentences.items()}
-    table = F.create_map(*[F.lit(x) for x in chain.from_iterable(known.items())])
-    return F.filter(F.transform(pieces, lambda p: F.try_element_at(table, F.trim(p))), lambda name: name.isNotNull())
+    pieces = F.filter(F.transform(F.split(normal, "\u0001"), lambda p: F.trim(p)), lambda p: p != "")
+    known = {name: _plain(s, end) for name, s in sentences.items()}
+    numbers = {piece: i for i, piece in enumerate(dict.fromkeys(chain.from_iterable(known.values())))}
+    table = F.create_map(*[F.lit(x) for x in chain.from_iterable(numbers.items())])
+
+    def names(found: Column) -> Column:
+        def ending_at(number: Column, i: Column) -> Column:
+            hits = []
+            for name, parts in sorted(known.items(), key=lambda item: -len(item[1])):
+                hit = number == numbers[parts[-1]]
+                for back, part in enumerate(parts[-2::-1], 1):
+                    hit = hit & (F.get(found, i - back) == numbers[part])
+                hits.append(F.when(hit, F.lit(name)))
+            return F.when(number.isNotNull(), F.coalesce(*hits))
+
+        return F.filter(F.transform(found, ending_at), lambda name: name.isNotNull())
+
+    # An array of one element, so that the numbers are found once and not for each piece.
+    return F.transform(F.array(F.transform(pieces, lambda p: F.try_element_at(table, p))), names)[0]
 
 
 def recognise_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: tuple = RULES) -> DataFrame:

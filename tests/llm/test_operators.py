@@ -119,6 +119,21 @@ def test_licence_rules_need_their_sentences_in_order(spark):
     assert {r.doc_id: r.licences for r in found} == {1: ["MIT"], 2: ["MIT"], 3: [], 4: [], 5: [], 6: ["Apache-2.0", "all-rights-reserved"]}
 
 
+def test_licence_sentences_need_all_their_pieces(spark):
+    mpl, gpl = licences.SENTENCES["mpl2-notice"], licences.SENTENCES["gpl-redistribute-2"]
+    mit = licences.SENTENCES["mit-grant"].replace("to deal", "\n// to deal") + ":\n//\n// " + licences.SENTENCES["mit-keep-notice"]
+    made = [
+        (1, "Versions:\n1.9\n2.0\n2.1. 2.0. End"),
+        (2, f"Note. {mpl}. More."),
+        (3, f"// Copyright 2020 Somebody\n//\n// {mit}.\n"),
+        (4, f"A program. {gpl}."),
+        (5, "Use " + gpl.split("; ")[-1] + ".\n" + gpl.split("; ")[-1]),
+        (6, mpl),
+    ]
+    found = licences.recognise_licences(spark.createDataFrame(made, "doc_id int, text string")).collect()
+    assert {r.doc_id: r.licences for r in found} == {1: [], 2: ["MPL-2.0"], 3: ["MIT"], 4: ["GPL-2.0-or-later"], 5: [], 6: ["MPL-2.0"]}
+
+
 def _fingerprint(text):
     own = text.encode().lower().split()
     shingles = [b" ".join(own[k : k + 3]) for k in range(max(1, len(own) - 2))] if own else []
