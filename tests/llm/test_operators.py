@@ -73,6 +73,16 @@ def test_passages_shared_with_earlier_documents(docs, no_docs):
     assert passages.shared_passages(no_docs).count() == 0
 
 
+def test_passage_of_two_common_phrases(spark):
+    # Made-up words: 10 and 20 share 60 words, and many documents hold only one half of them.
+    first, second = words(910, 30), words(911, 30)
+    made = [(i, words(920 + i, 50) + "\n" + first) for i in [*range(1, 9), *range(21, 29)]]
+    made += [(i + 50, words(970 + i, 50) + "\n" + second) for i in range(9)] + [(-i, words(990 + i, 50) + "\n" + second) for i in range(9)]
+    made += [(i, words(1000 + i, 50) + "\n" + first + "\n" + second + "\n" + words(1100 + i, 50)) for i in (10, 20)]
+    found = passages.shared_passages(spark.createDataFrame(made, "doc_id int, text string"))
+    assert rows(found, "source_id", "doc_id", "start", "n_words", "similarity") == Counter([(10, 20, 50, 60, 1.0)])
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = np.random.default_rng(2)
     for _ in range(30):
