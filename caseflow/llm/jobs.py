@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import contamination, language_model, licences, line_dedup, mixing, passages, quality, simhash, token_counts
+from caseflow.llm import contamination, language_model, licences, line_dedup, mixing, passages, quality, sharding, simhash, token_counts, vector_codes
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +56,13 @@ def shared_document_passages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model of nine tenths of them."""
     return language_model.score_documents(_table(spark, folder, "documents"), language_model.every_tenth())
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and place of every document after a full shuffle."""
+    return sharding.shard_assignment(_table(spark, folder, "documents"))
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of every embedding under codebooks trained on all of them."""
+    return vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
