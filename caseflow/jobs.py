@@ -9,6 +9,7 @@ The names are the job names used throughout the documentation.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from functools import cached_property
 
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow import schemas
-from caseflow.config import checkpoint_root, run_folder
-from caseflow.model.classifier import TextClassifier, train_classifier
+from caseflow.config import checkpoint_root, output_root, run_folder
+from caseflow.model.classifier import ModelStore, TextClassifier, train_classifier
 from caseflow.operators import labels
 from caseflow.operators.latest import current_versions
 from caseflow.plans import (
@@ -31,10 +32,12 @@ from caseflow.plans import (
     run_logs,
     scoring,
     subwords,
+    survival,
     topics,
     training_data,
     workload,
 )
+from caseflow.sources import files
 from caseflow.sources.delimited import read_delimited, write_delimited, write_text_lines
 from caseflow.sources.snapshots import drop_tables, materialize, row_counts, working_table
 from caseflow.sources.tables import Tables
@@ -110,6 +113,13 @@ def approx_resolution_hours_quantiles(spark: SparkSession, folder: str) -> DataF
     )
 
 
+def resolution_survival_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of requests still open after each number of days, per type; open requests count as not yet resolved."""
+    t = Tables(spark, folder)
+    current = current_versions(t.service_requests, resolution.REQUEST_COLS)
+    return survival.resolution_survival_by_type(t.service_requests, current, t.activities)
+
+
 # --- corpus ------------------------------------------------------------------------
 
 
@@ -498,15 +508,43 @@ def trained_classifier(spark: SparkSession, folder: str) -> TextClassifier:
     return _trained(TrainingData(Tables(spark, folder)))
 
 
+def saved_classifiers(spark: SparkSession, folder: str) -> ModelStore:
+    """Classifiers trained on the tables of ``folder``, kept for later jobs."""
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return ModelStore(spark, f"{output_root(spark)}/classifiers/{name}")
+
+
 def train_type_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """Train on the 'train' split, save model and dictionary, reload, and predict the 'test' split."""
+    """Train on the 'train' split, save model and dictionary, reload, and predict the 'test' split.
+
+    :func:`score_history_with_saved_model` uses the model saved last.
+    """
     data = TrainingData(Tables(spark, folder))
-    path = run_folder(spark, "train_type_classifier") + "/model"
-    _trained(data).save(path)
-    reloaded = TextClassifier.load(spark, path)
+    models = saved_classifiers(spark, folder)
+    reloaded = models.load(models.save(_trained(data)))
     return classification.predict_holdout(reloaded, data.split("test"))
 
 
+def score_history_with_saved_model(
+    spark: SparkSession, folder: str, block_ids: list[int] | None = None, max_blocks: int | None = None
+) -> DataFrame:
+    """Score the rows from before the cutover with the classifier saved last; returns every stored block.
+
+    Only if :func:`train_type_classifier` has saved none for this folder, one is trained and
+    saved first.  The same model and tables continue the same run: blocks with
+    complete output stay untouched, and a block cut short is written anew.
+    ``block_ids`` names the blocks to score, and ``max_blocks`` stops after so many.
+    Another model or changed tables start a new run.
+    """
+    t = Tables(spark, folder)
+    data = TrainingData(t)
+    name, model = saved_classifiers(spark, folder).newest_or(lambda: _trained(data))
+    inputs = [t.path(n) for n in ("service_requests", "request_answers", "type_merges", "category_codes")]
+    run = scoring.ScoringRun(spark, f"{output_root(spark)}/score_history/{name}-{files.fingerprint(spark, inputs)}")
+    run.score(model, lambda: data.unlabelled, block_ids, max_blocks)
+    return run.stored_rows().select("servreqid", "text", "origid", "id", "label", "block_id", "newlabel", "newid")
+
+
 def epoch_model_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Loss and accuracy after each of four epochs; the lowest-loss model is saved."""
     data = TrainingData(Tables(spark, folder))
@@ -540,29 +578,29 @@ def learned_reclassification_estimate(spark: SparkSession, folder: str) -> DataF
     return classification.learned_estimate(scored)
 
 
-def _learned_run(spark: SparkSession, folder: str, job: str) -> tuple[scoring.ScoringRun, DataFrame]:
+def _learned_run(spark: SparkSession, folder: str, root: str) -> scoring.ScoringRun:
     data = TrainingData(Tables(spark, folder))
-    root = run_folder(spark, job)
-    model = _trained(data)
-    model.save(f"{root}/model")
-    placed, ranges = scoring.assign_blocks(data.unlabelled)
+    _, model = ModelStore(spark, f"{root}/model").newest_or(lambda: _trained(data))
     # Tables of their own: the supplied scores' results stay as they are.
     run = scoring.ScoringRun(spark, root, "learned_results", "learned_final_types")
-    scored = scoring.score_rows(model, run.store.set_aside(placed.drop("row_idx")))
-    run.run(scored, ranges, by_block=True)
-    return run, scored
+    run.score(model, lambda: data.unlabelled)
+    run.publish()
+    return run
 
 
-def backfill_request_types(spark: SparkSession, folder: str) -> DataFrame:
-    """End to end: train, score every pre-cutover row in blocks of 5,000, override selectively."""
-    run, _ = _learned_run(spark, folder, "backfill_request_types")
+def backfill_request_types(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """End to end: train, score every pre-cutover row in blocks of 5,000, override selectively.
+
+    ``root`` names the folder of the run.  Called again with it after a stop, the run goes on
+    with the model, the numbered rows and the finished blocks that it finds there.
+    """
+    run = _learned_run(spark, folder, root or run_folder(spark, "backfill_request_types"))
     return run.stored_rows().drop("block_id")
 
 
 def scoring_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """The append-only run log of one end-to-end scoring run: one row per block."""
-    run, _ = _learned_run(spark, folder, "scoring_run_log")
-    return run.store.read_log()
+    return _learned_run(spark, folder, run_folder(spark, "scoring_run_log")).store.read_log()
 
 
 def subword_token_ids(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

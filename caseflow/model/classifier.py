@@ -12,7 +12,9 @@ includes the text settings) and its code dictionary (``dictionary/``).
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import time
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from caseflow.config import checkpoint_root
 from caseflow.operators.labels import bounded_broadcast
 from caseflow.plans.training_data import WORD_PATTERN
+from caseflow.sources import files
 
 
 @dataclass(frozen=True)
@@ -97,6 +100,36 @@ class TextClassifier:
         )
 
 
+class ModelStore:
+    """Classifiers saved under the folder ``path``, each in a new folder of its own.
+
+    A save that was cut short lacks the dictionary, which is written last, and doesn't count.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def newest(self) -> str | None:
+        """Name of the model saved last, or None."""
+        names = sorted(files.folders(self.spark, self.path), reverse=True)
+        return next((n for n in names if files.exists(self.spark, f"{self.path}/{n}/dictionary/_SUCCESS")), None)
+
+    def save(self, model: TextClassifier) -> str:
+        """Store ``model``; returns its name.  Names sort by time."""
+        name = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        model.save(f"{self.path}/{name}")
+        return name
+
+    def load(self, name: str) -> TextClassifier:
+        return TextClassifier.load(self.spark, f"{self.path}/{name}")
+
+    def newest_or(self, train: Callable[[], TextClassifier]) -> tuple[str, TextClassifier]:
+        """Name and model saved last; ``train`` is called, and its model stored, only if there is none."""
+        name = self.newest() or self.save(train())
+        return name, self.load(name)
+
+
 def dictionary_width(dictionary: DataFrame) -> int:
     """Number of classes: one more than the largest code (a one-row aggregate)."""
     return int(dictionary.agg(F.max("code")).first()[0]) + 1

@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def number_copies(df: DataFrame, column: str = "_copy") -> DataFrame:
+# Copies written out by one task.
+COPIES_AT_ONCE = 100_000
+
+
+def number_copies(df: DataFrame, column: str = "_copy", at_once: int = COPIES_AT_ONCE) -> DataFrame:
     """Every row of ``df`` with its number, from 1, among the rows equal to it in all columns.
 
     Equal rows are counted, which combines them before the shuffle, and then
-    written out again, so a row repeated very many times is one row per task on the way.
+    written out again.  A row with more than ``at_once`` copies is written by several tasks.
     """
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return counted.withColumn(column, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).drop("_n")
+    few = counted.where(F.col("_n") <= at_once).withColumn("_from", F.lit(1).cast("bigint"))
+    parts = F.sequence(F.lit(1).cast("bigint"), F.col("_n"), F.lit(at_once).cast("bigint"))
+    many = counted.where(F.col("_n") > at_once).withColumn("_from", F.explode(parts)).repartition("_from", *df.columns)
+    upto = F.least(F.col("_n"), F.col("_from") + (at_once - 1))
+    return few.unionByName(many).select(*df.columns, F.explode(F.sequence(F.col("_from").cast("int"), upto.cast("int"))).alias(column))

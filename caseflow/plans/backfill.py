@@ -107,7 +107,7 @@ def reclassification_estimate(sample: DataFrame, population: DataFrame) -> DataF
         "id",
         "final_type",
         "n_sample",
-        (F.col("n_sample") * F.col("_population") / F.col("_sample_size")).cast("double").alias("estimated_rows"),
+        (F.col("n_sample").cast("double") * F.col("_population") / F.col("_sample_size")).alias("estimated_rows"),
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from caseflow.model.classifier import TextClassifier
 from caseflow.operators.copies import number_copies
 from caseflow.operators.positions import with_positions
 from caseflow.plans import backfill, training_data
-from caseflow.schemas import RECLASS_RESULTS, SCORED_EXPORT
+from caseflow.schemas import ENCODED_CORPUS, RECLASS_RESULTS, SCORED_EXPORT
 from caseflow.sources.blocks import BlockStore
 from caseflow.sources.delimited import read_delimited, write_delimited
 from caseflow.sources.snapshots import load_typed_table, materialize
@@ -35,19 +36,11 @@ STORED_BLOCK = StructType(
 BACKFILL_COLS = [*backfill.SCORED_COLS, "block_id", "final_type"]
 
 
-def assign_blocks(rows: DataFrame, size: int = BLOCK_SIZE, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
-    """Rows in seeded random order cut into blocks of ``size``; also the block ranges.
-
-    Returns ``(rows with row_idx and block_id, ranges)`` where ranges has
-    ``block_id, start_row, end_row`` derived from the data.
-    """
+def assign_blocks(rows: DataFrame, size: int = BLOCK_SIZE, seed: int = SPLIT_SEED) -> DataFrame:
+    """Rows in seeded random order, cut into blocks of ``size`` by ``block_id``, from 0."""
     order = training_data.seeded_order(["servreqid", "text", "id", "label", "_copy"], seed)
-    placed = with_positions(number_copies(rows), [order], position_col="row_idx").drop("_copy")
-    placed = placed.withColumn("block_id", (F.col("row_idx") / F.lit(size)).cast("int"))
-    ranges = placed.groupBy("block_id").agg(
-        F.min("row_idx").alias("start_row"), (F.max("row_idx") + 1).alias("end_row")
-    )
-    return placed, ranges
+    placed = with_positions(number_copies(rows), [order], position_col="_position").drop("_copy")
+    return placed.withColumn("block_id", (F.col("_position") / F.lit(size)).cast("int")).drop("_position")
 
 
 def score_rows(model: TextClassifier, rows: DataFrame, target: str = TARGET_CATEGORY) -> DataFrame:
@@ -120,14 +113,49 @@ class ScoringRun:
         final = backfill.final_request_types(self.spark.table(self.results_table), target)
         return materialize(final, self.final_table)
 
-    def run(self, scored: DataFrame, ranges: DataFrame | None = None, by_block: bool = False) -> DataFrame:
-        """Every step: blocks, run log, export, preview, results table, final types."""
-        self.write_blocks(scored, None, ranges, by_block)
+    def run(self, scored: DataFrame) -> DataFrame:
+        """Every step over already scored rows: blocks, run log, export, preview, results table, final types."""
+        self.write_blocks(scored)
+        return self.publish()
+
+    def publish(self) -> DataFrame:
+        """Export, preview, results table and final types of the stored blocks, which are read back."""
         self.consolidate()
         self.load_results()
         self.finalize()
         return self.stored_rows()
 
+    def score(
+        self,
+        model: TextClassifier,
+        rows: Callable[[], DataFrame],
+        block_ids: Iterable[int] | None = None,
+        max_blocks: int | None = None,
+        size: int = BLOCK_SIZE,
+    ) -> list[int]:
+        """Score the blocks of ``block_ids`` (all when None) that have no complete output; returns them.
+
+        ``rows()`` gives the encoded rows to score.  They are numbered, cut into
+        blocks of ``size`` and set aside by the first call; later calls, also after
+        a stop, find every row in its old block.  Each Spark job scores some blocks for
+        every core, so a stop loses little and a large cluster stays busy.
+        """
+        spark, store = self.spark, self.store
+        if not store.has_rows():
+            store.set_aside(assign_blocks(rows(), size))
+        schema = StructType([*ENCODED_CORPUS.fields, StructField("block_id", IntegerType())])
+        aside = spark.read.schema(schema).parquet(store.rows_path)
+        n = aside.count()
+        blocks = range(-(-n // size))
+        start = F.col("id") * size
+        ranges = spark.range(len(blocks)).select(
+            F.col("id").cast("int").alias("block_id"), start.alias("start_row"), F.least(start + size, F.lit(n)).alias("end_row")
+        )
+        wanted = blocks if block_ids is None else set(block_ids).intersection(blocks)
+        scored = score_rows(model, aside).select(*BACKFILL_COLS)
+        at_once = 2 * spark.sparkContext.defaultParallelism
+        return store.resume(scored, wanted, ranges, max_blocks, by_block=True, at_once=at_once)
+
 
 def block_ids_of(scored: DataFrame) -> list[int]:
     """Block ids present in ``scored`` (one small aggregate; a manifest, not data)."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseflow.config import BLOCK_SIZE, CURRENT_MODEL_VERSION, MAX_TOKENS, SPLIT_SEED, TRAIN_FRACTION
+from caseflow.config import BLOCK_SIZE, CURRENT_MODEL_VERSION, MAX_TOKENS, SPLIT_SEED, TRAIN_FRACTION, checkpoint_root
 from caseflow.operators.labels import encode_labels, merge_categories, unencodable
 from caseflow.operators.copies import number_copies
 from caseflow.operators.positions import with_positions
@@ -75,6 +75,9 @@ def split_exact(
     numbered = number_copies(encoded.select(*ENCODED_COLS))
     keyed = numbered.select(*ENCODED_COLS, seeded_order([*ENCODED_COLS, "_copy"], seed).alias("_key"))
     keyed = keyed.withColumn("_b", F.shiftright(F.col("_key"), 64 - _CUT_BUCKET_BITS))
+    # Counting, the boundary and every reader of the split share one computation of the rows.
+    checkpoint_root(encoded.sparkSession)
+    keyed = keyed.checkpoint(eager=True)
     counts = sorted(tuple(r) for r in keyed.groupBy("_b").agg(F.count(F.lit(1))).collect())
     n = sum(c for _, c in counts)
     k = round(fraction * n)  # Python rounds halves to even, like ``bround``

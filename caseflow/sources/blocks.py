@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from caseflow.schemas import RUN_LOG
+from caseflow.sources import files
 from caseflow.sources.delimited import READ_OPTIONS, WRITE_OPTIONS
 
 # Nanoseconds on the clock of the task that made a row.
@@ -48,6 +49,14 @@ class BlockStore:
     def block_path(self, block_id: int) -> str:
         return f"{self.blocks_path}/block_id={int(block_id)}"
 
+    @property
+    def rows_path(self) -> str:
+        return f"{self.root}/rows"
+
+    def has_rows(self) -> bool:
+        """Whether :meth:`set_aside` has stored its rows to the end."""
+        return self._exists(f"{self.rows_path}/_SUCCESS")
+
     # -- writing ---------------------------------------------------------------------
 
     def set_aside(self, rows: DataFrame) -> DataFrame:
@@ -55,10 +64,9 @@ class BlockStore:
 
         Filtering the result on ``block_id`` reads that block alone.
         """
-        path = f"{self.root}/rows"
-        if not self._exists(f"{path}/_SUCCESS"):
-            rows.repartition("block_id").write.mode("overwrite").partitionBy("block_id").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        if not self.has_rows():
+            rows.repartition("block_id").write.mode("overwrite").partitionBy("block_id").parquet(self.rows_path)
+        return self.spark.read.schema(rows.schema).parquet(self.rows_path)
 
     def write(
         self,
@@ -115,23 +123,12 @@ class BlockStore:
     # -- reading ---------------------------------------------------------------------
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(conf).exists(p)
+        return files.exists(self.spark, path)
 
     def block_folders(self) -> list[tuple[int, str]]:
         """``(block_id, folder)`` of every block on storage, found by listing."""
-        if not self._exists(self.blocks_path):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.blocks_path)
-        found = []
-        for status in root.getFileSystem(conf).listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("block_id="):
-                found.append((int(name.split("=", 1)[1]), status.getPath().toString()))
+        named = files.folders(self.spark, self.blocks_path)
+        found = [(int(name.split("=", 1)[1]), path) for name, path in named.items() if name.startswith("block_id=")]
         return sorted(found)
 
     def _header_of(self, folder: str) -> tuple[str, ...] | None:
@@ -231,18 +228,16 @@ class BlockStore:
         ranges: DataFrame | None = None,
         max_blocks: int | None = None,
         by_block: bool = False,
+        at_once: int = 1,
     ) -> list[int]:
-        """Write unfinished blocks one at a time in block order; return the blocks written.
+        """Write unfinished blocks in block order, ``at_once`` in each Spark job; return the blocks written.
 
         ``max_blocks`` stops after that many blocks, as a scheduler's time
         limit would; calling again continues from the first unfinished block.
-        Give the result of :meth:`set_aside`, so that a step reads its own block only.
+        A stop in the middle of a job loses no more than that job's blocks.
+        Give the result of :meth:`set_aside`, so that a step reads its own blocks only.
         """
-        done = self.finished_blocks()
-        written = []
-        for b in sorted(set(all_blocks) - done):
-            if max_blocks is not None and len(written) >= max_blocks:
-                break
-            self.write(scored, [b], ranges, by_block)
-            written.append(b)
-        return written
+        waiting = sorted(set(all_blocks) - self.finished_blocks())[:max_blocks]
+        for i in range(0, len(waiting), at_once):
+            self.write(scored, waiting[i : i + at_once], ranges, by_block)
+        return waiting

@@ -22,6 +22,12 @@ def test_number_copies(spark):
     assert sorted(tuple(r) for r in number_copies(df).select("a", "_copy").collect()) == [(1, 1), (1, 2), (1, 3), (2, 1)]
 
 
+def test_many_copies_are_written_in_parts(spark):
+    df = spark.createDataFrame([(1,)] * 25 + [(2,)] * 10 + [(3,)], "a int")
+    got = sorted(tuple(r) for r in number_copies(df, at_once=10).collect())
+    assert got == [(1, i) for i in range(1, 26)] + [(2, i) for i in range(1, 11)] + [(3, 1)]
+
+
 def test_split_separates_repeated_rows_as_often_as_chance(spark):
     split = training_data.split_exact(_pairs(spark, 2000))
     by_row = split.groupBy("servreqid").agg(F.count_if(F.col("split") == "train").alias("n")).collect()
