@@ -25,16 +25,20 @@ from caseflow.plans import (
     backfill,
     classification,
     corpus,
+    estimates,
     ingest,
     latency,
     profiling,
+    progress,
     resolution,
     run_logs,
     scoring,
+    search,
     subwords,
     survival,
     topics,
     training_data,
+    trends,
     workload,
 )
 from caseflow.sources import files
@@ -492,6 +496,19 @@ def dictionary_code_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     return labels.code_crosswalk(t.category_codes, t.type_merges)
 
 
+def prior_corrected_category_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's likeliest true share of history, beside its shares of training rows and of predictions."""
+    t = Tables(spark, folder)
+    labelled = training_data.encode_period(TrainingData(t).post_rows, t.type_merges, t.category_codes)
+    return estimates.prior_corrected_category_share(labelled, t.model_scores, t.category_codes, t.type_merges)
+
+
+def reclassification_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Encampment reports hidden in history, projected from the scored sample with a 95% interval."""
+    t = Tables(spark, folder)
+    return estimates.reclassification_interval(_backfilled(t), TrainingData(t).unlabelled)
+
+
 # --- the classifier -------------------------------------------------------------------
 
 
@@ -737,6 +754,44 @@ def monthly_request_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return workload.monthly_request_backlog(current_versions(t.service_requests, resolution.REQUEST_COLS), t.activities)
 
 
+def _dated(t: Tables) -> DataFrame:
+    return current_versions(t.service_requests, ["request_type", "created_at"])
+
+
+def category_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a type's share of all requests changed lastingly."""
+    return trends.category_change_points(_dated(Tables(spark, folder)))
+
+
+def monthly_type_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per type expected next month, after a year of past forecasts beside the real counts."""
+    return trends.monthly_type_forecast(_dated(Tables(spark, folder)))
+
+
+def activity_request_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Every activity with the status and type its request had when it started."""
+    t = Tables(spark, folder)
+    return progress.activity_request_state(t.service_requests, t.activities)
+
+
+def waiting_and_work_time_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean hours per request of waiting for work, work and idle time between, per type."""
+    t = Tables(spark, folder)
+    return progress.waiting_and_work_time_by_type(_dated(t), t.activities)
+
+
+def frequent_activity_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of activity types that at least 1% of all requests go through."""
+    return progress.frequent_activity_paths(Tables(spark, folder).activities)
+
+
+def request_text_search(spark: SparkSession, folder: str, queries: list[str] | None = None) -> DataFrame:
+    """The ten requests whose text best matches each of a few sentences."""
+    t = Tables(spark, folder)
+    current = current_versions(t.service_requests)
+    return search.request_text_search(current, t.request_answers, queries or search.EXAMPLE_QUERIES)
+
+
 def request_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every request version with its validity period, stored as table ``request_history``."""
     return materialize(workload.request_version_history(Tables(spark, folder).service_requests), "request_history")
