@@ -43,17 +43,18 @@ from caseflow.plans import (
 )
 from caseflow.sources import files
 from caseflow.sources.delimited import read_delimited, write_delimited, write_text_lines
-from caseflow.sources.snapshots import drop_tables, materialize, row_counts, working_table
+from caseflow.sources.snapshots import bucketed, drop_tables, materialize, row_counts, working_table
 from caseflow.sources.tables import Tables
 
 log = logging.getLogger("caseflow")
 
 
 def report_counts(job: str, counts: DataFrame) -> DataFrame:
-    """Log a small ``(label, n_rows)`` count table of a job and return it."""
-    for label, n in counts.collect():
+    """Store a small ``(label, n_rows)`` count table of a job as ``<job>_counts`` and log it; returns the stored table."""
+    stored = materialize(counts.coalesce(1), f"{job}_counts")
+    for label, n in stored.collect():
         log.info("%s: %s = %d rows", job, label, n)
-    return counts
+    return stored
 
 
 # --- current requests and resolution time -----------------------------------------
@@ -117,6 +118,20 @@ def approx_resolution_hours_quantiles(spark: SparkSession, folder: str) -> DataF
     )
 
 
+def bucketed_activity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The resolution report from stored per-request tables that join without a shuffle.
+
+    ``requests_by_id`` holds current requests, and ``last_activities_by_request`` one row per request, however
+    many activities it has.  Other reports can join them alike.  They are stored anew only when the tables in ``folder`` change.
+    """
+    t = Tables(spark, folder)
+    source = files.fingerprint(spark, [t.path("service_requests"), t.path("activities")])
+    current = current_versions(t.service_requests, resolution.REQUEST_COLS).select(*resolution.REQUEST_COLS)
+    requests = bucketed(current, "requests_by_id", "request_id", source)
+    last = bucketed(resolution.last_activities(t.activities), "last_activities_by_request", "request_id", source)
+    return resolution.avg_duration_by_type(resolution.hours_of_last(requests.hint("merge"), last))
+
+
 def resolution_survival_by_type(spark: SparkSession, folder: str) -> DataFrame:
     """Share of requests still open after each number of days, per type; open requests count as not yet resolved."""
     t = Tables(spark, folder)
@@ -588,6 +603,19 @@ def classify_example_texts(spark: SparkSession, folder: str, texts: list[str] |
     return classification.classify_texts(spark, _trained(data), texts)
 
 
+def suspect_request_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Every labelled row with the type its text suggests; those that differ go to table ``suspect_requests``.
+
+    The stored review list starts with the types that are least likely.
+    """
+    data = TrainingData(Tables(spark, folder))
+    labelled = training_data.encode_period(data.post_rows, data.t.type_merges, data.t.category_codes)
+    judged = classification.suspect_request_types(labelled, _dictionary(data.t)).checkpoint()
+    differ = judged.where(F.col("suggested_id") != F.col("id"))
+    materialize(differ.orderBy("own_probability", "servreqid", "text"), "suspect_requests")
+    return judged
+
+
 def learned_reclassification_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Train on later data, score every earlier row, and count predictions of the new category."""
     data = TrainingData(Tables(spark, folder))

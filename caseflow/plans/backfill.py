@@ -139,15 +139,6 @@ def with_backfilled_type(
     ).withColumn("reclassified", hit).drop("_hit")
 
 
-def merge_reclassified_types(
-    current: DataFrame, backfilled: DataFrame, target: str = TARGET_CATEGORY
-) -> DataFrame:
-    """One row per current request: back-filled type, original type and whether it changed."""
-    return with_backfilled_type(current, backfilled, target).select(
-        "request_id", "request_type", "original_type", "reclassified"
-    )
-
-
 def monthly_type_counts(typed_current: DataFrame) -> DataFrame:
     """Requests per (calendar month of creation, type); requests without a date are left out."""
     dated = typed_current.where(F.col("created_at").isNotNull())

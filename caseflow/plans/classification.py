@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.config import TARGET_CATEGORY
-from caseflow.model.classifier import TextClassifier, TextModelParams, evaluate, train_classifiers
+from caseflow.config import SPLIT_SEED, TARGET_CATEGORY, checkpoint_root
+from caseflow.model.classifier import TextClassifier, TextModelParams, evaluate, train_classifier, train_classifiers
 
 # Sentences for a quick look at a trained model, one per well-known category.
 EXAMPLE_TEXTS = [
@@ -76,6 +76,32 @@ def classify_texts(spark: SparkSession, model: TextClassifier, texts: list[str]
     return scored.orderBy("_pos").select("text", "predicted_label", "predicted_id")
 
 
+def suspect_request_types(rows: DataFrame, dictionary: DataFrame, folds: int = 3, seed: int = SPLIT_SEED) -> DataFrame:
+    """Each encoded row with the type that its text suggests to a classifier that never saw its request.
+
+    The requests are dealt into ``folds``, and each fold is judged by a model trained on the others.
+    ``own_probability`` is what that model gives to the type that the request is filed under.
+    """
+    checkpoint_root(rows.sparkSession)
+    dealt = rows.select("servreqid", "text", "id", "label", F.pmod(F.xxhash64(F.lit(seed), "servreqid"), F.lit(folds)).alias("_fold"))
+    dealt = dealt.checkpoint()
+    judged = None
+    for fold in range(folds):
+        others, own = dealt.where(F.col("_fold") != fold), dealt.where(F.col("_fold") == fold).drop("_fold")
+        # Too few requests to leave any out: nothing can be said about these.
+        if others.isEmpty():
+            unknown = F.lit(None)
+            scored = own.select("servreqid", "text", "id", unknown.cast("string").alias("suggested_id"), unknown.cast("double").alias("own_probability"))
+        else:
+            # Rounded, as sums may come in another order in the next run.
+            probability = F.round(F.get("probabilities", F.col("label")), 6)
+            scored = train_classifier(others, dictionary).score(own).select(
+                "servreqid", "text", "id", F.col("predicted_id").alias("suggested_id"), probability.alias("own_probability")
+            )
+        judged = scored if judged is None else judged.unionByName(scored)
+    return judged
+
+
 def learned_estimate(scored: DataFrame, target: str = TARGET_CATEGORY) -> DataFrame:
     """One row: scored rows, rows predicted as the target, those whose type differs, and the share."""
     is_target = F.col("newid") == F.lit(target)

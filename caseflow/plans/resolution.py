@@ -102,7 +102,11 @@ def request_elapsed_hours(
     current: DataFrame, activities: DataFrame, carry: tuple[str, ...] = ("activity_type", "outcome")
 ) -> DataFrame:
     """Per request with activities: its last activity and the rounded hours to its completion."""
-    last = last_activities(activities, carry)
+    return hours_of_last(current, last_activities(activities, carry), carry)
+
+
+def hours_of_last(current: DataFrame, last: DataFrame, carry: tuple[str, ...] = ("activity_type", "outcome")) -> DataFrame:
+    """:func:`request_elapsed_hours` from the result of :func:`last_activities`."""
     joined = current.select(*REQUEST_COLS).join(last, "request_id", "inner")
     return joined.select(
         *REQUEST_COLS,

@@ -104,21 +104,6 @@ def split_exact(
     return outside.unionByName(inside)
 
 
-def training_splits(
-    post_rows: DataFrame,
-    pre_rows: DataFrame,
-    merges: DataFrame,
-    codes: DataFrame,
-    fraction: float = TRAIN_FRACTION,
-    seed: int = SPLIT_SEED,
-    version: str = CURRENT_MODEL_VERSION,
-) -> DataFrame:
-    """Encoded post rows split train/test exactly, plus encoded pre rows as 'unlabelled'."""
-    post = split_exact(encode_period(post_rows, merges, codes, version), fraction, seed)
-    pre = encode_period(pre_rows, merges, codes, version).withColumn("split", F.lit("unlabelled"))
-    return post.unionByName(pre)
-
-
 def shuffled_positions(rows: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """Rows with ``row_idx``: a seeded uniformly random permutation of 0..n-1."""
     cols = ["servreqid", "text", "id", "label"]

@@ -27,6 +27,25 @@ def materialize(df: DataFrame, name: str, partition_by: Iterable[str] = (), path
     return df.sparkSession.table(name)
 
 
+def bucketed(df: DataFrame, name: str, key: str, source: str) -> DataFrame:
+    """``df`` stored as table ``name`` in buckets of ``key``; tables so stored join on it without a shuffle.
+
+    ``source`` says what the rows were made from.  While it stays the same, so does the stored table, and ``df`` isn't computed.
+    ``key`` should have few rows each: a bucket is read by one task.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        known = spark.sql(f"SHOW TBLPROPERTIES {name}").where("key = 'caseflow.source'").first()
+        if known and known["value"] == source:
+            return spark.table(name)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # One task, and so one file, for each bucket.
+    writer = df.repartition(buckets, key).write.mode("overwrite").format("parquet").bucketBy(buckets, key).sortBy(key)
+    writer.option("path", run_folder(spark, f"tables/{name}")).saveAsTable(name)
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('caseflow.source' = '{source}')")
+    return spark.table(name)
+
+
 @contextmanager
 def working_table(df: DataFrame, name: str) -> Iterator[DataFrame]:
     """Store ``df`` as table ``name`` while the block runs; then drop the table and its files."""
