@@ -89,58 +89,68 @@ def phrase_hits(postings: DataFrame, words: DataFrame, window: int) -> DataFrame
     )
 
 
-def proximity_matches(postings: DataFrame, words: DataFrame, rarest: int = 3, span: int = 50) -> DataFrame:
+def proximity_matches(postings: DataFrame, words: DataFrame, rarest: int = 5, missing: int = 1, span: int = 50) -> DataFrame:
     """Documents that hold an item's rarest terms close together, in any order: (doc_id, item_id, start).
 
-    ``start`` is the first position from which all of the item's ``rarest``
-    rarest distinct terms occur within ``span`` words.  It finds passages that
-    were reworded between their telling words.
+    Of the item's ``rarest`` rarest distinct terms among those that the index has, all
+    but ``missing`` have to occur within ``span`` words, from position ``start`` on.  So it finds passages that
+    were reworded between their telling words.  Items with fewer known terms are left to the exact search.
     """
     frequency = postings.groupBy("term").agg(F.count(F.lit(1)).alias("frequency"))
     by_rarity = Window.partitionBy("text_id").orderBy("frequency", "term")
     chosen = (
         words.select("text_id", "item_id", "term")
         .distinct()
-        .join(frequency, "term", "left")
-        .fillna(0, ["frequency"])
+        .join(frequency, "term")
         .withColumn("rank", F.row_number().over(by_rarity))
-        .where(F.col("rank") <= rarest)
-        .withColumn("needed", F.count(F.lit(1)).over(Window.partitionBy("text_id")))
+        .withColumn("known", F.count(F.lit(1)).over(Window.partitionBy("text_id")))
+        .where((F.col("rank") <= rarest) & (F.col("known") >= rarest))
+        .select("text_id", "item_id", "term")
     )
     ahead = Window.partitionBy("doc_id", "text_id").orderBy("pos").rangeBetween(0, span - 1)
     return (
-        postings.join(chosen, "term")
+        postings.join(small_side(stored(chosen)), "term")
         .withColumn("near", F.size(F.collect_set("term").over(ahead)))
-        .where(F.col("near") == F.col("needed"))
+        .where(F.col("near") >= rarest - missing)
         .groupBy("doc_id", "item_id")
         .agg(F.min("pos").alias("start"))
     )
 
 
-def contaminated_documents(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+def contaminated_documents(docs: DataFrame, items: DataFrame, window: int = 10, nearby: bool = False) -> DataFrame:
     """Documents with benchmark passages: doc_id, n_hit words and the sorted item_ids.
 
     A passage is ``window`` consecutive words of an item, or a whole shorter
     item.  Null and empty texts match nothing.  Rows that share a doc_id count
-    as one document; a null doc_id cannot be reported and is left out.
+    as one document; a null doc_id cannot be reported and is left out.  With ``nearby`` come the
+    items of :func:`proximity_matches`, as near_ids, also of documents without a passage.
     """
     words = item_terms(items)
     postings = positional_index(docs.where(F.col("doc_id").isNotNull()), words.select("term").distinct())
     hits = phrase_hits(postings, words, window)
     by_word = hits.groupBy("doc_id", "pos").agg(F.collect_set("item_id").alias("item_ids"))
-    return by_word.groupBy("doc_id").agg(
+    found = by_word.groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")
     )
+    if not nearby:
+        return found
+    near = proximity_matches(postings, words).groupBy("doc_id").agg(F.array_sort(F.collect_set("item_id")).alias("near_ids"))
+    return found.join(near, "doc_id", "full")
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """One row for every document: its words, words hit, and a hash over the items found."""
-    found = contaminated_documents(docs, items, window)
+    """One row for every document: its words, words hit, a hash over the items found, and how many items it may reword.
+
+    ``n_near_items`` counts the items of :func:`proximity_matches`; exact passages are among them.  Rows are told apart by
+    id and text, so those with a null or repeated doc_id are judged on their own.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = contaminated_documents(docs.select(key.alias("doc_id"), "text"), items, window, nearby=True).withColumnRenamed("doc_id", "_key")
     ids = F.coalesce(F.col("item_ids"), F.array().cast("array<string>"))
     n_hit = F.coalesce(F.col("n_hit"), F.lit(0))
     return (
-        docs.select("doc_id", F.size(terms(F.col("text"))).cast("long").alias("n_words"))
-        .join(found, "doc_id", "left")
+        docs.select(key.alias("_key"), "doc_id", F.size(terms(F.col("text"))).cast("long").alias("n_words"))
+        .join(found, "_key", "left")
         .select(
             "doc_id",
             "n_words",
@@ -148,5 +158,6 @@ def contamination_report(docs: DataFrame, items: DataFrame, window: int = 10) ->
             F.size(ids).cast("long").alias("n_items"),
             F.sha2(F.array_join(ids, ",").cast("binary"), 256).alias("items_sha256"),
             (n_hit > 0).alias("contaminated"),
+            F.coalesce(F.size("near_ids"), F.lit(0)).cast("long").alias("n_near_items"),
         )
     )

@@ -1,24 +1,29 @@
 """Remove multi-line passages that occurred before, anywhere in the corpus.
 
 Texts are cut into chunks of lines.  A rolling hash over the last lines decides
-where a chunk ends, so equal passages are cut alike wherever they stand.  Of a
-chunk of several lines that repeats, the first occurrence stays.
+where a chunk ends, so equal passages are cut alike wherever they stand.  Passages shorter than a
+chunk, and the lines at the edges of longer ones, are found by pairs of neighbouring lines.
+Of what repeats, the first occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.text import small_side, stored
+from caseflow.llm.text import row_key, small_side, stored
 
 # Lines in the rolling window, and the mean number of lines in a chunk.
 WINDOW = 2
 MEAN_LINES = 3
+# Words that two neighbouring lines need, so that a repeated sign-off doesn't count as a passage.
+PAIR_WORDS = 5
 
 
 def line_chunks(text: str, window: int = WINDOW, mean: int = MEAN_LINES) -> Iterator[tuple[int, list[str]]]:
@@ -43,79 +48,89 @@ def line_chunks(text: str, window: int = WINDOW, mean: int = MEAN_LINES) -> Iter
             start = i + 1
 
 
-def chunk_table(docs: DataFrame, with_text: bool) -> DataFrame:
-    """Chunks of several lines: doc_id, first_line, n_lines, digest and, if asked for, their text."""
+def line_units(text: str) -> Iterator[tuple[int, list[str]]]:
+    """(first line's number, lines) of whatever may repeat: chunks of several lines, and pairs of wordy neighbours."""
+    for first, lines in line_chunks(text):
+        if len(lines) > 2 and any(map(str.strip, lines)):
+            yield first, lines
+    lines = text.split("\n")
+    sizes = [len(line.split()) for line in lines]
+    for i, words in enumerate(sizes[1:]):
+        if words and sizes[i] and words + sizes[i] >= PAIR_WORDS:
+            yield i, lines[i : i + 2]
+
+
+def unit_table(docs: DataFrame, with_text: bool) -> DataFrame:
+    """The :func:`line_units` of every text: doc_id, first_line, n_lines, digest and, if asked for, their text."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owners, rows = [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
-                for first, lines in line_chunks(text or ""):
-                    if len(lines) > 1 and any(map(str.strip, lines)):
-                        joined = "\n".join(lines)
-                        digest = xxhash.xxh64_intdigest(joined) - (1 << 63)
-                        owners.append(i)
-                        rows.append((first, len(lines), digest, joined if with_text else None))
+                for first, lines in line_units(text or ""):
+                    joined = "\n".join(lines)
+                    owners.append(i)
+                    rows.append((first, len(lines), xxhash.xxh64_intdigest(joined) - (1 << 63), joined if with_text else None))
             columns = list(zip(*rows, strict=True)) or [[]] * 4
             types = [pa.int32(), pa.int32(), pa.int64(), pa.string()]
             arrays = [batch.column("doc_id").take(pa.array(owners, pa.int64())), *[pa.array(c, t) for c, t in zip(columns, types, strict=True)]]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "first_line", "n_lines", "digest", "chunk"])
+            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "first_line", "n_lines", "digest", "unit"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {id_type}, first_line int, n_lines int, digest long, chunk string")
+    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {id_type}, first_line int, n_lines int, digest long, unit string")
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Every chunk that is equal, byte by byte, to an earlier one: doc_id, first_line, n_lines.
+def repeated_units(docs: DataFrame) -> DataFrame:
+    """Every unit that is equal, byte by byte, to an earlier one: doc_id, first_line, n_lines.
 
     Earlier means a smaller doc_id, or an earlier line of the same document.
     """
-    digests = chunk_table(docs, with_text=False).groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    digests = unit_table(docs, with_text=False).groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     repeated = stored(digests.select("digest"))
-    found = stored(chunk_table(docs, with_text=True).join(small_side(repeated), "digest", "left_semi"))
+    found = stored(unit_table(docs, with_text=True).join(small_side(repeated), "digest", "left_semi"))
     place = F.struct("doc_id", "first_line")
-    first = found.groupBy(F.col("digest").alias("d"), F.col("chunk").alias("c")).agg(F.min(place).alias("first"))
-    same = (F.col("digest") == F.col("d")) & (F.col("chunk") == F.col("c"))
+    first = found.groupBy(F.col("digest").alias("d"), F.col("unit").alias("u")).agg(F.min(place).alias("first"))
+    same = (F.col("digest") == F.col("d")) & (F.col("unit") == F.col("u"))
     return found.join(stored(first), same).where(place > F.col("first")).select("doc_id", "first_line", "n_lines")
 
 
+def _without_lines(text: pd.Series, first: pd.Series, size: pd.Series) -> pd.DataFrame:
+    """``text`` without the ranges of lines that start at ``first`` and have ``size`` lines; ranges may overlap."""
+    out = []
+    for t, starts, sizes in zip(text, first, size):
+        if t is None:
+            out.append((None, 0))
+            continue
+        lines = t.split("\n")
+        edges = np.zeros(len(lines) + 1, np.int64)
+        np.add.at(edges, starts, 1)
+        np.add.at(edges, starts + sizes, -1)
+        stay = np.cumsum(edges[:-1]) == 0
+        out.append(("\n".join(line for line, s in zip(lines, stay) if s), int((~stay).sum())))
+    return pd.DataFrame(out, columns=["text", "n_removed"])
+
+
 def dedup_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated chunks taken out of ``text``, and the columns n_lines and n_removed.
+    """``docs`` with repeated passages taken out of ``text``, and the columns n_lines and n_removed.
 
-    All rows and columns stay.  A text that consists of repeated chunks becomes
-    empty; null stays null.  Rows that share a doc_id count as one document: they
-    lose the same lines.  The new columns replace older ones of their names.
+    All rows and columns stay.  A text that consists of repeated passages becomes
+    empty; null stays null.  Rows with a null or repeated doc_id lose their own repeated lines;
+    only rows equal in id and text count as one document.  The new columns replace older ones of their names.
     """
+    key = row_key(docs)
     gone = (
-        repeated_chunks(docs)
-        .distinct()
-        .groupBy(F.col("doc_id").alias("_doc_id"))
-        .agg(F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("_gone"))
-    )
-    lines = F.split("text", "\n")
-    # Parts of the line array that stay: from the end of each gap to the start of the next.
-    edges = F.concat(
-        F.array(F.struct(F.lit(0).alias("first_line"), F.lit(0).alias("n_lines"))),
-        "_gone",
-        F.array(F.struct(F.size("_lines").alias("first_line"), F.lit(0).alias("n_lines"))),
-    )
-    stay = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), F.size("_edges") - 1),
-            lambda i: F.slice(
-                "_lines",
-                F.col("_edges")[i - 1]["first_line"] + F.col("_edges")[i - 1]["n_lines"] + 1,
-                F.col("_edges")[i]["first_line"] - F.col("_edges")[i - 1]["first_line"] - F.col("_edges")[i - 1]["n_lines"],
-            ),
-        )
+        repeated_units(docs.select(key.alias("doc_id"), "text"))
+        .groupBy(F.col("doc_id").alias("_key"))
+        .agg(F.collect_list(F.struct("first_line", "n_lines")).alias("_gone"))
     )
-    removed = F.aggregate("_gone", F.lit(0), lambda n, g: n + g["n_lines"])
+    cut = docs.join(gone, key == F.col("_key"), "left")
+    touched = F.when(F.col("_gone").isNotNull(), F.col("text"))
+    without_lines = F.pandas_udf(_without_lines, "text string, n_removed long")
+    cut = cut.withColumn("_cut", without_lines(touched, F.col("_gone.first_line"), F.col("_gone.n_lines")))
+    n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long")
     return (
-        docs.join(gone, docs["doc_id"] == F.col("_doc_id"), "left")
-        .withColumn("_lines", lines)
-        .withColumn("_edges", edges)
-        .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(stay, "\n")))
-        .withColumn("n_lines", F.coalesce(F.size("_lines"), F.lit(0)).cast("long"))
-        .withColumn("n_removed", F.coalesce(removed, F.lit(0)).cast("long"))
-        .drop("_doc_id", "_gone", "_lines", "_edges")
+        cut.withColumn("n_lines", n_lines)
+        .withColumn("n_removed", F.col("_cut.n_removed"))
+        .withColumn("text", F.coalesce("_cut.text", "text"))
+        .drop("_key", "_gone", "_cut")
     )

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.components import connected_components
-from caseflow.llm.text import stored, without
+from caseflow.llm.text import row_key, small_side, stored
 
 HASH_SEED = 42
 # Distinct fingerprints that one task should compare, and those compared at once.
@@ -190,10 +190,19 @@ def fingerprint_hex(signed: str = "print"):
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, reach: int = 2) -> DataFrame:
-    """``docs`` with only the document of smallest id from each group of near duplicates.
+    """``docs`` with only one row of each group of near duplicates: that of the smallest doc_id.
 
-    Rows that share a doc_id are one document and stay or go together.  Rows
-    without a doc_id stay.
+    Every row is judged by its own text, so rows with a null or repeated doc_id, too, stay unless
+    another row is like them.
     """
-    groups = near_duplicate_groups(docs, shingle, reach)
-    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    key = row_key(docs)
+    groups = stored(near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), shingle, reach))
+    gone = small_side(groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_gone")).distinct())
+    kept = docs.join(gone, key == F.col("_gone"), "left_anti")
+    # Rows equal in id and text have one key, and all of them are still there.
+    again = stored(groups.groupBy(F.col("doc_id").alias("_again")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_again"))
+    if again.isEmpty():
+        return kept
+    again = small_side(again)
+    repeated = kept.join(again, key == F.col("_again")).dropDuplicates(["_again"]).drop("_again")
+    return kept.join(again, key == F.col("_again"), "left_anti").unionByName(repeated)

@@ -41,7 +41,9 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def without(docs: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is not among ``doc_ids`` (doc_id); null equals null."""
-    gone = small_side(stored(doc_ids.select(F.col("doc_id").alias("_gone_id")).distinct()))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_gone_id")), "left_anti")
+def row_key(docs: DataFrame) -> Column:
+    """What tells the rows of ``docs`` apart, so that ids may be null or repeat: doc_id, then a hash of the text.
+
+    Keys compare like the ids, null last.  Only rows equal in both share a key.
+    """
+    return F.struct(docs["doc_id"].isNull().alias("no_id"), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("hash"))

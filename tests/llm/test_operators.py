@@ -230,18 +230,28 @@ def test_contamination_by_windows_and_short_items(spark, docs, no_docs):
                     found |= match
         want[i, len(own), len(hit), len(found), hashlib.sha256(",".join(sorted(found)).encode()).hexdigest(), bool(hit)] += 1
     table = spark.createDataFrame(items, "item_id string, text string")
-    assert rows(contamination.contamination_report(docs, table), "*") == want
+    report = contamination.contamination_report(docs, table)
+    assert rows(report.drop("n_near_items"), "*") == want
     assert sum(n for k, n in want.items() if k[-1]) >= 3
     assert contamination.contamination_report(no_docs, table).count() == 0
     assert contamination.contamination_report(docs, table.limit(0)).where("contaminated").count() == 0
 
 
 def test_proximity_finds_reworded_passages(spark):
-    made = [(1, "zebra then some quokka and an okapi"), (2, "zebra " + "far " * 80 + "quokka okapi"), (3, "zebra only")]
-    table = spark.createDataFrame(made, "doc_id int, text string")
-    items = contamination.item_terms(spark.createDataFrame([("x", "okapi zebra quokka")], "item_id string, text string"))
-    postings = contamination.positional_index(table, items.select("term").distinct())
-    assert rows(contamination.proximity_matches(postings, items), "*") == Counter([(1, "x", 0)])
+    item = "why did okapi and zebra meet quokka at the lagoon of numbats"
+    made = [
+        (1, "one day zebra and some okapi met quokka near a lagoon full of numbats"),
+        (None, "okapi zebra quokka lagoon"),
+        (3, "okapi zebra " + "far " * 80 + "quokka lagoon numbats"),
+        (3, "the of and at why did meet okapi"),
+        (4, item),
+    ]
+    table = spark.createDataFrame([*made, *[(9, "why did the and at of meet")] * 9], "doc_id int, text string")
+    # The second item has a word that no document knows, and the third too few known ones.
+    items = [("x", item), ("y", item.replace("why", "unheard-of")), ("z", "okapi unheard")]
+    report = contamination.contamination_report(table, spark.createDataFrame(items, "item_id string, text string"))
+    got = Counter((r.doc_id, r.n_words, r.n_near_items, r.contaminated) for r in report.where("n_near_items > 0 or contaminated").collect())
+    assert got == Counter([(1, 14, 2, False), (None, 4, 2, False), (4, 12, 2, True)])
 
 
 def test_mix_reaches_targets(spark, docs, no_docs):
@@ -271,6 +281,17 @@ def test_line_dedup_keeps_first_occurrences(docs, no_docs):
     assert line_dedup.dedup_lines(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("length", [2, 3, 4, 6, 12, 40])
+def test_repeated_passages_go_at_any_length(spark, length):
+    lines = lambda seed, n: words(seed, 10 * n).split("\n")
+    passages = [lines(1000 * length + i, length) for i in range(10)]
+    # Each passage stands in three otherwise different texts, once at an end.
+    made = [(i, lines(2000 * length + i, 5), passages[i % 10], lines(3000 * length + i, 5 * (i < 20))) for i in range(30)]
+    table = spark.createDataFrame([(i, "\n".join(a + p + b)) for i, a, p, b in made], "doc_id int, text string")
+    after = {r.doc_id: r.text.split("\n") for r in line_dedup.dedup_lines(table).collect()}
+    assert all(after[i] == (a + p + b if i < 10 else a + b) for i, a, p, b in made)
+
+
 def test_chunk_boundaries_resist_shifts():
     text = words(8, 900)
     plain, shifted = ([lines for _, lines in line_dedup.line_chunks(t)] for t in (text, "a new first line\n" + text))

@@ -33,6 +33,8 @@ def test_rows_with_null_and_repeated_ids(spark, tmp_path):
     stages = dict(corpus_pipeline.STAGES)
     kept = stages["quality"](spark, docs, str(tmp_path))
     assert sorted(r.text for r in kept.collect()) == sorted(t for _, t, _ in made if "short" not in t)
+    for name in ("line_dedup", "near_duplicates"):
+        assert sorted(r.text for r in stages[name](spark, kept, str(tmp_path)).collect()) == sorted(r.text for r in kept.collect()), name
     kept = stages["decontamination"](spark, kept, str(tmp_path))
     assert sorted(r.text for r in kept.collect()) == sorted(t for _, t, _ in made[:11])
     # One source is taken one and a half times: every row once or twice.
@@ -41,6 +43,19 @@ def test_rows_with_null_and_repeated_ids(spark, tmp_path):
     assert 16 <= sum(copies.values()) <= 17
 
 
+def test_copies_go_whatever_their_ids(spark, tmp_path):
+    # Made-up documents: a passage that others have, under ids that are null or repeat, and one row five times.
+    own, passage = [words(800 + i, 90) for i in range(4)], words(810, 120)
+    made = [(1, passage), (7, own[0] + "\n" + passage), (7, own[1]), (None, own[2] + "\n" + passage), (None, own[3])] + [(8, words(820, 60))] * 5
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    stages = dict(corpus_pipeline.STAGES)
+    lines = Counter(line for r in stages["line_dedup"](spark, docs, str(tmp_path)).collect() for line in r.text.split("\n"))
+    assert all(lines[line] == 1 for text in own for line in text.split("\n"))
+    assert all(lines[line] == 1 for line in passage.split("\n"))
+    kept = stages["near_duplicates"](spark, docs.union(docs.where("doc_id is null")), str(tmp_path))
+    assert sorted(r.text for r in kept.collect()) == sorted({t for _, t in made})
+
+
 def test_whole_pipeline(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     assert corpus_pipeline.run(spark, folder).count() > 100
