@@ -10,11 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.llm.text import row_key, small_side, stored
@@ -65,7 +63,8 @@ def unit_table(docs: DataFrame, with_text: bool) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Some texts at a time, as units repeat each line up to three times.
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
             owners, rows = [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 for first, lines in line_units(text or ""):
@@ -94,22 +93,6 @@ def repeated_units(docs: DataFrame) -> DataFrame:
     return found.join(stored(first), same).where(place > F.col("first")).select("doc_id", "first_line", "n_lines")
 
 
-def _without_lines(text: pd.Series, first: pd.Series, size: pd.Series) -> pd.DataFrame:
-    """``text`` without the ranges of lines that start at ``first`` and have ``size`` lines; ranges may overlap."""
-    out = []
-    for t, starts, sizes in zip(text, first, size):
-        if t is None:
-            out.append((None, 0))
-            continue
-        lines = t.split("\n")
-        edges = np.zeros(len(lines) + 1, np.int64)
-        np.add.at(edges, starts, 1)
-        np.add.at(edges, starts + sizes, -1)
-        stay = np.cumsum(edges[:-1]) == 0
-        out.append(("\n".join(line for line, s in zip(lines, stay) if s), int((~stay).sum())))
-    return pd.DataFrame(out, columns=["text", "n_removed"])
-
-
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and the columns n_lines and n_removed.
 
@@ -118,19 +101,20 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     only rows equal in id and text count as one document.  The new columns replace older ones of their names.
     """
     key = row_key(docs)
-    gone = (
-        repeated_units(docs.select(key.alias("doc_id"), "text"))
-        .groupBy(F.col("doc_id").alias("_key"))
-        .agg(F.collect_list(F.struct("first_line", "n_lines")).alias("_gone"))
-    )
-    cut = docs.join(gone, key == F.col("_key"), "left")
-    touched = F.when(F.col("_gone").isNotNull(), F.col("text"))
-    without_lines = F.pandas_udf(_without_lines, "text string, n_removed long")
-    cut = cut.withColumn("_cut", without_lines(touched, F.col("_gone.first_line"), F.col("_gone.n_lines")))
-    n_lines = F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long")
+    gone = repeated_units(docs.select(key.alias("doc_id"), "text")).withColumn("end", F.col("first_line") + F.col("n_lines"))
+    # Units overlap.  What stays of a text lies between the furthest end so far and the next start.
+    earlier = Window.partitionBy("doc_id").orderBy("first_line", "end").rowsBetween(Window.unboundedPreceding, -1)
+    gone = gone.withColumn("from", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    gap = F.when(F.col("first_line") > F.col("from"), F.struct("from", (F.col("first_line") - F.col("from")).alias("size")))
+    gone = gone.groupBy(F.col("doc_id").alias("_key")).agg(F.array_sort(F.collect_list(gap)).alias("_gaps"), F.max("end").alias("_end"))
+    tail = F.struct(F.col("_end").alias("from"), F.size("_lines").alias("size"))
+    stay = F.flatten(F.transform(F.concat("_gaps", F.array(tail)), lambda g: F.slice("_lines", g["from"] + 1, g["size"])))
     return (
-        cut.withColumn("n_lines", n_lines)
-        .withColumn("n_removed", F.col("_cut.n_removed"))
-        .withColumn("text", F.coalesce("_cut.text", "text"))
-        .drop("_key", "_gone", "_cut")
+        docs.join(gone, key == F.col("_key"), "left")
+        .withColumn("_lines", F.split("text", "\n"))
+        .withColumn("_stay", F.when(F.col("_end").isNotNull(), stay))
+        .withColumn("text", F.when(F.col("_end").isNull(), F.col("text")).otherwise(F.array_join("_stay", "\n")))
+        .withColumn("n_lines", F.coalesce(F.size("_lines"), F.lit(0)).cast("long"))
+        .withColumn("n_removed", F.coalesce(F.size("_lines") - F.size("_stay"), F.lit(0)).cast("long"))
+        .drop("_key", "_gaps", "_end", "_lines", "_stay")
     )
