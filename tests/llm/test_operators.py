@@ -144,6 +144,35 @@ def test_licence_sentences_need_all_their_pieces(spark):
     assert {r.doc_id: r.licences for r in found} == {1: [], 2: ["MPL-2.0"], 3: ["MIT"], 4: ["GPL-2.0-or-later"], 5: [], 6: ["MPL-2.0"]}
 
 
+def test_licence_notices_name_their_licences(spark):
+    # Made-up documents around common notices.
+    bsd = [licences.SENTENCES[k].replace("<name>", "Example Widgets Inc") for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-no-endorsement")]
+    gpl = licences.SENTENCES["gpl-redistribute-3"].replace("<name>", "Widget")
+    want = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This project is licensed under the MIT License - see the LICENSE.md file for details.": ["MIT"],
+        'The ASF licenses this file to you under the Apache License, Version 2.0\n(the "License"); and so on.': ["Apache-2.0"],
+        "# SPDX-License-Identifier: MIT\nimport os": ["MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-3-Clause) */": ["BSD-3-Clause", "GPL-2.0-or-later"],
+        "Dual licensed under the MIT license and GPLv3+.": ["GPL-3.0-or-later", "MIT"],
+        "Title\nLicense: CC BY-SA 4.0\nText": ["CC-BY-SA-4.0"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "   GNU LESSER GENERAL PUBLIC LICENSE\n   Version 2.1, February 1999\n\nText": ["LGPL-2.1"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\nis mentioned.\nVersion 2.1, February 1999": [],
+        gpl.replace("General", "Affero General") + ".": ["AGPL-3.0-or-later"],
+        gpl + ".": ["GPL-3.0-or-later"],
+        "Copyright 2020 Example Widgets Inc. All rights reserved.\n\n" + ".\n\n".join(bsd) + ".": ["BSD-3-Clause"],
+        ".\n\n".join(bsd[:3]) + ".": ["BSD-2-Clause"],
+        "This project is not licensed under the MIT License.": [],
+        "It was released under the bridge. The license is long. License to drive. MIT is a school.": [],
+        "word " * 200_000 + ". Released under the MIT License.": ["MIT"],
+    }
+    table = spark.createDataFrame([(i, t, 0) for i, t in enumerate([*want, *want])], "doc_id int, text string, licences int")
+    found = {r.doc_id: r.licences for r in licences.recognise_licences(table).collect()}
+    assert [found[i] for i in range(2 * len(want))] == [*want.values()] * 2
+    assert licences.recognise_licences(table.limit(0)).count() == 0
+
+
 def _fingerprint(text):
     own = text.encode().lower().split()
     shingles = [b" ".join(own[k : k + 3]) for k in range(max(1, len(own) - 2))] if own else []
