@@ -32,8 +32,8 @@ from caseflow.llm.text import stored
 CHUNK_BYTES = 8 << 20
 # Training and scored tokens for each shard of words and pairs.
 SHARD_TOKENS = 2_000_000
-# A context's followers are dealt over so many shards.
-SPREAD = 16
+# A context's followers are dealt into one more part for each so many occurrences.
+PART_TOKENS = 50_000
 # A context seen n times also counts STRENGTH * n ** GROWTH pseudo-occurrences that
 # follow the single-word model: frequent words still meet new followers.
 STRENGTH, GROWTH = 2.0, 0.9
@@ -208,10 +208,11 @@ def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     return current, previous, numbers, counts, pairs, place
 
 
-def _deal_pairs(pairs: np.ndarray, numbers: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _deal_pairs(pairs: np.ndarray, numbers: np.ndarray, counts: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order of a chunk's pairs by shard, the shards in use, and their first places."""
     context, word = np.divmod(pairs, len(numbers))
-    mixed = (numbers[context] * np.uint64(SPREAD) + numbers[word] % np.uint64(SPREAD)) * _MIX
+    parts = (counts // PART_TOKENS + 1).astype(np.uint64)
+    mixed = (numbers[context] * _MIX + numbers[word] % parts[context]) * _MIX
     shard = (mixed >> np.uint64(32)) % np.uint64(shards)
     order = np.argsort(shard, kind="stable")
     used, first = np.unique(shard[order], return_index=True)
@@ -228,7 +229,7 @@ def _pair_requests(chunks: DataFrame, shards: int) -> DataFrame:
                 _, _, numbers, counts, pairs, place = _tokens(row)
                 trained = np.repeat(~np.array(row["held_out"], bool), row["lengths"])
                 times = np.bincount(place[trained], minlength=len(pairs)).astype(np.uint32)
-                order, used, first = _deal_pairs(pairs, numbers, shards)
+                order, used, first = _deal_pairs(pairs, numbers, counts, shards)
                 context, word = np.divmod(pairs, len(numbers))
                 for shard, own in zip(used.tolist(), np.split(order, first[1:]), strict=True):
                     columns = (numbers[context[own]], numbers[word[own]], times[own], counts[context[own]], counts[word[own]])
@@ -301,7 +302,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in batches:
             for row in batch.drop_columns(["ids"]).to_pylist():
                 current, previous, numbers, counts, pairs, place = _tokens(row)
-                order, _, _ = _deal_pairs(pairs, numbers, shards)
+                order, _, _ = _deal_pairs(pairs, numbers, counts, shards)
                 codes = np.empty(len(pairs), np.uint8)
                 codes[order] = np.concatenate([_unpack(a["codes"], np.uint8) for a in row["pair_answers"]])
                 base = np.log10((counts + 0.1) / (total + 0.1 * (known + 1)))
