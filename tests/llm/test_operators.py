@@ -53,6 +53,37 @@ def test_language_model_counts_and_probabilities(docs, no_docs):
     assert language_model.score_documents(no_docs, F.lit(False)).count() == 0
 
 
+def test_language_model_scores_equal_a_plain_model(docs):
+    tokens = {i: [None, *t.encode().lower().split(), None] for i, t in texts(docs)}
+    trained = [tokens[i] for i, _ in texts(docs) if zlib.crc32(str(i).encode()) % 10]
+    seen = Counter(w for own in trained for w in own[1:])
+    pairs = Counter(pair for own in trained for pair in zip(own, own[1:]))
+    total = sum(seen.values())
+    unseen = (sum(n == 1 for n in seen.values()) + 1) / (total + 2)
+
+    def log10(before, word):
+        alone = (1 - unseen) * seen[word] / total if seen[word] else unseen
+        pseudo = language_model.STRENGTH * max(seen[before], 1) ** language_model.GROWTH
+        exact = np.log10((pairs[before, word] + pseudo * alone) / (seen[before] + pseudo))
+        # Pairs that were seen are kept in steps.
+        return np.round(exact * language_model.STEPS) / language_model.STEPS if pairs[before, word] else exact
+
+    want = {i: sum(map(log10, own, own[1:])) for i, own in tokens.items()}
+    assert {r.doc_id: r.score for r in language_model.score_documents(docs, language_model.every_tenth()).collect()} == pytest.approx(want)
+
+
+def test_followers_of_frequent_words_are_dealt_over_many_shards():
+    numbers, counts = np.arange(5000, dtype=np.uint64), np.full(5000, 3)
+    counts[0] = 100 * language_model.PART_TOKENS
+    pairs = np.concatenate([np.arange(5000), 5000 + np.arange(5000)])
+    order, used, first = language_model._deal_pairs(pairs, numbers, counts, 40)
+    parts = np.split(order, first[1:])
+    assert sorted(np.concatenate(parts).tolist()) == list(range(10_000))
+    frequent = [int((part < 5000).sum()) for part in parts]
+    assert len(used) > 30 and max(frequent) < 500
+    assert sum((part >= 5000).any() for part in parts) == 1
+
+
 def test_trie_returns_stored_codes_only(tmp_path):
     rng = np.random.default_rng(1)
     pairs = np.unique(rng.integers(0, 300, (2000, 2)), axis=0).astype(np.uint64)
@@ -83,6 +114,25 @@ def test_passage_of_two_common_phrases(spark):
     assert rows(found, "source_id", "doc_id", "start", "n_words", "similarity") == Counter([(10, 20, 50, 60, 1.0)])
 
 
+def test_passage_whose_parts_are_common(spark):
+    # Made-up words: two documents share 60 words, and 248 others hold 30 of them each.
+    shared = words(1200, 60).split()
+    made = [(i, words(1300 + i, 40) + " " + " ".join(shared[i % 31 : i % 31 + 30])) for i in range(250) if i not in (100, 150)]
+    made += [(i, words(1300 + i, 40) + " " + " ".join(shared) + " " + words(1600 + i, 40)) for i in (100, 150)]
+    found = passages.shared_passages(spark.createDataFrame(made, "doc_id int, text string"))
+    assert rows(found, "source_id", "doc_id", "start", "n_words", "similarity") == Counter([(100, 150, 40, 60, 1.0)])
+
+
+def test_seeds_of_many_texts_are_those_of_each():
+    rng = np.random.default_rng(4)
+    codes = [rng.integers(0, 50, n).astype(np.uint32) for n in [*range(20), 0, 300, 4, 5, 70]]
+    hashes, at, owner = passages.seeds(codes)
+    alone = [passages.seeds([c])[:2] for c in codes]
+    assert hashes.tolist() == [h for own, _ in alone for h in own.tolist()] and at.tolist() == [x for _, own in alone for x in own.tolist()]
+    assert np.bincount(owner, minlength=len(codes)).tolist() == [len(own) for own, _ in alone]
+    assert all((len(own) > 0) == (len(c) >= passages.SEED_WORDS) for (own, _), c in zip(alone, codes, strict=True))
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = np.random.default_rng(2)
     for _ in range(30):
