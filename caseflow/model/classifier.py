@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +30,11 @@ from caseflow.plans.training_data import WORD_PATTERN
 from caseflow.sources import files
 
 
+# Each part of the training rows costs every optimizer step a gradient of the model's full size.
+# Larger inputs get larger parts; there are more only if the cluster has more cores.
+TRAINING_PARTS = 64
+
+
 @dataclass(frozen=True)
 class TextModelParams:
     """Settings of the classifier; the defaults are the ones the jobs use."""
@@ -146,6 +151,20 @@ def train_classifier(
     return next(train_classifiers(train, dictionary, [params.max_iter], params, text_col, label_col))
 
 
+def with_dense_coefficients(model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """``model`` with its coefficients in a dense matrix.
+
+    A fitted model keeps them sparse if many words never occurred.  Scoring a text then walks
+    through the coefficients of all words, instead of looking up those of its own.
+    """
+    fitted = model._java_obj
+    jvm = SparkSession.active().sparkContext._jvm
+    dense = jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+        fitted.uid(), fitted.coefficientMatrix().toDense(), fitted.interceptVector(), fitted.numClasses(), True
+    )
+    return LogisticRegressionModel._from_java(fitted.copyValues(dense, jvm.org.apache.spark.ml.param.ParamMap()))
+
+
 def train_classifiers(
     train: DataFrame,
     dictionary: DataFrame,
@@ -157,13 +176,16 @@ def train_classifiers(
     """One classifier per number of optimizer ``iterations``; all share features computed once."""
     width = dictionary_width(dictionary)
     data = with_label_metadata(train.select(F.col(text_col).alias("text"), F.col(label_col)), width, label_col)
-    *text_stages, regression = build_pipeline(params, "text", label_col).getStages()
-    features = Pipeline(stages=text_stages).fit(data)
+    tokenizer, tf, idf, regression = build_pipeline(params, "text", label_col).getStages()
     checkpoint_root(train.sparkSession)
-    vectors = features.transform(data).select("features", label_col).checkpoint(eager=True)
+    # Texts are cut into words once, for the weights and for every model.
+    counted = tf.transform(tokenizer.transform(data)).select("_tf", label_col).checkpoint(eager=True)
+    weights = idf.fit(counted)
+    parts = max(TRAINING_PARTS, train.sparkSession.sparkContext.defaultParallelism)
+    vectors = weights.transform(counted).select("features", label_col).coalesce(parts)
     for steps in iterations:
         fitted = regression.copy({regression.maxIter: steps}).fit(vectors)
-        yield TextClassifier(PipelineModel([*features.stages, fitted]), dictionary.select("code", "category"))
+        yield TextClassifier(PipelineModel([tokenizer, tf, weights, with_dense_coefficients(fitted)]), dictionary.select("code", "category"))
 
 
 def evaluate(scored: DataFrame, label_col: str = "label") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import functions as F
 
 from caseflow import jobs
@@ -57,3 +58,15 @@ def test_every_word_of_a_long_text_counts(spark):
     model = train_classifier(spark.createDataFrame(rows, "text string, label int"), codes)
     scored = model.score(spark.createDataFrame([(filler + "raccoon",), (filler + "tent",)], "text string"))
     assert [r.predicted_id for r in scored.select("predicted_id").collect()] == ["animal", "camp"]
+
+
+def test_scoring_looks_up_only_the_words_of_a_text(spark):
+    # Few of all possible words occur, for which a fitted model would keep sparse coefficients.
+    rows = [("dead raccoon", 0), ("tent camp", 1)] * 10
+    codes = spark.createDataFrame([(0, "animal"), (1, "camp")], "code int, category string")
+    model = train_classifier(spark.createDataFrame(rows, "text string, label int"), codes)
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"
+    model.save(path)
+    for regression in (model.pipeline.stages[-1], TextClassifier.load(spark, path).pipeline.stages[-1]):
+        assert isinstance(regression.coefficientMatrix, DenseMatrix)
+        assert (regression.getMaxIter(), regression.getRegParam(), regression.getLabelCol()) == (20, 0.01, "label")
