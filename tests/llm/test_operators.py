@@ -114,6 +114,16 @@ def test_passage_of_two_common_phrases(spark):
     assert rows(found, "source_id", "doc_id", "start", "n_words", "similarity") == Counter([(10, 20, 50, 60, 1.0)])
 
 
+def test_passage_whose_every_part_is_common(spark):
+    # Made-up texts: two hold 60 words, and many before and after them hold any 43 of those in a row.
+    passage = words(835, 60).split()
+    parts = [" ".join(passage[i : i + 43]) for i in range(18)] * 16
+    made = [(i + 1000 * (i >= 144), f"{words(3000 + i, 30)} {part} {words(4000 + i, 30)}") for i, part in enumerate(parts)]
+    made += [(500 + i, f"{words(840 + i, 40)} {' '.join(passage)} {words(850 + i, 40)}") for i in range(2)]
+    found = passages.shared_passages(spark.createDataFrame(made, "doc_id int, text string")).collect()
+    assert [(r.source_id, r.doc_id, r.start, r.n_words, r.similarity) for r in found] == [(500, 501, 40, 60, 1.0)]
+
+
 def test_passage_whose_parts_are_common(spark):
     # Made-up words: two documents share 60 words, and 248 others hold 30 of them each.
     shared = words(1200, 60).split()
