@@ -17,10 +17,13 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.common import _py2java
+from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,18 +154,22 @@ def train_classifier(
     return next(train_classifiers(train, dictionary, [params.max_iter], params, text_col, label_col))
 
 
-def with_dense_coefficients(model: LogisticRegressionModel) -> LogisticRegressionModel:
-    """``model`` with its coefficients in a dense matrix.
+def with_all_features(model: LogisticRegressionModel, features: Sequence[int], width: int) -> LogisticRegressionModel:
+    """``model``, fitted on some of ``width`` features, as a model of all of them; the others have no weight.
 
-    A fitted model keeps them sparse if many words never occurred.  Scoring a text then walks
-    through the coefficients of all words, instead of looking up those of its own.
+    Its coefficients are in a dense matrix.  In a sparse one, scoring a text would walk through
+    the coefficients of all words, instead of looking up those of its own.
     """
     fitted = model._java_obj
     jvm = SparkSession.active().sparkContext._jvm
-    dense = jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
-        fitted.uid(), fitted.coefficientMatrix().toDense(), fitted.interceptVector(), fitted.numClasses(), True
+    weights = np.zeros((model.coefficientMatrix.numRows, width))
+    weights[:, features] = model.coefficientMatrix.toArray()
+    matrix = _py2java(SparkSession.active().sparkContext, DenseMatrix(*weights.shape, weights.ravel(order="F")))
+    full = jvm.org.apache.spark.ml.classification.LogisticRegressionModel(
+        fitted.uid(), matrix, fitted.interceptVector(), fitted.numClasses(), True
     )
-    return LogisticRegressionModel._from_java(fitted.copyValues(dense, jvm.org.apache.spark.ml.param.ParamMap()))
+    whole = LogisticRegressionModel._from_java(fitted.copyValues(full, jvm.org.apache.spark.ml.param.ParamMap()))
+    return whole.setFeaturesCol("features")
 
 
 def train_classifiers(
@@ -183,9 +190,16 @@ def train_classifiers(
     weights = idf.fit(counted)
     parts = max(TRAINING_PARTS, train.sparkSession.sparkContext.defaultParallelism)
     vectors = weights.transform(counted).select("features", label_col).coalesce(parts)
+    # A feature that is the same in every text gets no weight.  Left out, it doesn't make every step's gradient longer.
+    varying = VarianceThresholdSelector(featuresCol="features", outputCol="_varying").fit(vectors)
+    used = varying.selectedFeatures
+    if used:
+        vectors = varying.transform(vectors).select("_varying", label_col)
+        regression = regression.copy({regression.featuresCol: "_varying"})
     for steps in iterations:
         fitted = regression.copy({regression.maxIter: steps}).fit(vectors)
-        yield TextClassifier(PipelineModel([tokenizer, tf, weights, with_dense_coefficients(fitted)]), dictionary.select("code", "category"))
+        fitted = with_all_features(fitted, used or range(params.num_features), params.num_features)
+        yield TextClassifier(PipelineModel([tokenizer, tf, weights, fitted]), dictionary.select("code", "category"))
 
 
 def evaluate(scored: DataFrame, label_col: str = "label") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import DenseMatrix
 from pyspark.sql import functions as F
 
@@ -70,3 +71,20 @@ def test_scoring_looks_up_only_the_words_of_a_text(spark):
     for regression in (model.pipeline.stages[-1], TextClassifier.load(spark, path).pipeline.stages[-1]):
         assert isinstance(regression.coefficientMatrix, DenseMatrix)
         assert (regression.getMaxIter(), regression.getRegParam(), regression.getLabelCol()) == (20, 0.01, "label")
+
+
+def test_training_steps_are_as_long_as_the_words_that_occur(spark, monkeypatch):
+    fit, sizes = LogisticRegression._fit, []
+
+    def noted(self, data):
+        model = fit(self, data)
+        sizes.append(model.numFeatures)
+        return model
+
+    monkeypatch.setattr(LogisticRegression, "_fit", noted)
+    # Made-up texts of five words, one of which is in all of them and tells nothing.
+    rows = [("the dead raccoon", 0), ("the tent camp", 1)] * 10
+    codes = spark.createDataFrame([(0, "animal"), (1, "camp")], "code int, category string")
+    model = train_classifier(spark.createDataFrame(rows, "text string, label int"), codes)
+    assert sizes == [4]
+    assert model.pipeline.stages[-1].numFeatures == 1 << 16
