@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, VarianceThresholdSelector
+from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, RegexTokenizer, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.common import _py2java
 from pyspark.ml.linalg import DenseMatrix
@@ -172,6 +172,17 @@ def with_all_features(model: LogisticRegressionModel, features: Sequence[int], w
     return whole.setFeaturesCol("features")
 
 
+def only_features(counted: DataFrame, features: Sequence[int], label_col: str) -> DataFrame:
+    """``counted`` (_tf and the label) with the counts of ``features`` alone, in their order.
+
+    Each text's own words are looked up, however many features there are.
+    """
+    found = F.arrays_zip(F.unwrap_udt("_tf")["indices"].alias("i"), F.unwrap_udt("_tf")["values"].alias("n"))
+    names = F.flatten(F.transform(found, lambda f: F.array_repeat(f["i"].cast("string"), f["n"].cast("int"))))
+    lookup = CountVectorizerModel.from_vocabulary([str(f) for f in features], "_names", "_tf")
+    return lookup.transform(counted.select(names.alias("_names"), label_col)).select("_tf", label_col)
+
+
 def train_classifiers(
     train: DataFrame,
     dictionary: DataFrame,
@@ -188,14 +199,13 @@ def train_classifiers(
     # Texts are cut into words once, for the weights and for every model.
     counted = tf.transform(tokenizer.transform(data)).select("_tf", label_col).checkpoint(eager=True)
     weights = idf.fit(counted)
-    parts = max(TRAINING_PARTS, train.sparkSession.sparkContext.defaultParallelism)
-    vectors = weights.transform(counted).select("features", label_col).coalesce(parts)
     # A feature that is the same in every text gets no weight.  Left out, it doesn't make every step's gradient longer.
-    varying = VarianceThresholdSelector(featuresCol="features", outputCol="_varying").fit(vectors)
+    varying = VarianceThresholdSelector(featuresCol="features", outputCol="_varying").fit(weights.transform(counted))
     used = varying.selectedFeatures
     if used:
-        vectors = varying.transform(vectors).select("_varying", label_col)
-        regression = regression.copy({regression.featuresCol: "_varying"})
+        counted = only_features(counted, used, label_col).checkpoint(eager=True)
+    parts = max(TRAINING_PARTS, train.sparkSession.sparkContext.defaultParallelism)
+    vectors = (idf.fit(counted) if used else weights).transform(counted).select("features", label_col).coalesce(parts)
     for steps in iterations:
         fitted = regression.copy({regression.maxIter: steps}).fit(vectors)
         fitted = with_all_features(fitted, used or range(params.num_features), params.num_features)

@@ -6,11 +6,11 @@ import os
 import tempfile
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import DenseMatrix
+from pyspark.ml.linalg import DenseMatrix, Vectors
 from pyspark.sql import functions as F
 
 from caseflow import jobs
-from caseflow.model.classifier import TextClassifier, train_classifier
+from caseflow.model.classifier import TextClassifier, only_features, train_classifier
 from caseflow.operators.labels import dictionary
 from caseflow.plans import classification
 from caseflow.sources.tables import Tables
@@ -88,3 +88,11 @@ def test_training_steps_are_as_long_as_the_words_that_occur(spark, monkeypatch):
     model = train_classifier(spark.createDataFrame(rows, "text string, label int"), codes)
     assert sizes == [4]
     assert model.pipeline.stages[-1].numFeatures == 1 << 16
+
+
+def test_features_are_looked_up_for_the_words_of_each_text(spark):
+    rows = [(Vectors.sparse(100, {3: 2.0, 40: 1.0, 99: 1.0}), 0.0), (Vectors.sparse(100, {7: 1.0}), 1.0), (Vectors.sparse(100, {}), 2.0)]
+    kept = only_features(spark.createDataFrame(rows, ["_tf", "label"]), [3, 41, 99], "label")
+    assert {r.label: r["_tf"] for r in kept.collect()} == {
+        0.0: Vectors.sparse(3, {0: 2.0, 2: 1.0}), 1.0: Vectors.sparse(3, {}), 2.0: Vectors.sparse(3, {})
+    }
