@@ -245,11 +245,22 @@ def csv_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class TrainingData:
-    """The encoded periods of one table folder, built lazily."""
+    """The encoded periods of one table folder, built lazily.
 
-    def __init__(self, t: Tables):
+    With ``both_periods`` the corpus is stored when first needed, so that training
+    and scoring share one computation of it.
+    """
+
+    def __init__(self, t: Tables, both_periods: bool = False):
         self.t = t
-        self.corpus = _corpus(t)
+        self.both_periods = both_periods
+
+    @cached_property
+    def corpus(self) -> DataFrame:
+        if not self.both_periods:
+            return _corpus(self.t)
+        checkpoint_root(self.t.spark)
+        return _corpus(self.t).select("request_id", "created_at", "request_type", "alldetails").checkpoint()
 
     @property
     def post_rows(self) -> DataFrame:
@@ -569,7 +580,7 @@ def score_history_with_saved_model(
     Another model or changed tables start a new run.
     """
     t = Tables(spark, folder)
-    data = TrainingData(t)
+    data = TrainingData(t, both_periods=True)
     name, model = saved_classifiers(spark, folder).newest_or(lambda: _trained(data))
     inputs = [t.path(n) for n in ("service_requests", "request_answers", "type_merges", "category_codes")]
     run = scoring.ScoringRun(spark, f"{output_root(spark)}/score_history/{name}-{files.fingerprint(spark, inputs)}")
@@ -618,13 +629,13 @@ def suspect_request_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def learned_reclassification_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Train on later data, score every earlier row, and count predictions of the new category."""
-    data = TrainingData(Tables(spark, folder))
+    data = TrainingData(Tables(spark, folder), both_periods=True)
     scored = scoring.score_rows(_trained(data), data.unlabelled)
     return classification.learned_estimate(scored)
 
 
 def _learned_run(spark: SparkSession, folder: str, root: str) -> scoring.ScoringRun:
-    data = TrainingData(Tables(spark, folder))
+    data = TrainingData(Tables(spark, folder), both_periods=True)
     _, model = ModelStore(spark, f"{root}/model").newest_or(lambda: _trained(data))
     # Tables of their own: the supplied scores' results stay as they are.
     run = scoring.ScoringRun(spark, root, "learned_results", "learned_final_types")

@@ -43,11 +43,12 @@ def attach_answers(current: DataFrame, chosen: DataFrame) -> DataFrame:
     """
     requests = current.select("request_id", "created_at", "request_type", "details")
     answers = chosen.select("request_id", "answer")
+    # Both joins read the same requests, so these are reduced to their current versions only once.
+    known = requests.where("request_id is not null")
     # Answers stream and the one request row per key is buffered.
-    matched = answers.join(requests, "request_id", "inner").select(*requests.columns, "answer")
-    unmatched = requests.join(answers.select("request_id").distinct(), "request_id", "left_anti").withColumn(
-        "answer", F.lit(None).cast("string")
-    )
+    matched = answers.join(known, "request_id", "inner").select(*requests.columns, "answer")
+    unmatched = known.join(answers.select("request_id").distinct(), "request_id", "left_anti")
+    unmatched = unmatched.unionByName(requests.where("request_id is null")).withColumn("answer", F.lit(None).cast("string"))
     joined = matched.unionByName(unmatched)
     return joined.select(
         "request_id",

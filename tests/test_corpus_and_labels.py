@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
-from caseflow import schemas
+from caseflow import jobs, schemas
 from caseflow.config import INQUIRY_QUESTION
 from caseflow.functions.scores import argmax_label
 from caseflow.functions.text import format_prediction
@@ -166,3 +168,31 @@ def test_reclassification_estimate_sums_to_population(spark):
 def test_corpus_keeps_request_without_answers(spark):
     got = _corpus(spark).where(F.col("request_id") == 5).collect()
     assert len(got) == 1 and got[0].answer is None
+
+
+def test_requests_are_reduced_to_current_versions_once(spark):
+    joined = _corpus(spark)
+    joined.collect()
+    assert "ReusedExchange" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_corpus_keeps_a_request_without_an_id(spark):
+    reqs = requests(spark, [(None, "T", "2022-06-26 00:00:00", "Open", "a"), (1, "T", "2022-06-26 00:00:00", "Open", "b")])
+    joined = corpus.detail_text_corpus(current_versions(reqs), answers(spark, [(None, Q, "x"), (1, Q, "c")]))
+    assert sorted(r.alldetails for r in joined.collect()) == ["a ", "b c"]
+
+
+def test_both_periods_share_one_stored_corpus(spark):
+    tables = SimpleNamespace(
+        spark=spark,
+        service_requests=requests(spark, [(1, "T", "2022-06-01 00:00:00", "Open", "old"), (2, "T", "2022-07-01 00:00:00", "Open", "new")]),
+        request_answers=answers(spark, [(1, Q, "b")]),
+        type_merges=spark.createDataFrame([], schemas.TYPE_MERGES),
+        category_codes=spark.createDataFrame([("v2", 0, "T")], "model_version string, code int, category string"),
+    )
+    shared = jobs.TrainingData(tables, both_periods=True)
+    assert shared.corpus is shared.corpus
+    assert "Join" not in shared.pre_rows._jdf.queryExecution().optimizedPlan().toString()
+    for data in (shared, jobs.TrainingData(tables)):
+        assert [(r.servreqid, r.text) for r in data.unlabelled.collect()] == [("1", "old b")]
+        assert [r.servreqid for r in data.post_split.collect()] == ["2"]
