@@ -36,6 +36,15 @@ STORED_BLOCK = StructType(
 BACKFILL_COLS = [*backfill.SCORED_COLS, "block_id", "final_type"]
 
 
+# Spark jobs that a long run is cut into; each also lists, logs and commits its blocks.
+SCORING_JOBS = 10
+
+
+def blocks_at_once(n_blocks: int, cores: int) -> int:
+    """Blocks that one Spark job scores: two for every core, or more where there would be over SCORING_JOBS jobs."""
+    return max(2 * cores, -(-n_blocks // SCORING_JOBS))
+
+
 def assign_blocks(rows: DataFrame, size: int = BLOCK_SIZE, seed: int = SPLIT_SEED) -> DataFrame:
     """Rows in seeded random order, cut into blocks of ``size`` by ``block_id``, from 0."""
     order = training_data.seeded_order(["servreqid", "text", "id", "label", "_copy"], seed)
@@ -137,8 +146,8 @@ class ScoringRun:
 
         ``rows()`` gives the encoded rows to score.  They are numbered, cut into
         blocks of ``size`` and set aside by the first call; later calls, also after
-        a stop, find every row in its old block.  Each Spark job scores some blocks for
-        every core, so a stop loses little and a large cluster stays busy.
+        a stop, find every row in its old block.  A stop loses the Spark job that is
+        running, which :func:`blocks_at_once` keeps a small part of the whole.
         """
         spark, store = self.spark, self.store
         if not store.has_rows():
@@ -153,7 +162,7 @@ class ScoringRun:
         )
         wanted = blocks if block_ids is None else set(block_ids).intersection(blocks)
         scored = score_rows(model, aside).select(*BACKFILL_COLS)
-        at_once = 2 * spark.sparkContext.defaultParallelism
+        at_once = blocks_at_once(len(blocks), spark.sparkContext.defaultParallelism)
         return store.resume(scored, wanted, ranges, max_blocks, by_block=True, at_once=at_once)
 
 

@@ -12,6 +12,7 @@ from caseflow import jobs
 from caseflow.model.classifier import ModelStore, train_classifier
 from caseflow.plans import classification
 from caseflow.plans.scoring import ScoringRun
+from caseflow.sources.blocks import BlockStore
 
 ENCODED = "servreqid string, text string, origid string, id string, label int"
 
@@ -59,6 +60,20 @@ def test_stopped_run_continues_at_its_first_unfinished_block(spark, model):
         ("old tent", "HSG-Unauthorized Encampment"), ("raccoon, two of them", "Dead Animal")}
 
 
+def test_long_runs_take_no_more_jobs(spark, model, monkeypatch):
+    written, write = [], BlockStore.write
+
+    def noted(store, scored, block_ids=None, *more):
+        written.append(len(block_ids))
+        return write(store, scored, block_ids, *more)
+
+    monkeypatch.setattr(BlockStore, "write", noted)
+    run = ScoringRun(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert run.score(model, lambda: history(spark, 150), size=1) == list(range(150))
+    assert sum(written) == 150 and len(written) == 10
+    assert run.stored_rows().count() == run.store.read_log().count() == 150
+
+
 def test_run_without_rows(spark, model):
     run = ScoringRun(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     assert run.score(model, lambda: history(spark, 0)) == []
