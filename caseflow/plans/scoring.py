@@ -34,6 +34,7 @@ STORED_BLOCK = StructType(
 )
 
 BACKFILL_COLS = [*backfill.SCORED_COLS, "block_id", "final_type"]
+PREVIEW_ROWS = 10
 
 
 # Spark jobs that a long run is cut into; each also lists, logs and commits its blocks.
@@ -104,11 +105,23 @@ class ScoringRun:
         """Every stored block row, read back by column name."""
         return self.store.read_blocks(STORED_BLOCK).select(*BACKFILL_COLS)
 
+    def first_blocks(self, rows: DataFrame, n: int) -> DataFrame:
+        """Those of the :meth:`stored_rows` in the first blocks that hold ``n`` rows; later blocks' files stay closed."""
+        ids = [block_id for block_id, _ in self.store.block_folders()]
+        taken = 1
+        while taken < len(ids):
+            first = rows.where(F.col("block_id") <= ids[taken - 1])
+            # A block written by another tool may have a header and no rows.
+            if first.limit(n).count() == n:
+                return first
+            taken *= 2
+        return rows
+
     def consolidate(self) -> DataFrame:
         """One pipe-delimited export (header, no index) of every block found on storage, plus a preview."""
         rows = self.stored_rows()
         write_delimited(rows.select(*backfill.SCORED_COLS), self.export_path, sep="|")
-        preview = backfill.consolidated_preview(rows)
+        preview = backfill.consolidated_preview(self.first_blocks(rows, PREVIEW_ROWS), PREVIEW_ROWS)
         write_delimited(preview, self.preview_path, sep="|", single_file=True)
         return read_delimited(self.spark, self.export_path, SCORED_EXPORT, sep="|")
 
@@ -125,14 +138,14 @@ class ScoringRun:
     def run(self, scored: DataFrame) -> DataFrame:
         """Every step over already scored rows: blocks, run log, export, preview, results table, final types."""
         self.write_blocks(scored)
-        return self.publish()
+        self.publish()
+        return self.stored_rows()
 
-    def publish(self) -> DataFrame:
-        """Export, preview, results table and final types of the stored blocks, which are read back."""
+    def publish(self) -> None:
+        """Store export, preview, results table and final types of the stored blocks."""
         self.consolidate()
         self.load_results()
         self.finalize()
-        return self.stored_rows()
 
     def score(
         self,
@@ -154,7 +167,9 @@ class ScoringRun:
             store.set_aside(assign_blocks(rows(), size))
         schema = StructType([*ENCODED_CORPUS.fields, StructField("block_id", IntegerType())])
         aside = spark.read.schema(schema).parquet(store.rows_path)
-        n = aside.count()
+        # All blocks but the last are full.
+        last = max(store.set_aside_blocks(), default=0)
+        n = last * size + aside.where(F.col("block_id") == last).count()
         blocks = range(-(-n // size))
         start = F.col("id") * size
         ranges = spark.range(len(blocks)).select(

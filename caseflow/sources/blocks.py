@@ -57,6 +57,10 @@ class BlockStore:
         """Whether :meth:`set_aside` has stored its rows to the end."""
         return self._exists(f"{self.rows_path}/_SUCCESS")
 
+    def set_aside_blocks(self) -> list[int]:
+        """Ids of the blocks that :meth:`set_aside` has stored, found by listing."""
+        return [block_id for block_id, _ in self._folders_in(self.rows_path)]
+
     # -- writing ---------------------------------------------------------------------
 
     def set_aside(self, rows: DataFrame) -> DataFrame:
@@ -127,8 +131,11 @@ class BlockStore:
 
     def block_folders(self) -> list[tuple[int, str]]:
         """``(block_id, folder)`` of every block on storage, found by listing."""
-        named = files.folders(self.spark, self.blocks_path)
-        found = [(int(name.split("=", 1)[1]), path) for name, path in named.items() if name.startswith("block_id=")]
+        return self._folders_in(self.blocks_path)
+
+    def _folders_in(self, path: str) -> list[tuple[int, str]]:
+        named = files.folders(self.spark, path)
+        found = [(int(name.split("=", 1)[1]), folder) for name, folder in named.items() if name.startswith("block_id=")]
         return sorted(found)
 
     def _header_of(self, folder: str) -> tuple[str, ...] | None:

@@ -7,14 +7,18 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from caseflow import jobs
 from caseflow.model.classifier import ModelStore, train_classifier
-from caseflow.plans import classification
+from caseflow.plans import backfill, classification
 from caseflow.plans.scoring import ScoringRun
+from caseflow.schemas import SCORED_EXPORT
 from caseflow.sources.blocks import BlockStore
+from caseflow.sources.delimited import read_delimited
 
 ENCODED = "servreqid string, text string, origid string, id string, label int"
+PREVIEW = StructType([StructField("row_idx", IntegerType()), *SCORED_EXPORT.fields])
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +78,23 @@ def test_long_runs_take_no_more_jobs(spark, model, monkeypatch):
     assert run.stored_rows().count() == run.store.read_log().count() == 150
 
 
+def test_preview_opens_only_the_blocks_it_shows(spark, model):
+    run = ScoringRun(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    run.score(model, lambda: history(spark), size=10)
+    rows = run.stored_rows()
+    blocks = lambda n: sorted({r.block_id for r in run.first_blocks(rows, n).collect()})
+    assert [blocks(n) for n in (1, 10, 11, 21, 99)] == [[0], [0], [0, 1], [0, 1, 2, 3], [0, 1, 2, 3, 4, 5]]
+    # Block 0 keeps its header only.
+    emptied = rows.limit(0).drop("block_id").withColumn("ready_ns", F.lit(0))
+    emptied.write.mode("overwrite").option("header", "true").csv(run.store.block_path(0))
+    rows = run.stored_rows()
+    assert blocks(10) == [1]
+    run.consolidate()
+    want = backfill.consolidated_preview(rows).drop("row_idx").collect()
+    shown = read_delimited(spark, run.preview_path, PREVIEW, sep="|")
+    assert shown.drop("row_idx").collect() == want and len(want) == 10
+
+
 def test_run_without_rows(spark, model):
     run = ScoringRun(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     assert run.score(model, lambda: history(spark, 0)) == []
