Activity paths: group the activities once and mine the stored sequences

Symptom: frequent_activity_paths shuffled about eight times as much as it read, and read the activities three times.
Evidence: At ten times sf0.1 (0.06 GB) the request sizes and the miner's input each started from the table; the miner ran its whole input plan twice, with 184 MB of shuffles each time. Repeated rows were removed in a shuffle of their own before the grouping.
Fix: Activities are grouped by request and hour as sets, which also drops repeated rows and combines them before the shuffle. The groups are stored once, and so are the sequences made from them; sizes and miner read those.
Effect: at 1 GB of input CPU 1440 -> 1065 s, shuffle 4.62 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.45 GB, longest task 32 -> 38 s, peak JVM execution memory of a task 403 -> 421 MB; at 6 GB of input CPU 7667 -> 5110 s, shuffle 28.27 -> 9.51 GB, spill 0.00 -> 0.00 GB, read 9.84 -> 4.45 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 820 -> 804 MB; with hot keys, at 1 GB of input CPU 1253 -> 949 s, shuffle 4.36 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.44 GB, longest task 26 -> 32 s, peak JVM execution memory of a task 408 -> 397 MB.

@@ -7,6 +7,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.config import checkpoint_root
 from caseflow.functions.time import MICROS_PER_HOUR
 from caseflow.operators.latest import high_nulls
 from caseflow.operators.running import with_running_max
@@ -97,8 +98,17 @@ def frequent_activity_paths(activities: DataFrame, percent: int = 1, least: int
     Other steps may lie between.  A frequent path is no longer than the requests that follow it, so
     very long requests are cut down, hour by hour, to the steps that such paths can need.
     """
-    steps = activities.select(*ACTIVITY_KEY).distinct()
-    sizes = steps.groupBy("request_id").agg(F.count(F.lit(1)).alias("n")).groupBy("n").agg(F.count(F.lit(1)).alias("requests"))
+    order = ["activity_created_at", *high_nulls("activity_id"), *high_nulls("completed_at"), "activity_type"]
+    in_order = lambda found, last: F.transform(F.array_sort(found), lambda s: s[last])
+    fields = [(F.col(c) if isinstance(c, str) else c).alias(f"k{i}") for i, c in enumerate(order)]
+    # A set, so repeated rows count once and are combined before the shuffle.
+    hours = activities.groupBy("request_id", F.date_trunc("hour", "activity_created_at").alias("hour")).agg(
+        in_order(F.collect_set(F.struct(*fields)), f"k{len(fields) - 1}").alias("steps")
+    )
+    # Stored, since both the sizes and the sequences are made from it.
+    checkpoint_root(activities.sparkSession)
+    hours = hours.checkpoint()
+    sizes = hours.groupBy("request_id").agg(F.sum(F.size("steps")).alias("n")).groupBy("n").agg(F.count(F.lit(1)).alias("requests"))
     sizes = sorted(map(tuple, sizes.collect()), reverse=True)
     total = sum(m for _, m in sizes)
     enough = max(least, -(-total * percent // 100))
@@ -111,15 +121,11 @@ def frequent_activity_paths(activities: DataFrame, percent: int = 1, least: int
     schema = "path array<string>, n_requests bigint, share double"
     if not longest:
         return activities.sparkSession.createDataFrame([], schema)
-    order = ["activity_created_at", *high_nulls("activity_id"), *high_nulls("completed_at"), "activity_type"]
-    in_order = lambda fields, last: F.transform(F.array_sort(F.collect_list(F.struct(*fields))), lambda s: s[last])
-    fields = [(F.col(c) if isinstance(c, str) else c).alias(f"k{i}") for i, c in enumerate(order)]
-    hours = steps.groupBy("request_id", F.date_trunc("hour", "activity_created_at").alias("hour")).agg(
-        in_order(fields, f"k{len(fields) - 1}").alias("steps")
-    )
     hours = hours.withColumn("steps", _shortened(F.col("steps"), longest))
-    requests = hours.groupBy("request_id").agg(F.flatten(in_order(["hour", "steps"], "steps")).alias("steps"))
-    requests = requests.select(F.transform(_shortened(F.col("steps"), longest), lambda s: F.array(s)).alias("sequence"))
+    requests = hours.groupBy("request_id").agg(F.flatten(in_order(F.collect_list(F.struct("hour", "steps")), "steps")).alias("steps"))
+    # The miner goes through its input several times.
+    requests = requests.select(_shortened(F.col("steps"), longest).alias("steps")).checkpoint()
+    requests = requests.select(F.transform("steps", lambda s: F.array(s)).alias("sequence"))
     # Half a request less, so that rounding never asks for one more.
     miner = PrefixSpan(minSupport=(enough - 0.5) / total, maxPatternLength=longest)
     found = miner.findFrequentSequentialPatterns(requests)

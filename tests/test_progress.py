@@ -8,6 +8,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from caseflow.plans import progress
 
@@ -89,3 +90,19 @@ def test_steps_at_the_same_time_follow_their_ids(spark):
     rows = [(i, k, done, "2022-01-01", s) for i in range(10) for k, done, s in [(None, None, "d"), (2, None, "c"), (2, "2022-01-02", "b"), (1, None, "a")]]
     out = progress.frequent_activity_paths(activities(spark, rows)).collect()
     assert max((r.path for r in out), key=len) == list("abcd") and len(out) == 15
+
+
+def test_paths_read_activities_once_and_count_repeated_rows_once(spark):
+    rows = [(i, k, None, "2022-01-01", s) for i in range(12) for k, s in [(None, "b"), (1, "a")]]
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def noted(request_id):
+        read.add(1)
+        return request_id
+
+    # Every row comes three times, in several partitions.
+    given = activities(spark, rows * 3).repartition(4).withColumn("request_id", noted("request_id"))
+    out = progress.frequent_activity_paths(given).collect()
+    assert {tuple(r.path): (r.n_requests, r.share) for r in out} == {p: (12, 1.0) for p in [("a",), ("b",), ("a", "b")]}
+    assert read.value == 3 * len(rows)
