@@ -77,7 +77,9 @@ def start_stalled_alerts(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
+        # A period that is only known to come before an activity has nothing to wait for.
+        told = batch.where(F.col("version").isNotNull() | F.col("last").isNotNull())
+        rows = told.select(
             "request_id", "period", "version.*", F.col("last.start").alias("last_start"), F.col("last.unfinished").alias("unfinished"), "next_start"
         )
         in_time = lambda since: F.coalesce(F.col("next_start") <= F.col(since) + wait, F.lit(False))
@@ -94,7 +96,8 @@ def stalled_request_alerts(spark: SparkSession, root: str, days: int = WAIT_DAYS
 
     None is due later than the latest activity's start, and requests without a creation date have none.
     """
-    newest = _table(spark, root).read()
+    table = _table(spark, root)
+    newest = table.read()
     version = F.max(F.struct(*VERSION)).alias("version")
     current = newest.where(F.col("updated_at").isNotNull()).groupBy("request_id").agg(version)
     since = F.array("unanswered_since", "stalled_since")
@@ -104,5 +107,7 @@ def stalled_request_alerts(spark: SparkSession, root: str, days: int = WAIT_DAYS
     stands = created.isNotNull() & ((F.col("kind") == 1) | (F.col("waiting_since") == created))
     due = F.col("waiting_since") + F.expr(f"interval {days} days")
     found = waits.join(current, "request_id").where(stands).withColumn("alert_at", due)
-    found = found.withColumn("_latest", newest.agg(F.max("last_start")).scalar()).where(F.col("alert_at") <= F.col("_latest"))
+    # A period's last activity only rises, so all rows have the same latest one as the newest, and need no grouping.
+    latest = table.changes().agg(F.max("last_start")).scalar()
+    found = found.withColumn("_latest", latest).where(F.col("alert_at") <= F.col("_latest"))
     return found.select("request_id", "waiting_since", "alert_at", F.col("version.request_type").alias("request_type"))

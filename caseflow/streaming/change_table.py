@@ -43,7 +43,10 @@ class ChangeTable:
         rows = changes.select(*self.schema.fieldNames())
         rows.repartition("request_id").write.mode("append").parquet(self.path)
 
+    def changes(self) -> DataFrame:
+        """All stored rows, also those that newer ones replace."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
     def read(self) -> DataFrame:
         """The newest row of each key."""
-        stored = self.spark.read.schema(self.schema).parquet(self.path)
-        return top_row_per_key(stored, self.keys, self.priority())
+        return top_row_per_key(self.changes(), self.keys, self.priority())
